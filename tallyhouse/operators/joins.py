@@ -26,6 +26,12 @@ def skewed_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     return rows.join(lookup.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
+def flag_matches(rows: DataFrame, other: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
+    """Add the column `flag`: whether any row of `other` has the same key."""
+    keys = other.select(*on).distinct().withColumn(flag, F.lit(True))
+    return skewed_join(rows, keys, on, "left").withColumn(flag, F.isnotnull(flag))
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on columns of the same name, where null matches null."""
     renamed = {key: f"_right_{key}" for key in on}

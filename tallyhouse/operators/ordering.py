@@ -5,10 +5,10 @@ work within each range, and add what the earlier ranges hold. Spark picks the ra
 so they are written out before anything relies on them; the results don't depend on them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import null_safe_join
@@ -52,12 +52,17 @@ def value_positions(rows: DataFrame, group_by: Sequence[str], value: str) -> Dat
     return joined.select(*group_by, value, "equal", below.alias("below"))
 
 
-def rank_descending(rows: DataFrame, name: str, group_by: Sequence[str], value: str) -> DataFrame:
-    """Add the column `name`: 1 plus the number of the group's rows with a greater, non-null `value`."""
-    rows = rows.withColumn("_negated", -F.col(value))
-    keys = [*group_by, "_negated"]
-    ranks = value_positions(rows, group_by, "_negated").select(*keys, (F.col("below") + 1).alias(name))
-    return null_safe_join(rows, ranks, keys).drop("_negated")
+def rank_descending(rows: DataFrame, value: str, scopes: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Add one column per scope: 1 plus the number of rows in the group with a greater, non-null `value`.
+
+    `scopes` maps each new column's name to the columns that make up its groups.
+    """
+    ranked = rows = rows.withColumn("_negated", -F.col(value))
+    for name, group_by in scopes.items():
+        keys = [*group_by, "_negated"]
+        ranks = value_positions(rows, group_by, "_negated").select(*keys, (F.col("below") + 1).alias(name))
+        ranked = null_safe_join(ranked, ranks, keys)
+    return ranked.drop("_negated")
 
 
 def exact_median(rows: DataFrame, name: str, group_by: Sequence[str], value: str) -> DataFrame:
@@ -67,3 +72,21 @@ def exact_median(rows: DataFrame, name: str, group_by: Sequence[str], value: str
     below, equal, size = F.col("below"), F.col("equal"), F.col("_size")
     middle = null_safe_join(positions, sizes, group_by).where((2 * below <= size) & (size <= 2 * (below + equal)))
     return middle.groupBy(*group_by).agg(F.avg(value).alias(name))
+
+
+def quantile_scores(rows: DataFrame, measures: Mapping[str, Column], levels: int) -> DataFrame:
+    """Add one score from 1 to `levels` per named numeric measure, which must not be null.
+
+    A row that has s of the n rows strictly below it scores 1 + floor(levels * s / n), so equal
+    values score alike. Only the value at which each score begins is needed to score the rows.
+    """
+    rows = materialize(rows)
+    values = rows.select(*(measure.alias(name) for name, measure in measures.items()))
+    positions = value_positions(values.unpivot([], list(measures), "measure", "value"), ["measure"], "value")
+    score = F.expr(f"1 + {levels} * below div {rows.count()}")
+    steps = positions.groupBy("measure", score.alias("score")).agg(F.min("value")).collect()  # `levels` per measure
+
+    scores = {name: F.lit(1) for name in measures}
+    for name, level, lowest_value in sorted(steps):
+        scores[name] = F.when(measures[name] >= lowest_value, level).otherwise(scores[name])
+    return rows.withColumns(scores)

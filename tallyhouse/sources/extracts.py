@@ -1,7 +1,9 @@
 """The operational extracts: one Parquet file or folder `<name>.parquet` per table."""
 
-from collections.abc import Mapping
+from collections.abc import Callable
 from datetime import date
+from functools import cache
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,45 +57,35 @@ class SchemaMismatch(ValueError):
 class Extracts:
     """The extracts in one folder. `extracts["employee"]` reads one with its declared schema."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        source_dir: str,
-        *,
-        since: date | None = None,
-        before: date | None = None,
-        replacements: Mapping[str, DataFrame] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, source_dir: str, read: Callable[[str], DataFrame] | None = None):
         allow_skew_splits(spark)
         self.spark = spark
         self.source_dir = source_dir
-        self._since = since
-        self._before = before
-        self._frames = dict(replacements or {})
+        self._read = cache(read or self._read_files)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._frames:
-            self._frames[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
-        rows = self._frames[name]
-        if name in DATED and self._since:
-            rows = rows.where(F.col("modified_date") >= midnight(self._since))
-        if name in DATED and self._before:
-            rows = rows.where(F.col("modified_date") < midnight(self._before))
-        return rows
+        return self._read(name)
 
     def recorded(self, *, since: date | None = None, before: date | None = None) -> "Extracts":
         """The dated extracts cut to the rows recorded in a period; the others stay whole."""
-        return Extracts(self.spark, self.source_dir, since=since, before=before, replacements=self._frames)
+
+        def read(name: str) -> DataFrame:
+            rows = self[name]
+            if name in DATED and since:
+                rows = rows.where(F.col("modified_date") >= midnight(since))
+            if name in DATED and before:
+                rows = rows.where(F.col("modified_date") < midnight(before))
+            return rows
+
+        return Extracts(self.spark, self.source_dir, read)
 
     def increments(self, *cutoffs: date) -> list["Extracts"]:
         """The rows recorded before the first cutoff, between each two, and from the last on."""
-        edges = [None, *cutoffs, None]
-        return [self.recorded(since=since, before=before) for since, before in zip(edges, edges[1:])]
+        return [self.recorded(since=since, before=before) for since, before in pairwise([None, *cutoffs, None])]
 
     def replacing(self, **frames: DataFrame) -> "Extracts":
         """The same extracts, with the named ones taken from elsewhere."""
-        replacements = {**self._frames, **frames}
-        return Extracts(self.spark, self.source_dir, since=self._since, before=self._before, replacements=replacements)
+        return Extracts(self.spark, self.source_dir, lambda name: frames[name] if name in frames else self[name])
 
     def verify(self) -> None:
         """Raise `SchemaMismatch` unless the files hold every declared column in its declared type.
@@ -112,5 +104,8 @@ class Extracts:
             if actual.get(column) != declared
         ]
 
+    def _read_files(self, name: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+
     def _path(self, name: str) -> str:
         return f"{self.source_dir}/{name}.parquet"

@@ -52,6 +52,3 @@ class TableSpec:
 
     def adding(self, **columns: DataType) -> "TableSpec":
         return replace(self, columns={**self.columns, **columns})
-
-    def partitioned_by(self, column: str) -> "TableSpec":
-        return replace(self, partition_by=column)

@@ -21,4 +21,4 @@ SELECT
     day AS valid_from,
     valid_to
 FROM runs
-WHERE winner IS NOT NULL
+WHERE winner IS NOT NULL AND year(day) <= 9999

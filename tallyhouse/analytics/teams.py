@@ -15,7 +15,8 @@ from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.intervals import join_covering_period
 from tallyhouse.operators.joins import skewed_join
 from tallyhouse.plans.schema import DIM_MANAGER
-from tallyhouse.plans.warehouse import new_warehouse
+from tallyhouse.plans.warehouse import preview
+from tallyhouse.sources.extracts import Extracts
 from tallyhouse.storage.scratch import materialize
 
 _QUARTER = ["department_id", "quarter_start"]
@@ -35,7 +36,7 @@ def manager_team_sales(dim_manager: DataFrame, versions: DataFrame, orders: Data
             "department_id", quarter_of("day").alias("quarter_start"), "day", "employee_id", "sales"
         )
     )
-    spans = _manager_spans(dim_manager, periods, sales)
+    spans = materialize(_manager_spans(dim_manager, periods, sales))
     department = (
         skewed_join(spans, _span_totals(spans, sales), _SPAN)
         .groupBy(*_MANAGER_QUARTER)
@@ -108,6 +109,6 @@ def _sellers_over_several_spans(spans: DataFrame, sales: DataFrame) -> DataFrame
 
 def run_manager_team_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Credit managers, per quarter, with what their department's sellers sold while they worked together."""
-    warehouse = new_warehouse(spark, source_dir, DIM_MANAGER)
-    extracts = warehouse.extracts
-    return manager_team_sales(warehouse.read(DIM_MANAGER), department_versions(extracts), extracts["sales_order_header"])
+    extracts = Extracts(spark, source_dir)
+    managers = preview(extracts, DIM_MANAGER)
+    return manager_team_sales(managers, department_versions(extracts), extracts["sales_order_header"])

@@ -10,7 +10,7 @@ from tallyhouse.functions.text import letter_code, text_key
 from tallyhouse.operators.intervals import resolve_overlaps
 from tallyhouse.plans.dimensions import assignments
 from tallyhouse.plans.schema import DEFAULT_CALENDAR, DIM_EMPLOYEE
-from tallyhouse.plans.warehouse import load_table
+from tallyhouse.plans.warehouse import preview
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.storage.scratch import new_location
 from tallyhouse.storage.table import save
@@ -186,7 +186,7 @@ def run_employee_department_versions(spark: SparkSession, source_dir: str) -> Da
 
 def run_employee_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count employees by department, gender and marital status, with every subtotal."""
-    return demographics(load_table(spark, source_dir, DIM_EMPLOYEE))
+    return demographics(preview(Extracts(spark, source_dir), DIM_EMPLOYEE))
 
 
 def run_age_tenure_bands(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -28,9 +28,8 @@ def append_product_sales(table: StoredTable, extracts: Extracts, lines: DataFram
     """Append a batch of order lines. Keys that repeat within it, or are stored already, are rejected."""
     if is_applied(table, batch_no):
         return
-    candidates = dimensions.dim_product_sales(extracts.replacing(sales_order_detail=lines))
-    rows = screen(candidates.withColumn("batch_no", F.lit(batch_no)), table.spec, stored=table.read())
-    table.append(rows, batch_no=batch_no)
+    candidates = dimensions.dim_product_sales(extracts.replacing(sales_order_detail=lines), stored=table.read())
+    table.append(screen(candidates.withColumn("batch_no", F.lit(batch_no)), table.spec), batch_no=batch_no)
 
 
 def extend_training(table: StoredTable, extracts: Extracts, history: DataFrame, batch_no: int) -> None:

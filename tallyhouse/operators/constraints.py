@@ -10,10 +10,11 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType
+from pyspark.sql.types import DataType
 
 from tallyhouse.functions.text import text_key, text_width
 from tallyhouse.operators.joins import skewed_join
+from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.spec import COPIES, REASONS, ForeignKey, TableSpec
 
 # The reasons for which a row is rejected. The last two are followed by a column or table name.
@@ -23,50 +24,86 @@ KEY_ALREADY_STORED = "key_already_stored"
 TOO_LONG = "too_long:"
 NO_PARENT = "no_parent:"
 
+KEY_FAULTS = "key_faults"
+
+Parents = Mapping[ForeignKey, DataFrame]
+
 
 def conform(candidates: DataFrame, spec: TableSpec) -> DataFrame:
-    """The table's columns in their declared order and types, followed by `copies`.
+    """The table's columns in their declared order and types, then `copies` and any `key_faults`.
 
     A column that the candidates lack is null. A value that its type can't hold fails the job,
     whether or not the session is in ANSI mode.
     """
     given = {column.name: column.dataType for column in candidates.schema}
 
-    def typed(name: str, kind: DataType) -> Column:
+    def typed(name: str, kind: DataType) -> Column | str:
+        if given.get(name) == kind:
+            return name
         if name not in given:
-            return F.lit(None).cast(kind)
+            return F.lit(None).cast(kind).alias(name)
         value = F.col(name)
-        if given[name] == kind:
-            return value
         message = F.concat(F.lit(f"{spec.name}.{name} is {kind.simpleString()} and can't hold "), value.cast("string"))
-        return F.when(value.isNotNull(), F.coalesce(value.try_cast(kind), F.raise_error(message)))
+        return F.when(value.isNotNull(), F.coalesce(value.try_cast(kind), F.raise_error(message))).alias(name)
+
+    columns = [typed(column.name, column.dataType) for column in spec.schema]
+    return candidates.select(*columns, _copies(candidates).alias(COPIES), *given.keys() & {KEY_FAULTS})
+
+
+def check_keys(
+    rows: DataFrame, key: Sequence[str], parents: Parents | None = None, stored: DataFrame | None = None
+) -> DataFrame:
+    """Add `key_faults`: what is wrong with a row's key in view of other rows, or null.
+
+    The key must not repeat among `rows`, nor occur in `stored`, and each foreign key must find a row
+    of its table in `parents`. Only key columns are shuffled to find that out.
 
-    columns = [typed(column.name, column.dataType).alias(column.name) for column in spec.schema]
-    return candidates.select(*columns, _copies(candidates).alias(COPIES))
+    Adding the findings can shuffle `rows` as well. So a load may call this early, on narrow rows,
+    if its later joins keep or drop all rows of a key together and give none a second match.
+    """
+    comparable = _comparable(rows, key)
+    rows = probed = rows.withColumns(comparable)
+    faults = {}
+    for foreign_key, parent_rows in (parents or {}).items():
+        parent = foreign_key.parent
+        found = f"_in_{parent.name}"
+        parent_keys = parent_rows.select(*parent.key, F.lit(True)).toDF(*foreign_key.columns, found)
+        probed = probed.join(parent_keys, list(foreign_key.columns), "left")
+        faults[NO_PARENT + parent.name] = F.isnull(found) & ~_any_null(foreign_key.columns)
+    if stored is not None:
+        taken = stored.select(*comparable.values(), F.lit(True)).toDF(*comparable, "_taken")
+        probed = probed.join(taken, list(comparable), "left")
+        faults[KEY_ALREADY_STORED] = F.isnotnull("_taken")
+
+    findings = F.concat_ws(
+        ",",
+        F.when(F.sum(_copies(rows)) > 1, REPEATED_KEY),
+        *(F.when(F.bool_or(fault), reason) for reason, fault in faults.items()),
+    )
+    broken = probed.groupBy(*comparable).agg(findings.alias(KEY_FAULTS)).where(F.col(KEY_FAULTS) != "")
+    if parents:
+        # Rows made from their parents seldom break a key. Knowing that saves shuffling them.
+        broken = materialize(broken)
+    return skewed_join(rows, broken, list(comparable), "left").drop(*comparable)
 
 
 def screen(
-    candidates: DataFrame,
-    spec: TableSpec,
-    parents: Mapping[str, DataFrame] | None = None,
-    stored: DataFrame | None = None,
+    candidates: DataFrame, spec: TableSpec, parents: Parents | None = None, stored: DataFrame | None = None
 ) -> DataFrame:
     """Conform every candidate and add its `reasons` for rejection, null when there are none.
 
-    No copy of a repeated key is accepted. `parents` has the rows of each table that a foreign key
-    points at, by name. When appending, `stored` has the rows whose keys are already taken.
+    No copy of a repeated key is accepted. Keys are checked here unless `check_keys` has run already.
     """
     rows = conform(candidates, spec)
-    key = _comparable_key(spec)
-    rows = rows.withColumns(key)
-    flagged = skewed_join(rows, _broken_keys(rows, spec, parents or {}, stored), list(key), "left")
+    if KEY_FAULTS not in rows.columns:
+        rows = check_keys(rows, spec.key, parents, stored)
     reasons = F.concat_ws(
         ",",
         F.when(_any_null(spec.key), NULL_KEY),
-        "_key_reasons",
-        *(F.when(text_width(column) > width, TOO_LONG + column) for column, width in spec.widths.items()),
+        KEY_FAULTS,
+        *(F.when(_too_long(column, width), TOO_LONG + column) for column, width in spec.widths.items()),
     )
-    return flagged.select(*spec.columns, COPIES, F.split(F.nullif(reasons, F.lit("")), ",").alias(REASONS))
+    return rows.select(*spec.columns, COPIES, F.split(F.nullif(reasons, F.lit("")), ",").alias(REASONS))
 
 
 def accepted(screened: DataFrame) -> DataFrame:
@@ -86,7 +123,7 @@ def overlong_values(candidates: DataFrame, spec: TableSpec) -> DataFrame:
         for column, width in spec.widths.items()
     ]
     return (
-        candidates.where(reduce(or_, (text_width(column) > width for column, width in spec.widths.items())))
+        candidates.where(reduce(or_, (_too_long(column, width) for column, width in spec.widths.items())))
         .select(F.inline(F.array(*cells)), _copies(candidates).alias(COPIES))
         .where(F.col("text_length") > F.col("max_length"))
         .groupBy("column_name", "text_value", "text_length", "max_length")
@@ -94,13 +131,13 @@ def overlong_values(candidates: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def bad_primary_keys(candidates: DataFrame, spec: TableSpec) -> DataFrame:
+def bad_primary_keys(candidates: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key value that is repeated or has a null part. Text parts show as text keys."""
-    parts = [part.alias(name) for name, part in zip(spec.key, _comparable_key(spec).values())]
     return (
-        candidates.groupBy(*parts)
-        .agg(F.sum(_copies(candidates)).alias("candidate_rows"))
-        .withColumn("has_null", _any_null(spec.key))
+        candidates.groupBy(*_comparable(candidates, key).values())
+        .agg(F.sum(_copies(candidates)))
+        .toDF(*key, "candidate_rows")
+        .withColumn("has_null", _any_null(key))
         .where((F.col("candidate_rows") > 1) | F.col("has_null"))
     )
 
@@ -114,41 +151,15 @@ def missing_parents(child: DataFrame, columns: Sequence[str], parent: DataFrame,
     return used.join(parent.select(*key).toDF(*columns), list(columns), "left_anti")
 
 
-def _broken_keys(
-    rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame], stored: DataFrame | None
-) -> DataFrame:
-    """The primary key values of rows that clash with other rows or lack a parent, with the reasons.
-
-    Only key columns are shuffled for these checks, however wide the table is.
-    """
-    key = _comparable_key(spec)
-    faults = {}
-    for foreign_key in spec.foreign_keys:
-        found = f"_in_{foreign_key.parent.name}"
-        rows = skewed_join(rows, _parent_keys(foreign_key, parents, found), foreign_key.columns, "left")
-        faults[NO_PARENT + foreign_key.parent.name] = F.isnull(found) & ~_any_null(foreign_key.columns)
-    if stored is not None:
-        taken = stored.withColumns(key).select(*key, F.lit(True).alias("_taken"))
-        rows = rows.join(taken, list(key), "left")
-        faults[KEY_ALREADY_STORED] = F.isnotnull("_taken")
-
-    reasons = F.concat_ws(
-        ",",
-        F.when(F.sum(COPIES) > 1, REPEATED_KEY),
-        *(F.when(F.bool_or(fault), reason) for reason, fault in faults.items()),
-    )
-    return rows.groupBy(*key).agg(reasons.alias("_key_reasons")).where(F.col("_key_reasons") != "")
-
-
-def _parent_keys(foreign_key: ForeignKey, parents: Mapping[str, DataFrame], marker: str) -> DataFrame:
-    parent = foreign_key.parent
-    return parents[parent.name].select(*parent.key, F.lit(True)).toDF(*foreign_key.columns, marker)
+def _comparable(rows: DataFrame, key: Sequence[str]) -> dict[str, Column]:
+    """A key as it is compared: text parts ignore case and trailing spaces."""
+    types = dict(rows.dtypes)
+    return {f"_key_{part}": text_key(part) if types[part] == "string" else F.col(part) for part in key}
 
 
-def _comparable_key(spec: TableSpec) -> dict[str, Column]:
-    """The primary key as it is compared: text parts ignore case and trailing spaces."""
-    schema = spec.schema
-    return {f"_key_{part}": text_key(part) if schema[part].dataType == StringType() else F.col(part) for part in spec.key}
+def _too_long(column: str, width: int) -> Column:
+    # The size in bytes is known without reading the text, and clears nearly every value.
+    return (F.octet_length(column) > width) & (text_width(column) > width)
 
 
 def _copies(candidates: DataFrame) -> Column:

@@ -4,6 +4,8 @@ Rows are reduced to one per key and day before any window sees them. So a window
 by the calendar however many periods one key has, and periods are never compared in pairs.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +35,8 @@ def resolve_overlaps(periods: DataFrame, key: str, value: str) -> DataFrame:
     """Turn a key's periods into maximal runs of one value that don't overlap.
 
     On each day the period with the latest start applies, then the one with the greatest value, which
-    must not be null. An older period applies again once the newer ones have stopped.
+    must not be null. An older period applies again once the newer ones have stopped, unless they last
+    to the final day of the date type.
     """
     periods = periods.where(F.isnull("stop") | (F.col("start") < F.col("stop")))
     days = sweep(periods, key, F.max(F.when(F.col("step") == 1, F.col(value))).alias(value))
@@ -51,7 +54,7 @@ def resolve_overlaps(periods: DataFrame, key: str, value: str) -> DataFrame:
         timeline.withColumn("_changed", ~F.col(value).eqNullSafe(F.lag(value).over(by_day)))
         .where("_changed")
         .select(key, value, F.col("day").alias("start"), F.lead("day").over(by_day).alias("stop"))
-        .where(F.isnotnull(value))
+        .where(F.isnotnull(value) & (F.col("start") <= F.lit(date.max)))
     )
 
 

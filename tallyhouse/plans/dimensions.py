@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import DateRange, day_name, day_of, week_of_year
 from tallyhouse.functions.text import full_name, is_buyer, is_manager, numbered_label, text_key
+from tallyhouse.operators.constraints import check_keys
 from tallyhouse.operators.joins import repeat_rows, skewed_join
 from tallyhouse.operators.ordering import number_rows
+from tallyhouse.plans.schema import DIM_PRODUCT_SALES
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.storage.spec import COPIES
 
@@ -125,11 +127,18 @@ def product_catalog(extracts: Extracts) -> DataFrame:
     return extracts["product"].join(path, "product_subcategory_id")
 
 
-def dim_product_sales(extracts: Extracts) -> DataFrame:
-    """Every line of a known order for a product in the catalog, with the order's channel as 0 or 1."""
+def order_lines(extracts: Extracts, stored: DataFrame | None = None) -> DataFrame:
+    """The order lines, checked for a product that comes twice in an order while they are still narrow."""
+    return check_keys(extracts["sales_order_detail"], DIM_PRODUCT_SALES.key, stored=stored)
+
+
+def dim_product_sales(extracts: Extracts, stored: DataFrame | None = None) -> DataFrame:
+    """Every line of a known order for a product in the catalog, with the order's channel as 0 or 1.
+
+    When appending, `stored` has the rows whose keys are taken.
+    """
     channels = extracts["sales_order_header"].select("sales_order_id", F.col("online_order_flag").cast("int"))
-    # Orders come first, so that the lines are shuffled before they carry any text.
-    lines = extracts["sales_order_detail"].join(channels, "sales_order_id")
+    lines = order_lines(extracts, stored).join(channels, "sales_order_id")
     return skewed_join(lines, product_catalog(extracts), "product_id")
 
 
@@ -149,5 +158,6 @@ def dim_customer(extracts: Extracts) -> DataFrame:
         .agg(F.count("*").alias(COPIES))
     )
     contacts = skewed_join(addresses, extracts["sales_customer"].join(people, "customer_id"), "customer_id")
-    orders = extracts["sales_order_header"].select("customer_id", "sales_order_id", "total_due")
-    return skewed_join(orders, contacts, "customer_id")
+    # Order ids are unique, so the table's key repeats exactly when a customer and address do.
+    contacts = check_keys(contacts, ["customer_id", "address_id"])
+    return skewed_join(extracts["sales_order_header"].drop("sales_person_id"), contacts, "customer_id")

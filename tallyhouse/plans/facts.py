@@ -2,10 +2,15 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from tallyhouse.functions.text import text_key
+from tallyhouse.operators.constraints import accepted, screen
 from tallyhouse.operators.joins import fan_out_join, skewed_join
 from tallyhouse.operators.ordering import number_rows
+from tallyhouse.plans import dimensions
+from tallyhouse.plans.schema import DIM_CUSTOMER
+from tallyhouse.sources.extracts import Extracts
 
 
 def fact_man_power(
@@ -65,6 +70,19 @@ def fact_internet_sales(dim_customer: DataFrame, dim_product_sales: DataFrame) -
     return dim_product_sales.where(F.col("online_order_flag") == 1).join(orders, "sales_order_id")
 
 
+def internet_sales_from_extracts(extracts: Extracts) -> DataFrame:
+    """Candidates that leave the same rows in the internet sales fact, when its dimensions aren't needed.
+
+    They also include the lines that dim_product_sales would have rejected. The fact rejects those
+    too, since a repeated line repeats its key and its text columns are narrower. Each candidate
+    brings its `order_date`.
+    """
+    online = extracts.replacing(sales_order_header=extracts["sales_order_header"].where("online_order_flag"))
+    orders = accepted(screen(dimensions.dim_customer(online), DIM_CUSTOMER.adding(order_date=TimestampNTZType())))
+    lines = dimensions.order_lines(extracts).join(orders, "sales_order_id")
+    return skewed_join(lines, dimensions.product_catalog(extracts), "product_id")
+
+
 def _department_managers(dim_manager: DataFrame, dim_department: DataFrame) -> DataFrame:
     managers = dim_manager.join(dim_department, "department_id")
     return managers.select("department_id", "department_name", "manager_id", "manager_name")

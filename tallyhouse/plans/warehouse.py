@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import DateRange
-from tallyhouse.operators.constraints import screen
+from tallyhouse.operators.constraints import accepted, screen
 from tallyhouse.plans import dimensions, facts, schema
 from tallyhouse.session import concurrently
 from tallyhouse.sources.extracts import Extracts
@@ -22,6 +22,7 @@ _FROM_EXTRACTS = {
     schema.DIM_SALES: dimensions.dim_sales,
     schema.DIM_PRODUCT_SALES: dimensions.dim_product_sales,
     schema.DIM_CUSTOMER: dimensions.dim_customer,
+    schema.FACT_INTERNET_SALES: facts.internet_sales_from_extracts,
 }
 _FROM_PARENTS = {
     schema.FACT_MAN_POWER: facts.fact_man_power,
@@ -52,13 +53,14 @@ class Warehouse:
         """The rows that a load would try to store. A fact's dimensions must be stored already."""
         if spec is schema.DIM_DATE:
             return dimensions.dim_date(self.spark, self.calendar)
-        if spec in _FROM_EXTRACTS:
-            return _FROM_EXTRACTS[spec](self.extracts)
-        return _FROM_PARENTS[spec](**self._parents(spec))
+        if spec in _FROM_PARENTS:
+            return _FROM_PARENTS[spec](**{parent.name: self.read(parent) for parent in spec.parents})
+        return _FROM_EXTRACTS[spec](self.extracts)
 
     def screened(self, spec: TableSpec) -> DataFrame:
         """The candidates in their declared types, each with the rules that it breaks."""
-        return screen(self.candidates(spec), spec, self._parents(spec))
+        parents = {foreign_key: self.read(foreign_key.parent) for foreign_key in spec.foreign_keys}
+        return screen(self.candidates(spec), spec, parents)
 
     def load(self, spec: TableSpec, **notes) -> None:
         """Replace one table with the candidates that break no rule; the rest go to its side table."""
@@ -71,8 +73,13 @@ class Warehouse:
             concurrently(self.spark, self.load, [spec for spec in stage if spec in needed])
         return self
 
-    def _parents(self, spec: TableSpec) -> dict[str, DataFrame]:
-        return {parent.name: self.read(parent) for parent in spec.parents}
+
+def preview(extracts: Extracts, spec: TableSpec) -> DataFrame:
+    """The rows that a load would store, without storing anything, for an analysis that reads them once.
+
+    This works for the internet sales fact and for every dimension but the calendar.
+    """
+    return accepted(screen(_FROM_EXTRACTS[spec](extracts), spec))
 
 
 def new_warehouse(spark: SparkSession, source_dir: str, *specs: TableSpec) -> Warehouse:
@@ -83,3 +90,12 @@ def new_warehouse(spark: SparkSession, source_dir: str, *specs: TableSpec) -> Wa
 def load_table(spark: SparkSession, source_dir: str, spec: TableSpec) -> DataFrame:
     """Load one table into a new warehouse and read it back."""
     return new_warehouse(spark, source_dir, spec).read(spec)
+
+
+def stored_fact(spark: SparkSession, source_dir: str, fact: TableSpec) -> DataFrame:
+    """Store a fact for a report and read it back. Its dimensions are stored only if it needs them."""
+    if fact not in _FROM_EXTRACTS:
+        return load_table(spark, source_dir, fact)
+    table = StoredTable(spark, new_location(spark), fact)
+    table.replace(preview(Extracts(spark, source_dir), fact))
+    return table.read()

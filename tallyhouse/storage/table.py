@@ -133,23 +133,26 @@ class StoredTable:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _write(self, rows: DataFrame) -> list[str]:
-        """Write stored and rejected rows in one pass, and return the folders that got any."""
-        if REASONS not in rows.columns:
-            rows = rows.withColumns({COPIES: F.lit(1).cast("long"), REASONS: F.lit(None).cast("array<string>")})
-        layout = {"outcome": F.when(F.isnull(REASONS), "stored").otherwise("rejected")}
+        """Write stored and rejected rows in one pass, and return the folders that hold them."""
+        folder = NewFolder(self.spark, self.path)
+        self._written.append(folder)
+        if REASONS in rows.columns:
+            rows = rows.select(*self.spec.columns, COPIES, REASONS)
+            root, levels = folder.name, {"outcome": F.when(F.isnull(REASONS), "stored").otherwise("rejected")}
+        else:
+            rows = rows.select(*self.spec.columns)
+            root, levels = f"{folder.name}/{_STORED}", {}
         if self.spec.partition_by:
-            layout["part"] = F.col(self.spec.partition_by)
             # Without this every task would write a small file into every partition. Unlike
             # repartitioning, rebalancing splits a partition that is too large for one task.
             rows = rows.hint("rebalance", self.spec.partition_by)
-        rows = rows.select(*self.spec.columns, COPIES, REASONS).withColumns(layout)
-
-        folder = NewFolder(self.spark, self.path)
-        self._written.append(folder)
-        rows.sortWithinPartitions(*layout, *self.spec.sort_by).write.partitionBy(*layout).parquet(folder.path)
+            levels["part"] = F.col(self.spec.partition_by)
+        if levels or self.spec.sort_by:
+            rows = rows.withColumns(levels).sortWithinPartitions(*levels, *self.spec.sort_by)
+        rows.write.partitionBy(*levels).parquet(f"{self.path}/{root}")
 
-        leaves = [folder.name]
-        for level in layout:
+        leaves = [root]
+        for level in levels:
             leaves = [
                 f"{leaf}/{name}"
                 for leaf in leaves

@@ -29,7 +29,8 @@ def train(habits: DataFrame) -> PipelineModel:
     stages = [
         VectorAssembler(inputCols=[f"log_{name}" for name in _MEASURES], outputCol="logs"),
         StandardScaler(inputCol="logs", outputCol="features", withMean=True),
-        KMeans(k=SEGMENTS, seed=SEED, tol=0.01),
+        # Unlike the default solver, this one copes with fewer distinct customers than segments.
+        KMeans(k=SEGMENTS, seed=SEED, tol=0.01, solver="row"),
     ]
     return Pipeline(stages=stages).fit(_with_logs(habits))
 

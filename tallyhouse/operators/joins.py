@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FAN_OUT_ROWS_PER_SALT = 1_000
+FAN_OUT_ROWS_PER_BLOCK = 250
 REPEATS_PER_BLOCK = 10_000
 
 
@@ -51,20 +51,31 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def fan_out_join(
-    left: DataFrame, right: DataFrame, on: str, salt_by: str, rows_per_salt: int = FAN_OUT_ROWS_PER_SALT
+    left: DataFrame, right: DataFrame, on: str, left_id: str, right_id: str, block: int = FAN_OUT_ROWS_PER_BLOCK
 ) -> DataFrame:
     """An inner join for tables that both repeat the key, and whose matches are all wanted.
 
-    Each key gets one salt per `rows_per_salt` left rows, which `salt_by` should tell apart. Only
-    the right rows of large keys are copied, and no task pairs more than one salt's rows at once.
+    A large key's rows are hashed by their ids into blocks on each side, and each pair of blocks is
+    joined on its own. So the output is spread evenly, and only the rows of large keys are copied.
     """
-    salts = left.groupBy(on).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts")).where(F.col("_salts") > 1)
-    count = F.coalesce("_salts", F.lit(1))
-    left = skewed_join(left, salts, on, "left").withColumn("_salt", F.pmod(F.xxhash64(salt_by), count))
-    right = skewed_join(right, salts, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
+    sides = union_all([left.select(on, F.lit(True).alias("_left")), right.select(on, F.lit(False).alias("_left"))])
+    large = (
+        sides.groupBy(on)
+        .agg(F.ceil(F.count_if("_left") / block), F.ceil(F.count_if(~F.col("_left")) / block))
+        .toDF(on, "_row", "_column")
+        .where(F.col("_row") * F.col("_column") > 1)
+    )
+
+    def place(rows: DataFrame, row_id: str, own_axis: str, other_axis: str) -> DataFrame:
+        own_block = F.pmod(F.xxhash64(row_id), F.coalesce(own_axis, F.lit(1)))
+        other_blocks = F.sequence(F.lit(0), F.coalesce(other_axis, F.lit(1)) - 1)
+        sized = skewed_join(rows, large, on, "left")
+        return sized.select(*rows.columns, own_block.alias(own_axis), F.explode(other_blocks).alias(other_axis))
+
+    cell = [on, "_row", "_column"]
     # The hint keeps the pairing in the spread tasks even if the left side is small enough to broadcast.
-    left = spread(left.drop("_salts"), on, "_salt").hint("merge")
-    return left.join(right.drop("_salts"), [on, "_salt"]).drop("_salt")
+    left_blocks = spread(place(left, left_id, "_row", "_column"), *cell).hint("merge")
+    return left_blocks.join(place(right, right_id, "_column", "_row"), cell).drop("_row", "_column")
 
 
 def repeat_rows(rows: DataFrame, times: str, index: str, block: int = REPEATS_PER_BLOCK) -> DataFrame:

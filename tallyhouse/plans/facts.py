@@ -26,7 +26,7 @@ def fact_man_power(
         "department_id", "job_role_id", "job_title", "number_of_employees"
     )
     managers = _department_managers(dim_manager, dim_department)
-    rows = fan_out_join(managers, roles, "department_id", salt_by="manager_id")
+    rows = fan_out_join(managers, roles, "department_id", left_id="manager_id", right_id="job_role_id")
     return number_rows(rows, "fact_man_power_id", ["department_id", "manager_id", "job_role_id"])
 
 
@@ -58,7 +58,7 @@ def fact_employee_training(
     courses = dim_training.drop("department_id").withColumn("employee_id", F.col("training_id"))
     enrolments = dim_employee.select("employee_id", "department_id").join(courses, "employee_id")
     managers = _department_managers(dim_manager, dim_department)
-    return fan_out_join(enrolments, managers, "department_id", salt_by="employee_id")
+    return fan_out_join(enrolments, managers, "department_id", left_id="employee_id", right_id="manager_id")
 
 
 def fact_internet_sales(dim_customer: DataFrame, dim_product_sales: DataFrame) -> DataFrame:

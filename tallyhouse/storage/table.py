@@ -9,7 +9,7 @@ whatever is written later. A table takes one writer at a time.
     <target>/<table>/<write>/outcome=rejected[/part=<value>]/*.parquet
 """
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
@@ -72,28 +72,28 @@ class StoredTable:
 
     def create(self) -> "StoredTable":
         """Create the table, empty, unless it exists."""
-        version = self._latest()
-        if version.schema is None:
-            self._publish(version, [], {})
+        if not self.exists():
+            self.truncate()
         return self
 
     def truncate(self) -> None:
         """Leave the table existing and empty, whether or not it existed."""
-        self._publish(_Version(self._latest().number), [], {})
+        self._publish(self._latest(), [], {})
 
     def replace(self, rows: DataFrame, **notes) -> None:
+        """Swap all rows, and all notes, for new ones."""
         self._publish(self._latest(), self._write(rows), notes)
 
     def append(self, rows: DataFrame, **notes) -> None:
         version = self._latest()
-        self._publish(version, version.folders + self._write(rows), notes)
+        self._publish(version, version.folders + self._write(rows), version.notes | notes)
 
     def replace_partitions(self, partitions: Collection, rows: DataFrame, **notes) -> None:
         """Swap the given partitions for `rows`. The files of the others are left as they are."""
         version = self._latest()
         replaced = set(_in_partitions(version.folders, partitions))
         kept = [folder for folder in version.folders if folder not in replaced]
-        self._publish(version, kept + self._write(rows), notes)
+        self._publish(version, kept + self._write(rows), version.notes | notes)
 
     def drop(self) -> None:
         """Remove the table, and the files written through this object.
@@ -114,8 +114,7 @@ class StoredTable:
         return _Version(**(self._journal.latest() or {}))
 
     def _publish(self, previous: _Version, folders: list[str], notes: dict) -> None:
-        schema = self.spec.schema.simpleString()
-        version = _Version(previous.number + 1, schema, folders, {**previous.notes, **notes})
+        version = _Version(previous.number + 1, self.spec.schema.simpleString(), folders, notes)
         self._journal.write(version.number, asdict(version))
 
     def _screened_schema(self) -> StructType:
@@ -162,7 +161,9 @@ class StoredTable:
         return leaves
 
 
-def _in_partitions(folders: Iterable[str], partitions: Collection) -> list[str]:
+def _in_partitions(folders: list[str], partitions: Collection) -> list[str]:
+    if not all("/part=" in folder for folder in folders):
+        raise ValueError("the table was last written without partitions")
     wanted = {str(value) for value in partitions}
     return [folder for folder in folders if unquote(folder.rpartition("/part=")[2]) in wanted]
 

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -21,8 +22,9 @@ def query_extracts(source_dir: str, sql: str) -> tuple[list[tuple[str, str]], li
         return list(zip(result.columns, (_SPARK_TYPE_NAMES.get(kind, kind) for kind in types))), result.fetchall()
 
 
-def assert_matches_sql(actual: DataFrame, source_dir: str, sql: str) -> None:
+def assert_matches_sql(actual: DataFrame, source_dir: str, sql: str, allow_empty: bool = True) -> None:
     columns, rows = query_extracts(source_dir, sql)
+    assert rows or allow_empty, "the input gives no rows to compare"
     assert actual.dtypes == columns, f"{actual.dtypes} != {columns}"
     assert_rows(actual, rows)
 
@@ -35,6 +37,17 @@ def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
     assert len(actual_rows) == len(expected_rows), f"got {len(actual_rows)} rows, wanted {len(expected_rows)}"
 
 
+def data_files(folder: str) -> dict[Path, int]:
+    """The Parquet files under a folder with their times of change, to tell whether any was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan that ran, after adaptive execution."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def _sorted(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 

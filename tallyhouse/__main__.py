@@ -42,8 +42,10 @@ def _execute(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         return staged_counts(stage_sources(Extracts(spark, options.source), options.target))
     if options.command == "build":
         calendar = DateRange(options.first_day, options.last_day)
-        modes = {"strict": options.strict, "resume": options.resume}
-        return table_counts(build_warehouse(spark, options.source, options.target, calendar, **modes)).sort("table_name")
+        warehouse = build_warehouse(
+            spark, options.source, options.target, calendar, strict=options.strict, resume=options.resume
+        )
+        return table_counts(warehouse)
     result = jobs()[options.job](spark, options.source)
     if options.output is None:
         return result

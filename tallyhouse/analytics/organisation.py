@@ -20,7 +20,10 @@ def reporting_chain(employee: DataFrame) -> DataFrame:
     """
     status = F.when(F.isnull("top"), "cycle").when(F.isnull("top_parent"), "rooted").otherwise("broken")
     return chain_ends(employee.withColumnsRenamed(_AS_NODES)).select(
-        F.col("id").alias("employee_id"), status.alias("status"), F.col("top").alias("top_id"), F.col("depth").cast("int")
+        F.col("id").alias("employee_id"),
+        status.alias("status"),
+        F.col("top").alias("top_id"),
+        F.col("depth").cast("int"),
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import DateRange, completed_years, months_apart
 from tallyhouse.functions.text import letter_code, text_key
-from tallyhouse.operators.intervals import resolve_overlaps
+from tallyhouse.operators.intervals import period, resolve_overlaps
 from tallyhouse.plans.dimensions import assignments
 from tallyhouse.plans.schema import DEFAULT_CALENDAR, DIM_EMPLOYEE
 from tallyhouse.plans.warehouse import preview
@@ -27,9 +27,7 @@ def department_versions(extracts: Extracts) -> DataFrame:
     Where stays overlap, the later start wins, then the higher department id. `valid_from` and
     `valid_to` are both included, and `valid_to` is null for a run without end.
     """
-    stays = assignments(extracts).select(
-        "employee_id", "department_id", F.col("start_date").alias("start"), F.date_add("end_date", 1).alias("stop")
-    )
+    stays = assignments(extracts).select("employee_id", "department_id", *period("start_date", "end_date"))
     return resolve_overlaps(stays, "employee_id", "department_id").select(
         "employee_id",
         F.row_number().over(Window.partitionBy("employee_id").orderBy("start")).alias("version_no"),
@@ -41,9 +39,7 @@ def department_versions(extracts: Extracts) -> DataFrame:
 
 def version_periods(versions: DataFrame) -> DataFrame:
     """The versions in the form that `operators.intervals` takes."""
-    return versions.select(
-        "employee_id", "department_id", F.col("valid_from").alias("start"), F.date_add("valid_to", 1).alias("stop")
-    )
+    return versions.select("employee_id", "department_id", *period("valid_from", "valid_to"))
 
 
 def employees(extracts: Extracts) -> DataFrame:
@@ -93,7 +89,10 @@ def current_man_power(extracts: Extracts, versions: DataFrame, day: date = REPOR
     return (
         versions.join(employees(extracts), "employee_id")
         .groupBy("department_id", text_key("job_title").alias("title_key"))
-        .agg(F.count_distinct("employee_id").alias("ever_employees"), F.count_if(_covers(day)).alias("current_employees"))
+        .agg(
+            F.count_distinct("employee_id").alias("ever_employees"),
+            F.count_if(_covers(day)).alias("current_employees"),
+        )
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType
 
 from tallyhouse.functions.dates import DateRange
-from tallyhouse.incremental.batches import INCREMENT_START, is_applied
+from tallyhouse.incremental.batches import INCREMENT_START, in_range_of, is_applied
 from tallyhouse.operators.constraints import screen
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans import dimensions
@@ -28,7 +28,10 @@ def append_product_sales(table: StoredTable, extracts: Extracts, lines: DataFram
     """Append a batch of order lines. Keys that repeat within it, or are stored already, are rejected."""
     if is_applied(table, batch_no):
         return
-    candidates = dimensions.dim_product_sales(extracts.replacing(sales_order_detail=lines), stored=table.read())
+    nearby = in_range_of(lines, "sales_order_id")
+    orders = extracts["sales_order_header"].where(nearby)
+    batch = extracts.replacing(sales_order_detail=lines, sales_order_header=orders)
+    candidates = dimensions.dim_product_sales(batch, stored=table.read().where(nearby))
     table.append(screen(candidates.withColumn("batch_no", F.lit(batch_no)), table.spec), batch_no=batch_no)
 
 
@@ -41,7 +44,8 @@ def extend_training(table: StoredTable, extracts: Extracts, history: DataFrame,
         return
     last_id = table.notes().get("last_id") or _highest_id(table.screened())
     courses = dimensions.dim_training(extracts.replacing(employee_department_history=history), first_id=last_id + 1)
-    rows = screen(courses.withColumn("batch_no", F.lit(batch_no)), table.spec, stored=table.read())
+    taken = table.read().where(F.col("training_id") > last_id)
+    rows = screen(courses.withColumn("batch_no", F.lit(batch_no)), table.spec, stored=taken)
     table.append(rows, batch_no=batch_no, last_id=max(last_id, _highest_id(courses)))
 
 

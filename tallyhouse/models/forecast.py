@@ -30,7 +30,9 @@ _SMALLEST_SIZE = 100.0
 
 def quarterly_history(extracts: Extracts) -> DataFrame:
     """Per known seller and quarter with an order or a quota, the `sales` and the mean positive `quota`."""
-    orders = extracts["sales_order_header"].select("sales_person_id", quarter_of("order_date").alias("quarter"), "total_due")
+    orders = extracts["sales_order_header"].select(
+        "sales_person_id", quarter_of("order_date").alias("quarter"), "total_due"
+    )
     quotas = extracts["sales_person_quota_history"].select(
         F.col("business_entity_id").alias("sales_person_id"),
         quarter_of("quota_date").alias("quarter"),
@@ -73,9 +75,9 @@ def train(history: DataFrame, quarter: date = FORECAST_QUARTER) -> PipelineModel
     size = F.abs("usual_sales") + F.abs("usual_quota") + _SMALLEST_SIZE
     rows = examples(history, same_season).select(*_FEATURES, F.col("actual_sales").cast("double"), 1 / size)
     # One faint example per feature, which together say "take their mean", decides where history can't.
-    prior = history.sparkSession.range(0, len(_FEATURES), numPartitions=1).select(
-        *((F.col("id") == index).cast("double") for index in range(len(_FEATURES))), F.lit(1 / len(_FEATURES)), F.lit(1.0)
-    )
+    count = len(_FEATURES)
+    units = [(F.col("id") == index).cast("double") for index in range(count)]
+    prior = history.sparkSession.range(0, count, numPartitions=1).select(*units, F.lit(1 / count), F.lit(1.0))
     stages = [
         VectorAssembler(inputCols=_FEATURES, outputCol="features"),
         LinearRegression(weightCol="weight", fitIntercept=False, solver="normal"),

@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import skewed_join
 
 
+def period(first_day: str, last_day: str) -> tuple[Column, Column]:
+    """The columns `start` and `stop` of a period that is given by its first and last day."""
+    return F.col(first_day).alias("start"), F.date_add(last_day, 1).alias("stop")
+
+
 def sweep(periods: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     """One row per key and `day` on which a period starts or stops. No period may be empty.
 

@@ -1,15 +1,16 @@
 """The candidates of each dimension, made from the extracts.
 
 Nothing is rounded, trimmed or de-duplicated here: `operators.constraints.screen` gives the rows
-their declared types and decides which of them may be stored.
+their declared types and decides which of them may be stored. Some keys are checked ahead of the
+joins that widen the rows, which relies on the unique ids of the extracts that are joined.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import DateRange, day_name, day_of, week_of_year
 from tallyhouse.functions.text import full_name, is_buyer, is_manager, numbered_label, text_key
-from tallyhouse.operators.constraints import check_keys
+from tallyhouse.operators.constraints import KEY_FAULTS, check_keys
 from tallyhouse.operators.joins import repeat_rows, skewed_join
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.plans.schema import DIM_PRODUCT_SALES
@@ -22,31 +23,33 @@ LOCATION_WORD = "Location"
 BASE_DURATION = 20
 
 
-def assignments(extracts: Extracts, staff: DataFrame | None = None) -> DataFrame:
-    """Every stay, past or current, of a known employee in a known department, with both their rows.
-
-    `staff` stands in for the employee extract, to narrow it or to bring further columns.
-    """
-    staff = extracts["employee"] if staff is None else staff
-    stays = skewed_join(extracts["employee_department_history"], staff, "business_entity_id")
+def assignments(extracts: Extracts) -> DataFrame:
+    """Every stay, past or current, of a known employee in a known department, with both their rows."""
+    stays = skewed_join(extracts["employee_department_history"], extracts["employee"], "business_entity_id")
     return stays.join(extracts["department"], "department_id").withColumnRenamed("business_entity_id", "employee_id")
 
 
+def _personal_assignments(extracts: Extracts, chosen: Column) -> DataFrame:
+    """The assignments of chosen employees with their person rows, checked for returns to a department."""
+    staff = extracts["employee"].where(chosen).join(extracts["person"], "business_entity_id")
+    stays = check_keys(extracts["employee_department_history"], ["business_entity_id", "department_id"])
+    return assignments(extracts.replacing(employee=staff, employee_department_history=stays))
+
+
 def dim_employee(extracts: Extracts) -> DataFrame:
     """Everyone with a title other than buyer, once per stay in a department."""
-    staff = extracts["employee"].where(~is_buyer("job_title")).join(extracts["person"], "business_entity_id")
-    return assignments(extracts, staff)
+    return _personal_assignments(extracts, ~is_buyer("job_title"))
 
 
 def dim_manager(extracts: Extracts) -> DataFrame:
     """Everyone with 'manager' in their title, once per stay in a department."""
-    managers = extracts["employee"].where(is_manager("job_title")).join(extracts["person"], "business_entity_id")
-    return assignments(extracts, managers).select(
+    return _personal_assignments(extracts, is_manager("job_title")).select(
         F.col("employee_id").alias("manager_id"),
         full_name("first_name", "last_name").alias("manager_name"),
         "department_id",
         F.col("job_title").alias("manager_job_title"),
         F.col("hire_date").alias("manager_hire_date"),
+        KEY_FAULTS,
     )
 
 

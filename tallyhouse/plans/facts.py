@@ -70,15 +70,21 @@ def fact_internet_sales(dim_customer: DataFrame, dim_product_sales: DataFrame) -
     return dim_product_sales.where(F.col("online_order_flag") == 1).join(orders, "sales_order_id")
 
 
-def internet_sales_from_extracts(extracts: Extracts) -> DataFrame:
+def addressed_online_orders(extracts: Extracts) -> DataFrame:
+    """What the internet sales fact takes from the rows that dim_customer would store, and the `order_date`."""
+    online = extracts.replacing(sales_order_header=extracts["sales_order_header"].where("online_order_flag"))
+    rows = accepted(screen(dimensions.dim_customer(online), DIM_CUSTOMER.adding(order_date=TimestampNTZType())))
+    return rows.select("sales_order_id", "customer_id", "address_id", "total_due", "order_date")
+
+
+def internet_sales_from_extracts(extracts: Extracts, orders: DataFrame | None = None) -> DataFrame:
     """Candidates that leave the same rows in the internet sales fact, when its dimensions aren't needed.
 
     They also include the lines that dim_product_sales would have rejected. The fact rejects those
-    too, since a repeated line repeats its key and its text columns are narrower. Each candidate
-    brings its `order_date`.
+    too, since a repeated line repeats its key and its text columns are narrower. `orders` can
+    supply `addressed_online_orders` ready made.
     """
-    online = extracts.replacing(sales_order_header=extracts["sales_order_header"].where("online_order_flag"))
-    orders = accepted(screen(dimensions.dim_customer(online), DIM_CUSTOMER.adding(order_date=TimestampNTZType())))
+    orders = addressed_online_orders(extracts) if orders is None else orders
     lines = dimensions.order_lines(extracts).join(orders, "sales_order_id")
     return skewed_join(lines, dimensions.product_catalog(extracts), "product_id")
 

@@ -1,16 +1,17 @@
 """The warehouse's tables in one target location, and the checked load of each."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import DateRange
-from tallyhouse.operators.constraints import accepted, screen
+from tallyhouse.operators.constraints import Parents, accepted, screen
 from tallyhouse.plans import dimensions, facts, schema
 from tallyhouse.session import concurrently
 from tallyhouse.sources.extracts import Extracts
-from tallyhouse.storage.scratch import new_location
-from tallyhouse.storage.spec import TableSpec
+from tallyhouse.storage.scratch import materialized, new_location
+from tallyhouse.storage.spec import REASONS, TableSpec
 from tallyhouse.storage.table import StoredTable
 
 _FROM_EXTRACTS = {
@@ -33,6 +34,10 @@ _FROM_PARENTS = {
 }
 
 
+class ConstraintViolation(ValueError):
+    """A row to be inserted breaks one of its table's rules."""
+
+
 class Warehouse:
     """The tables under `target_dir`, with the extracts and the calendar that they are loaded from."""
 
@@ -59,8 +64,7 @@ class Warehouse:
 
     def screened(self, spec: TableSpec) -> DataFrame:
         """The candidates in their declared types, each with the rules that it breaks."""
-        parents = {foreign_key: self.read(foreign_key.parent) for foreign_key in spec.foreign_keys}
-        return screen(self.candidates(spec), spec, parents)
+        return screen(self.candidates(spec), spec, self._parents(spec))
 
     def load(self, spec: TableSpec, **notes) -> None:
         """Replace one table with the candidates that break no rule; the rest go to its side table."""
@@ -73,6 +77,23 @@ class Warehouse:
             concurrently(self.spark, self.load, [spec for spec in stage if spec in needed])
         return self
 
+    def insert(self, spec: TableSpec, rows: DataFrame, columns: Sequence[str] | None = None) -> None:
+        """Add rows to a stored table by hand: all of them, or none and `ConstraintViolation`.
+
+        If `columns` are given, they name the columns of `rows` by position. Those left out are null.
+        """
+        table = self.table(spec)
+        candidates = rows.toDF(*columns) if columns else rows
+        if unknown := set(candidates.columns) - set(spec.columns):
+            raise ValueError(f"{spec.name} has no column {', '.join(sorted(unknown))}")
+        with materialized(self.spark, screen(candidates, spec, self._parents(spec), table.read())) as screened:
+            if violation := screened.where(F.isnotnull(REASONS)).select(*spec.key, REASONS).first():
+                raise ConstraintViolation(f"{spec.name} refuses {violation.asDict()}")
+            table.append(screened)
+
+    def _parents(self, spec: TableSpec) -> Parents:
+        return {foreign_key: self.read(foreign_key.parent) for foreign_key in spec.foreign_keys}
+
 
 def preview(extracts: Extracts, spec: TableSpec) -> DataFrame:
     """The rows that a load would store, without storing anything, for an analysis that reads them once.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import MONEY_TOTAL, total
 from tallyhouse.operators.constraints import missing_parents
-from tallyhouse.operators.intervals import sweep
+from tallyhouse.operators.intervals import period, sweep
 from tallyhouse.operators.joins import union_all
 from tallyhouse.sources.extracts import Extracts
 
@@ -73,9 +73,7 @@ def rounding_changes(extracts: Extracts) -> DataFrame:
 
 def assignment_faults(history: DataFrame) -> DataFrame:
     """The employees whose department history repeats, runs backwards, overlaps or has holes."""
-    periods = history.groupBy(
-        "business_entity_id", "department_id", F.col("start_date").alias("start"), F.date_add("end_date", 1).alias("stop")
-    ).count()
+    periods = history.groupBy("business_entity_id", "department_id", *period("start_date", "end_date")).count()
     backwards = F.coalesce(F.col("stop") <= F.col("start"), F.lit(False))
     by_period = periods.select(
         "business_entity_id", (F.col("count") - 1).alias("repeats"), backwards.cast("long").alias("reversals")

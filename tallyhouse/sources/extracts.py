@@ -1,4 +1,8 @@
-"""The operational extracts: one Parquet file or folder `<name>.parquet` per table."""
+"""The operational extracts: one Parquet file or folder `<name>.parquet` per table.
+
+The jobs rely on little. An extract's first column is never null, and is unique except in the two
+histories, the addresses and the order lines. Any id may point at nothing, and text has any length.
+"""
 
 from collections.abc import Callable
 from datetime import date
@@ -105,7 +109,12 @@ class Extracts:
         ]
 
     def _read_files(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        # Lines compress so well that a file too small to be split can keep one core busy for long.
+        cores = self.spark.sparkContext.defaultParallelism
+        if name == "sales_order_detail" and rows.rdd.getNumPartitions() < cores / 2:
+            return rows.repartition(cores)
+        return rows
 
     def _path(self, name: str) -> str:
         return f"{self.source_dir}/{name}.parquet"

@@ -65,8 +65,9 @@ class LineMatcher:
         events = self._waiting.read().unionByName(batch)
         orders = events.where(~is_line).select(F.col("sales_order_id").alias("order_id"), recorded.alias("ordered"))
         window = F.expr(MATCH_WINDOW)
+        same_order = F.col("sales_order_id") == F.col("order_id")
         in_time = recorded.between(F.col("ordered") - window, F.col("ordered") + window)
-        open_lines = events.where(is_line).join(orders, [F.col("sales_order_id") == F.col("order_id"), in_time], "left_anti")
+        open_lines = events.where(is_line).join(orders, same_order & in_time, "left_anti")
 
         other_stream = F.when(is_line, _timestamp(reached["orders"])).otherwise(_timestamp(reached["lines"]))
         expired = F.coalesce(recorded + window < other_stream, F.lit(False))

@@ -139,7 +139,8 @@ def messy_company(seed: int) -> Tables:
 
     def line() -> tuple:
         order_id, *_, recorded = sometimes(pick(orders), orders[0])
-        return sometimes(order_id, 777, 0.02), pick(products + [777]), pick([-1, 0, 1, 2, 40]), money(), around(recorded)
+        ids = sometimes(order_id, 777, 0.02), pick(products + [777])
+        return *ids, pick([-1, 0, 1, 2, 40]), money(), around(recorded)
 
     def with_repeats(rows: list[tuple]) -> list[tuple]:
         return rows + draw.sample(rows, len(rows) // 15)
@@ -154,7 +155,9 @@ def messy_company(seed: int) -> Tables:
     quota_keys = {(pick(selling[:-4] + [777]), moment()) for _ in range(220)}
     quota_keys |= {(seller, when.replace(hour=12)) for seller, when in draw.sample(sorted(quota_keys), 20)}
     return {
-        "department": [(key, text("Lab [annex]", "Stores", "Yard", "Mill"), text("Supply", "Trade")) for key in departments],
+        "department": [
+            (key, text("Lab [annex]", "Stores", "Yard", "Mill"), text("Supply", "Trade")) for key in departments
+        ],
         "employee": [
             (key, text(*titles), sometimes(day()), text("F", "m", width=1), text("S", "m", width=1))
             + (sometimes(date(draw.randrange(1950, 2020), 12, 31)), sometimes(pick(staff), pick([None, 777, key])))
@@ -168,9 +171,12 @@ def messy_company(seed: int) -> Tables:
             for key in sorted({*staff, *customers})
             if draw.random() < 0.95
         ],
-        "business_entity_address": with_repeats([(pick(customers + staff[:9]), draw.randrange(200)) for _ in range(170)]),
+        "business_entity_address": with_repeats(
+            [(pick(customers + staff[:9]), draw.randrange(200)) for _ in range(170)]
+        ),
         "sales_person": [
-            (key, sometimes(Decimal(draw.randrange(-20, 300)).scaleb(-4)), money(), sometimes(key % 3)) for key in selling
+            (key, sometimes(Decimal(draw.randrange(-20, 300)).scaleb(-4)), money(), sometimes(key % 3))
+            for key in selling
         ],
         "sales_person_quota_history": [(seller, when, money(), around(when)) for seller, when in sorted(quota_keys)],
         "sales_customer": [(key, sometimes(key % 3), text(f"ac{key}", width=40)) for key in [*customers, 1999]],

@@ -59,7 +59,8 @@ def test_screen_gives_every_reason_of_every_row(spark, boxes, shelves):
 
 def test_reports_count_folded_copies(boxes):
     assert_rows(overlong_values(boxes, BOX), [("code", "ggg", 3, 2, 2)])
-    assert_rows(bad_primary_keys(boxes, BOX.key), [("b", 2, False), ("c", 3, False), ("ggg", 2, False), (None, 1, True)])
+    bad_keys = [("b", 2, False), ("c", 3, False), ("ggg", 2, False), (None, 1, True)]
+    assert_rows(bad_primary_keys(boxes, BOX.key), bad_keys)
 
 
 def test_a_foreign_key_with_a_null_part_passes(boxes, shelves):

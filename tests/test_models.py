@@ -48,7 +48,8 @@ def test_the_forecast_beats_repeating_the_last_quarter_and_can_be_reloaded(spark
     extracts = Extracts(spark, str(data_dir / "sf0.1"))
     result = forecast.run_forecast_seller_sales(spark, extracts.source_dir, model_dir=target)
     rows = result.toPandas().astype(float)
-    assert (rows.forecast - rows.actual_sales).abs().mean() < 0.8 * (rows.previous_sales - rows.actual_sales).abs().mean()
+    mean_error = rows.sub(rows.actual_sales, axis="index").abs().mean()
+    assert mean_error.forecast < 0.8 * mean_error.previous_sales
     history = forecast.quarterly_history(extracts)
     again = forecast.forecast(PipelineModel.load(target), history, sellers(extracts), forecast.FORECAST_QUARTER)
     assert_rows(again, result.collect())

@@ -8,7 +8,8 @@ from tallyhouse.operators.ordering import exact_median, number_rows, quantile_sc
 from tests.comparison import assert_rows
 
 _draw = random.Random(3)
-ROWS = [(n, _draw.choice(["hot", "hot", "b", "é", None]), _draw.choice([7, _draw.randrange(-90, 90)])) for n in range(600)]
+TEAMS = ["hot", "hot", "b", "é", None]
+ROWS = [(n, _draw.choice(TEAMS), _draw.choice([7, _draw.randrange(-90, 90)])) for n in range(600)]
 ROWS += [(600, "alone", 1), (601, "two", 1), (602, "two", 4)]
 
 

@@ -10,7 +10,7 @@ from tallyhouse.plans.warehouse import new_warehouse, preview
 from tallyhouse.sources.extracts import Extracts
 from tests.comparison import final_plan
 
-UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|Exchange SinglePartition|EvalPython|BroadcastExchange")
+UNSCALABLE = re.compile("CartesianProduct|Broadcast|Exchange SinglePartition|EvalPython")
 
 
 @pytest.fixture(autouse=True)
@@ -29,7 +29,9 @@ def test_no_load_forces_a_broadcast_a_single_task_or_python(warehouse, spec):
     assert not UNSCALABLE.search(final_plan(warehouse.screened(spec)))
 
 
-@pytest.mark.parametrize("name", ["monthly_headcount", "quota_miss_streaks", "customer_cohorts", "product_sales_rollup"])
+@pytest.mark.parametrize(
+    "name", ["monthly_headcount", "quota_miss_streaks", "customer_cohorts", "product_sales_rollup"]
+)
 def test_no_windowed_analysis_does_either(spark, messy_dir, name):
     assert not UNSCALABLE.search(final_plan(jobs()[name](spark, messy_dir)))
 

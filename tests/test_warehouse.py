@@ -13,7 +13,7 @@ from tallyhouse.functions.dates import DateRange
 from tallyhouse.plans import schema
 from tallyhouse.plans.build import REFUSALS_TABLE, broken_rules, build_warehouse, table_counts
 from tallyhouse.plans.loads import change_calendar
-from tallyhouse.plans.warehouse import Warehouse, new_warehouse, preview
+from tallyhouse.plans.warehouse import ConstraintViolation, Warehouse, new_warehouse, preview
 from tallyhouse.quality.warehouse_checks import foreign_key_summary
 from tallyhouse.reports.listings import listing
 from tests.comparison import assert_matches_sql, assert_rows, data_files
@@ -92,7 +92,7 @@ def test_a_preview_equals_the_stored_fact(supplied):
 
 
 def test_no_stored_fact_row_lacks_a_parent(supplied):
-    assert_rows(foreign_key_summary(supplied, supplied).select("orphan_rows"), [(0,)] * 16)
+    assert_rows(foreign_key_summary(supplied).select("orphan_rows"), [(0,)] * 16)
 
 
 def test_customer_files_are_in_customer_order(supplied):
@@ -169,3 +169,23 @@ def test_a_new_calendar_drops_and_reloads_only_what_depends_on_it(spark, small_d
     assert_rows(warehouse.read(fact).select("fact_personel_sales_id", "quota_date"), [(1, date(2015, 1, 1))])
     assert old_fact and not old_fact.keys() & new_fact.keys()
     assert new_dimensions == old_dimensions
+
+
+def test_an_insert_binds_by_position_and_is_all_or_nothing(spark, small_dir):
+    fact = schema.FACT_MANAGER_SALES
+    warehouse = new_warehouse(spark, small_dir, fact)
+    new_day, taken_day = date(2015, 1, 1), date(2012, 1, 1)
+
+    def insert(*days):
+        rows = spark.createDataFrame([(day, 4, 3, "700.005") for day in days])
+        warehouse.insert(fact, rows, ["quota_date", "manager_id", "department_id", "quota"])
+
+    with pytest.raises(ConstraintViolation, match="no_parent:dim_date"):
+        insert(new_day)
+    warehouse.insert(schema.DIM_DATE, spark.createDataFrame([("2015-01-01",)]), ["full_date_alternate_key"])
+    with pytest.raises(ConstraintViolation, match="key_already_stored"):
+        insert(new_day, taken_day)
+    insert(new_day)
+    assert warehouse.read(fact).count() == 3
+    added = warehouse.read(fact).where(F.col("quota_date") == new_day)
+    assert_rows(added, [(3, 4, None, None, None, new_day, Decimal("700.01"), None)])

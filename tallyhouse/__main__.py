@@ -1,7 +1,7 @@
 """The command line: `python -m tallyhouse --help`, or this file under `spark-submit`."""
 
-import argparse
 import inspect
+from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import date
 
@@ -10,56 +10,77 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.catalog import jobs
 from tallyhouse.functions.dates import DateRange
 from tallyhouse.plans.build import build_warehouse, table_counts
-from tallyhouse.plans.schema import DEFAULT_CALENDAR
+from tallyhouse.plans.schema import DEFAULT_CALENDAR, FACTS
+from tallyhouse.reports.browsing import named_members
+from tallyhouse.reports.listings import listing
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.staging import stage_sources, staged_counts
+from tallyhouse.storage.table import StoredTable
 
+_FACTS_BY_NAME = {fact.name: fact for fact in FACTS}
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallyhouse", description="A workforce and sales warehouse on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("jobs", help="list the jobs")
 
-    run = commands.add_parser("run", help="run one job on the extracts")
-    run.add_argument("job", choices=jobs(), metavar="job")
-    run.add_argument("source", help="the folder of the extracts")
-    run.add_argument("--output", help="a new folder to write the result to, as Parquet")
+def _stage(spark: SparkSession, options: Namespace) -> DataFrame:
+    return staged_counts(stage_sources(Extracts(spark, options.source), options.target))
+
+
+def _build(spark: SparkSession, options: Namespace) -> DataFrame:
+    calendar = DateRange(options.first_day, options.last_day)
+    return table_counts(
+        build_warehouse(spark, options.source, options.target, calendar, strict=options.strict, resume=options.resume)
+    )
+
+
+def _report(spark: SparkSession, options: Namespace) -> DataFrame:
+    fact = _FACTS_BY_NAME[options.fact]
+    report = listing(StoredTable(spark, options.target, fact).read(), fact)
+    if options.members:
+        report = named_members(report, fact)
+    return report.orderBy(*report.columns)
+
 
+def _run(spark: SparkSession, options: Namespace) -> DataFrame:
+    return jobs()[options.job](spark, options.source)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tallyhouse", description="A workforce and sales warehouse on Spark.")
+    commands = parser.add_subparsers(dest="command", required=True)
+    commands.add_parser("jobs", help="list the jobs")
     stage = commands.add_parser("stage", help="store the extracts as flat tables")
     build = commands.add_parser("build", help="load, check and store the whole warehouse")
-    for command in (stage, build):
+    report = commands.add_parser("report", help="list a fact of a warehouse that is built")
+    run = commands.add_parser("run", help="run one job on the extracts")
+
+    report.add_argument("fact", choices=_FACTS_BY_NAME)
+    run.add_argument("job", choices=jobs(), metavar="job")
+    for command in (stage, build, run):
         command.add_argument("source", help="the folder of the extracts")
-        command.add_argument("target", help="the folder for the tables")
+    for command in (stage, build, report):
+        command.add_argument("target", help="the folder of the tables")
+    for command, action in {stage: _stage, build: _build, report: _report, run: _run}.items():
+        command.add_argument("--output", help="a new folder for the whole result, as Parquet; only its start is shown")
+        command.set_defaults(action=action)
     build.add_argument("--first-day", type=date.fromisoformat, default=DEFAULT_CALENDAR.first, help="of the calendar")
     build.add_argument("--last-day", type=date.fromisoformat, default=DEFAULT_CALENDAR.last, help="of the calendar")
     build.add_argument("--strict", action="store_true", help="refuse a whole load for one bad row")
     build.add_argument("--resume", action="store_true", help="keep the tables that the last build finished")
+    report.add_argument("--members", action="store_true", help="give each member's caption and unique name")
     return parser
 
 
-def _execute(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    if options.command == "stage":
-        return staged_counts(stage_sources(Extracts(spark, options.source), options.target))
-    if options.command == "build":
-        calendar = DateRange(options.first_day, options.last_day)
-        warehouse = build_warehouse(
-            spark, options.source, options.target, calendar, strict=options.strict, resume=options.resume
-        )
-        return table_counts(warehouse)
-    result = jobs()[options.job](spark, options.source)
-    if options.output is None:
-        return result
-    result.write.parquet(options.output)
-    return spark.read.parquet(options.output)
-
-
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     if options.command == "jobs":
         for name, job in jobs().items():
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
-    else:
-        _execute(SparkSession.builder.appName("tallyhouse").getOrCreate(), options).show(truncate=40)
+        return
+    spark = SparkSession.builder.appName("tallyhouse").getOrCreate()
+    result = options.action(spark, options)
+    if options.output:
+        result.write.parquet(options.output)
+        result = spark.read.parquet(options.output)
+    result.show(truncate=60)
 
 
 if __name__ == "__main__":

@@ -31,8 +31,8 @@ def append_product_sales(table: StoredTable, extracts: Extracts, lines: DataFram
     nearby = in_range_of(lines, "sales_order_id")
     orders = extracts["sales_order_header"].where(nearby)
     batch = extracts.replacing(sales_order_detail=lines, sales_order_header=orders)
-    candidates = dimensions.dim_product_sales(batch, stored=table.read().where(nearby))
-    table.append(screen(candidates.withColumn("batch_no", F.lit(batch_no)), table.spec), batch_no=batch_no)
+    candidates = dimensions.dim_product_sales(batch).withColumn("batch_no", F.lit(batch_no))
+    table.append(screen(candidates, table.spec, stored=table.read().where(nearby)), batch_no=batch_no)
 
 
 def extend_training(table: StoredTable, extracts: Extracts, history: DataFrame, batch_no: int) -> None:

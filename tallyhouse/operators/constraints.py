@@ -24,6 +24,7 @@ KEY_ALREADY_STORED = "key_already_stored"
 TOO_LONG = "too_long:"
 NO_PARENT = "no_parent:"
 
+# The column in which a row's key has been judged: its reasons separated by commas, or null.
 KEY_FAULTS = "key_faults"
 
 Parents = Mapping[ForeignKey, DataFrame]
@@ -50,41 +51,17 @@ def conform(candidates: DataFrame, spec: TableSpec) -> DataFrame:
     return candidates.select(*columns, _copies(candidates).alias(COPIES), *given.keys() & {KEY_FAULTS})
 
 
-def check_keys(
-    rows: DataFrame, key: Sequence[str], parents: Parents | None = None, stored: DataFrame | None = None
-) -> DataFrame:
-    """Add `key_faults`: what is wrong with a row's key in view of other rows, or null.
+def fold(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """One row per distinct value of some columns, with its number of `copies`."""
+    return rows.groupBy(*columns).agg(F.count("*").alias(COPIES))
 
-    The key must not repeat among `rows`, nor occur in `stored`, and each foreign key must find a row
-    of its table in `parents`. Only key columns are shuffled to find that out.
 
-    Adding the findings can shuffle `rows` as well. So a load may call this early, on narrow rows,
-    if its later joins keep or drop all rows of a key together and give none a second match.
-    """
-    comparable = _comparable(rows, key)
-    rows = probed = rows.withColumns(comparable)
-    faults = {}
-    for foreign_key, parent_rows in (parents or {}).items():
-        parent = foreign_key.parent
-        found = f"_in_{parent.name}"
-        parent_keys = parent_rows.select(*parent.key, F.lit(True)).toDF(*foreign_key.columns, found)
-        probed = probed.join(parent_keys, list(foreign_key.columns), "left")
-        faults[NO_PARENT + parent.name] = F.isnull(found) & ~_any_null(foreign_key.columns)
-    if stored is not None:
-        taken = stored.select(*comparable.values(), F.lit(True)).toDF(*comparable, "_taken")
-        probed = probed.join(taken, list(comparable), "left")
-        faults[KEY_ALREADY_STORED] = F.isnotnull("_taken")
+def mark_repeats(rows: DataFrame, candidates_per_key: Column) -> DataFrame:
+    """Check a primary key ahead of `screen`, given how many candidates will share each row's key.
 
-    findings = F.concat_ws(
-        ",",
-        F.when(F.sum(_copies(rows)) > 1, REPEATED_KEY),
-        *(F.when(F.bool_or(fault), reason) for reason, fault in faults.items()),
-    )
-    broken = probed.groupBy(*comparable).agg(findings.alias(KEY_FAULTS)).where(F.col(KEY_FAULTS) != "")
-    if parents:
-        # Rows made from their parents seldom break a key. Knowing that saves shuffling them.
-        broken = materialize(broken)
-    return skewed_join(rows, broken, list(comparable), "left").drop(*comparable)
+    A load that can count this while its rows are few or narrow saves a shuffle of the finished ones.
+    """
+    return rows.withColumn(KEY_FAULTS, F.when(candidates_per_key > 1, REPEATED_KEY))
 
 
 def screen(
@@ -92,15 +69,23 @@ def screen(
 ) -> DataFrame:
     """Conform every candidate and add its `reasons` for rejection, null when there are none.
 
-    No copy of a repeated key is accepted. Keys are checked here unless `check_keys` has run already.
+    No copy of a repeated key is accepted. `parents` has the rows that each foreign key must find.
+    When appending, `stored` has the rows whose keys are taken.
     """
     rows = conform(candidates, spec)
-    if KEY_FAULTS not in rows.columns:
-        rows = check_keys(rows, spec.key, parents, stored)
+    key = _comparable(rows, spec.key)
+    rows = rows.withColumns(key)
+    if parents or KEY_FAULTS not in rows.columns:
+        rows = skewed_join(rows.drop(KEY_FAULTS), _faulty_keys(rows, list(key), parents or {}), list(key), "left")
+    is_taken = F.lit(False)
+    if stored is not None:
+        rows = rows.join(stored.select(*key.values(), F.lit(True)).toDF(*key, "_taken"), list(key), "left")
+        is_taken = F.col("_taken")
     reasons = F.concat_ws(
         ",",
         F.when(_any_null(spec.key), NULL_KEY),
         KEY_FAULTS,
+        F.when(is_taken, KEY_ALREADY_STORED),
         *(F.when(_too_long(column, width), TOO_LONG + column) for column, width in spec.widths.items()),
     )
     return rows.select(*spec.columns, COPIES, F.split(F.nullif(reasons, F.lit("")), ",").alias(REASONS))
@@ -151,6 +136,21 @@ def missing_parents(child: DataFrame, columns: Sequence[str], parent: DataFrame,
     return used.join(parent.select(*key).toDF(*columns), list(columns), "left_anti")
 
 
+def _faulty_keys(rows: DataFrame, key: Sequence[str], parents: Parents) -> DataFrame:
+    """The key values that repeat or whose rows lack a parent. Only key columns are shuffled to find them."""
+    orphaned = []
+    for foreign_key, parent_rows in parents.items():
+        parent = foreign_key.parent
+        found = f"_in_{parent.name}"
+        parent_keys = parent_rows.select(*parent.key, F.lit(True)).toDF(*foreign_key.columns, found)
+        rows = rows.join(parent_keys, list(foreign_key.columns), "left")
+        orphaned.append(F.when(F.bool_or(F.isnull(found) & ~_any_null(foreign_key.columns)), NO_PARENT + parent.name))
+    faults = F.concat_ws(",", F.when(F.sum(COPIES) > 1, REPEATED_KEY), *orphaned)
+    faulty = rows.groupBy(*key).agg(faults.alias(KEY_FAULTS)).where(F.col(KEY_FAULTS) != "")
+    # Rows made from their parents have few faults. Once the planner knows, it needn't shuffle the rows.
+    return materialize(faulty) if parents else faulty
+
+
 def _comparable(rows: DataFrame, key: Sequence[str]) -> dict[str, Column]:
     """A key as it is compared: text parts ignore case and trailing spaces."""
     types = dict(rows.dtypes)

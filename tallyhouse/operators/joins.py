@@ -10,8 +10,9 @@ FAN_OUT_ROWS_PER_BLOCK = 250
 REPEATS_PER_BLOCK = 10_000
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of all frames, by column name. With `fill_missing`, a column that a frame lacks is null."""
+    return reduce(lambda rows, more: rows.unionByName(more, fill_missing), frames)
 
 
 def skewed_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:

@@ -5,15 +5,14 @@ their declared types and decides which of them may be stored. Some keys are chec
 joins that widen the rows, which relies on the unique ids of the extracts that are joined.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import DateRange, day_name, day_of, week_of_year
 from tallyhouse.functions.text import full_name, is_buyer, is_manager, numbered_label, text_key
-from tallyhouse.operators.constraints import KEY_FAULTS, check_keys
+from tallyhouse.operators.constraints import fold, mark_repeats
 from tallyhouse.operators.joins import repeat_rows, skewed_join
 from tallyhouse.operators.ordering import number_rows
-from tallyhouse.plans.schema import DIM_PRODUCT_SALES
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.storage.spec import COPIES
 
@@ -32,8 +31,9 @@ def assignments(extracts: Extracts) -> DataFrame:
 def _personal_assignments(extracts: Extracts, chosen: Column) -> DataFrame:
     """The assignments of chosen employees with their person rows, checked for returns to a department."""
     staff = extracts["employee"].where(chosen).join(extracts["person"], "business_entity_id")
-    stays = check_keys(extracts["employee_department_history"], ["business_entity_id", "department_id"])
-    return assignments(extracts.replacing(employee=staff, employee_department_history=stays))
+    stays = fold(extracts["employee_department_history"], "business_entity_id", "department_id")
+    rows = assignments(extracts.replacing(employee=staff, employee_department_history=stays))
+    return mark_repeats(rows, F.col(COPIES))
 
 
 def dim_employee(extracts: Extracts) -> DataFrame:
@@ -43,14 +43,9 @@ def dim_employee(extracts: Extracts) -> DataFrame:
 
 def dim_manager(extracts: Extracts) -> DataFrame:
     """Everyone with 'manager' in their title, once per stay in a department."""
-    return _personal_assignments(extracts, is_manager("job_title")).select(
-        F.col("employee_id").alias("manager_id"),
-        full_name("first_name", "last_name").alias("manager_name"),
-        "department_id",
-        F.col("job_title").alias("manager_job_title"),
-        F.col("hire_date").alias("manager_hire_date"),
-        KEY_FAULTS,
-    )
+    names = {"employee_id": "manager_id", "job_title": "manager_job_title", "hire_date": "manager_hire_date"}
+    rows = _personal_assignments(extracts, is_manager("job_title"))
+    return rows.withColumnsRenamed(names).withColumn("manager_name", full_name("first_name", "last_name"))
 
 
 def dim_training(extracts: Extracts, first_id: int = 1) -> DataFrame:
@@ -59,8 +54,8 @@ def dim_training(extracts: Extracts, first_id: int = 1) -> DataFrame:
     The sources know no courses, so each takes its category, place and length from the department.
     """
     # Equal assignments would all sort into one range. Counting and repeating them tells them apart.
-    counted = assignments(extracts).groupBy("employee_id", "department_id", "department_name").count()
-    stays = repeat_rows(counted, times="count", index="stay_no")
+    counted = fold(assignments(extracts), "employee_id", "department_id", "department_name")
+    stays = repeat_rows(counted, times=COPIES, index="stay_no")
     return number_rows(stays, "training_id", ["employee_id", "department_id", "stay_no"], first_id).select(
         "training_id",
         numbered_label(COURSE_WORD, "training_id").alias("training_name"),
@@ -130,19 +125,14 @@ def product_catalog(extracts: Extracts) -> DataFrame:
     return extracts["product"].join(path, "product_subcategory_id")
 
 
-def order_lines(extracts: Extracts, stored: DataFrame | None = None) -> DataFrame:
-    """The order lines, checked for a product that comes twice in an order while they are still narrow."""
-    return check_keys(extracts["sales_order_detail"], DIM_PRODUCT_SALES.key, stored=stored)
-
-
-def dim_product_sales(extracts: Extracts, stored: DataFrame | None = None) -> DataFrame:
-    """Every line of a known order for a product in the catalog, with the order's channel as 0 or 1.
-
-    When appending, `stored` has the rows whose keys are taken.
-    """
+def dim_product_sales(extracts: Extracts) -> DataFrame:
+    """Every line of a known order for a product in the catalog, with the order's channel as 0 or 1."""
     channels = extracts["sales_order_header"].select("sales_order_id", F.col("online_order_flag").cast("int"))
-    lines = order_lines(extracts, stored).join(channels, "sales_order_id")
-    return skewed_join(lines, product_catalog(extracts), "product_id")
+    lines = fold(extracts["sales_order_detail"], "sales_order_id", "product_id", "order_qty")
+    # Folded, a key has one row per distinct quantity. The window reuses the join's shuffle by order.
+    lines_per_key = F.sum(COPIES).over(Window.partitionBy("sales_order_id", "product_id"))
+    checked = mark_repeats(lines.join(channels, "sales_order_id"), lines_per_key)
+    return skewed_join(checked, product_catalog(extracts), "product_id")
 
 
 def dim_customer(extracts: Extracts) -> DataFrame:
@@ -150,17 +140,16 @@ def dim_customer(extracts: Extracts) -> DataFrame:
     people = (
         extracts["person"]
         .withColumn("customer_name", full_name("first_name", "last_name"))
+        .withColumn("ways_to_reach", F.size("email_addresses").cast("long") * F.size("phone_numbers"))
         .withColumn("customer_email_address", F.explode("email_addresses"))
         .withColumn("phone_number", F.explode("phone_numbers"))
         .withColumnRenamed("business_entity_id", "customer_id")
     )
     # Repeats of an address stay folded, or each would be multiplied by all of the customer's orders.
-    addresses = (
-        extracts["business_entity_address"]
-        .groupBy(F.col("business_entity_id").alias("customer_id"), "address_id")
-        .agg(F.count("*").alias(COPIES))
-    )
+    owner = F.col("business_entity_id").alias("customer_id")
+    addresses = fold(extracts["business_entity_address"], owner, "address_id")
     contacts = skewed_join(addresses, extracts["sales_customer"].join(people, "customer_id"), "customer_id")
-    # Order ids are unique, so the table's key repeats exactly when a customer and address do.
-    contacts = check_keys(contacts, ["customer_id", "address_id"])
-    return skewed_join(extracts["sales_order_header"].drop("sales_person_id"), contacts, "customer_id")
+    contacts = mark_repeats(contacts, F.col(COPIES) * F.col("ways_to_reach"))
+    # Both sides grow with the data. Broadcasting the orders would leave a large customer to one task.
+    orders = extracts["sales_order_header"].drop("sales_person_id").hint("merge")
+    return skewed_join(orders, contacts, "customer_id")

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from tallyhouse.functions.text import text_key
-from tallyhouse.operators.constraints import accepted, screen
+from tallyhouse.operators.constraints import accepted, fold, mark_repeats, screen
 from tallyhouse.operators.joins import fan_out_join, skewed_join
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.plans import dimensions
 from tallyhouse.plans.schema import DIM_CUSTOMER
 from tallyhouse.sources.extracts import Extracts
+from tallyhouse.storage.spec import COPIES
 
 
 def fact_man_power(
@@ -85,8 +86,8 @@ def internet_sales_from_extracts(extracts: Extracts, orders: DataFrame | None =
     supply `addressed_online_orders` ready made.
     """
     orders = addressed_online_orders(extracts) if orders is None else orders
-    lines = dimensions.order_lines(extracts).join(orders, "sales_order_id")
-    return skewed_join(lines, dimensions.product_catalog(extracts), "product_id")
+    lines = mark_repeats(fold(extracts["sales_order_detail"], "sales_order_id", "product_id"), F.col(COPIES))
+    return skewed_join(lines.join(orders, "sales_order_id"), dimensions.product_catalog(extracts), "product_id")
 
 
 def _department_managers(dim_manager: DataFrame, dim_department: DataFrame) -> DataFrame:

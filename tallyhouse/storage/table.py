@@ -127,8 +127,8 @@ class StoredTable:
         folders = version.folders if partitions is None else _in_partitions(version.folders, partitions)
         paths = [f"{self.path}/{folder}" for folder in folders if folder.split("/")[1] in outcomes]
         if not paths:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(0).select(*nulls).limit(0)
+            # The limit tells the planner that there are no rows, so it drops the joins with them.
+            return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _write(self, rows: DataFrame) -> list[str]:

@@ -2,6 +2,8 @@ import pytest
 
 from tallyhouse.__main__ import main
 from tallyhouse.catalog import jobs
+from tallyhouse.plans.schema import FACT_INTERNET_SALES
+from tallyhouse.plans.warehouse import new_warehouse
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -17,3 +19,9 @@ def test_a_job_writes_its_result_but_never_over_an_existing_folder(spark, small_
     assert spark.read.parquet(target).count() == 1
     with pytest.raises(Exception, match="already exists"):
         main(arguments)
+
+
+def test_a_report_reads_a_built_warehouse(spark, small_dir, capsys):
+    warehouse = new_warehouse(spark, small_dir, FACT_INTERNET_SALES)
+    main(["report", "fact_internet_sales", warehouse.target_dir, "--members"])
+    assert "[Fact Internet Sales].[Product Sub Category].&[Helmets]" in capsys.readouterr().out

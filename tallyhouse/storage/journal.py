@@ -13,11 +13,22 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
+        self._last_seen = 0
 
     def latest(self) -> dict | None:
-        names = [name for name in files.list_names(self._spark, self._folder) if name.endswith(".json")]
-        return json.loads(files.read_text(self._spark, f"{self._folder}/{names[-1]}")) if names else None
+        """The last record, found by probing ahead, since a stream's journal gets too long to list."""
+        number, step = self._last_seen, 1
+        while step:
+            if files.exists(self._spark, self._file(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        self._last_seen = number
+        return json.loads(files.read_text(self._spark, self._file(number))) if number else None
 
     def write(self, number: int, record: dict) -> None:
-        """Add a record; raises `FileExistsError` when another writer took the number first."""
-        files.create_text(self._spark, f"{self._folder}/{number:010d}.json", json.dumps(record, indent=1))
+        """Add the next record; raises `FileExistsError` when another writer took its number first."""
+        files.create_text(self._spark, self._file(number), json.dumps(record, indent=1))
+
+    def _file(self, number: int) -> str:
+        return f"{self._folder}/{number:010d}.json"

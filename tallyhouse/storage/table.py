@@ -95,6 +95,10 @@ class StoredTable:
         kept = [folder for folder in version.folders if folder not in replaced]
         self._publish(version, kept + self._write(rows), version.notes | notes)
 
+    def compact(self) -> None:
+        """Rewrite a table that many small appends have scattered, keeping its rows and notes."""
+        self.replace(self.screened().hint("rebalance"), **self.notes())
+
     def drop(self) -> None:
         """Remove the table, and the files written through this object.
 

@@ -74,12 +74,13 @@ def screen(
     """
     rows = conform(candidates, spec)
     key = _comparable(rows, spec.key)
-    rows = rows.withColumns(key)
     if parents or KEY_FAULTS not in rows.columns:
-        rows = skewed_join(rows.drop(KEY_FAULTS), _faulty_keys(rows, list(key), parents or {}), list(key), "left")
+        faulty = _faulty_keys(rows, key, parents or {})
+        rows = skewed_join(rows.drop(KEY_FAULTS).withColumns(key), faulty, list(key), "left")
     is_taken = F.lit(False)
     if stored is not None:
-        rows = rows.join(stored.select(*key.values(), F.lit(True)).toDF(*key, "_taken"), list(key), "left")
+        taken = stored.select(*key.values(), F.lit(True)).toDF(*key, "_taken")
+        rows = rows.withColumns(key).join(taken, list(key), "left")
         is_taken = F.col("_taken")
     reasons = F.concat_ws(
         ",",
@@ -136,17 +137,17 @@ def missing_parents(child: DataFrame, columns: Sequence[str], parent: DataFrame,
     return used.join(parent.select(*key).toDF(*columns), list(columns), "left_anti")
 
 
-def _faulty_keys(rows: DataFrame, key: Sequence[str], parents: Parents) -> DataFrame:
+def _faulty_keys(rows: DataFrame, key: dict[str, Column], parents: Parents) -> DataFrame:
     """The key values that repeat or whose rows lack a parent. Only key columns are shuffled to find them."""
     orphaned = []
     for foreign_key, parent_rows in parents.items():
         parent = foreign_key.parent
         found = f"_in_{parent.name}"
-        parent_keys = parent_rows.select(*parent.key, F.lit(True)).toDF(*foreign_key.columns, found)
+        parent_keys = parent_rows.select(*foreign_key.parent_columns, F.lit(True)).toDF(*foreign_key.columns, found)
         rows = rows.join(parent_keys, list(foreign_key.columns), "left")
         orphaned.append(F.when(F.bool_or(F.isnull(found) & ~_any_null(foreign_key.columns)), NO_PARENT + parent.name))
     faults = F.concat_ws(",", F.when(F.sum(COPIES) > 1, REPEATED_KEY), *orphaned)
-    faulty = rows.groupBy(*key).agg(faults.alias(KEY_FAULTS)).where(F.col(KEY_FAULTS) != "")
+    faulty = rows.withColumns(key).groupBy(*key).agg(faults.alias(KEY_FAULTS)).where(F.col(KEY_FAULTS) != "")
     # Rows made from their parents have few faults. Once the planner knows, it needn't shuffle the rows.
     return materialize(faulty) if parents else faulty
 

@@ -83,8 +83,10 @@ def _double_reach(state: DataFrame, weights: Sequence[str]) -> DataFrame:
         F.struct(*(F.sum(weight).alias(weight) for weight in weights)).alias("arriving")
     )
     onward = state.select(F.col("id").alias("ahead"), F.struct("ahead", "lowest").alias("next"))
+    # A node with nothing ahead looks up itself, which changes nothing and keeps nulls from piling up in one task.
     return (
         state.join(arriving, "id", "left")
+        .withColumn("ahead", F.coalesce("ahead", "id"))
         .join(onward, "ahead", "left")
         .select(
             "id",

@@ -226,9 +226,10 @@ FACT_INTERNET_SALES = TableSpec(
         "total_due": CENTS,
     },
     key=("customer_id", "address_id", "product_id", "sales_order_id"),
+    # The order id leads because joins sort fastest by their most selective column.
     foreign_keys=(
-        ForeignKey(("customer_id", "sales_order_id", "address_id"), DIM_CUSTOMER),
-        ForeignKey(("product_id", "sales_order_id"), DIM_PRODUCT_SALES),
+        ForeignKey(("sales_order_id", "customer_id", "address_id"), DIM_CUSTOMER),
+        ForeignKey(("sales_order_id", "product_id"), DIM_PRODUCT_SALES),
     ),
 )
 

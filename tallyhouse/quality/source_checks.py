@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import MONEY_TOTAL, total
-from tallyhouse.operators.constraints import missing_parents
+from tallyhouse.operators.constraints import bad_primary_keys, missing_parents
 from tallyhouse.operators.intervals import period, sweep
 from tallyhouse.operators.joins import union_all
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import KEYED, Extracts
 
 
 class Link(NamedTuple):
@@ -43,6 +43,18 @@ NARROWED_AMOUNTS = (
 )
 
 
+def id_faults(extracts: Extracts) -> DataFrame:
+    """Per extract that should have one row per id: the ids that are null or repeated, and their rows."""
+    return union_all(
+        bad_primary_keys(extracts[name], extracts[name].columns[:1]).agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("bad_ids"),
+            F.coalesce(F.sum("candidate_rows"), F.lit(0)).alias("affected_rows"),
+        )
+        for name in KEYED
+    )
+
+
 def dangling_ids(extracts: Extracts) -> DataFrame:
     """One row per link and id that the parent lacks. The loads' joins drop such rows without a trace."""
 
@@ -130,6 +142,11 @@ def unbacked_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def run_check_source_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Confirm that the ids which the loads take to be unique really are."""
+    return id_faults(Extracts(spark, source_dir))
+
+
 def run_check_source_references(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the ids in the extracts that point at nothing."""
     return dangling_ids(Extracts(spark, source_dir))

@@ -1,7 +1,7 @@
 """The operational extracts: one Parquet file or folder `<name>.parquet` per table.
 
-The jobs rely on little. An extract's first column is never null, and is unique except in the two
-histories, the addresses and the order lines. Any id may point at nothing, and text has any length.
+The jobs rely on little more than the ids of `KEYED`. Rows of the other extracts may repeat, any id
+may point at nothing, and text has any length.
 """
 
 from collections.abc import Callable
@@ -50,6 +50,18 @@ SCHEMAS = {
         category_name string""",
 }
 
+# The extracts whose first column is an id that is never null and never repeats.
+KEYED = (
+    "department",
+    "employee",
+    "person",
+    "sales_person",
+    "sales_customer",
+    "sales_order_header",
+    "product",
+    "product_subcategory",
+)
+
 # The extracts whose rows say when they were recorded, and so can arrive in increments.
 DATED = tuple(name for name, schema in SCHEMAS.items() if "modified_date" in schema)
 
@@ -59,7 +71,10 @@ class SchemaMismatch(ValueError):
 
 
 class Extracts:
-    """The extracts in one folder. `extracts["employee"]` reads one with its declared schema."""
+    """The extracts in one folder. `extracts["employee"]` reads one with its declared schema.
+
+    With `read`, they come from that function instead, and `source_dir` only names their origin.
+    """
 
     def __init__(self, spark: SparkSession, source_dir: str, read: Callable[[str], DataFrame] | None = None):
         allow_skew_splits(spark)

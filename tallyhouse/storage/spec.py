@@ -13,11 +13,15 @@ REASONS = "reasons"
 
 @dataclass(frozen=True)
 class ForeignKey:
-    """Columns that hold the whole primary key of `parent`, in that key's order."""
+    """Columns that hold the whole primary key of `parent`: under the same names, or else in its order."""
 
     columns: tuple[str, ...]
     parent: "TableSpec"
 
+    @property
+    def parent_columns(self) -> tuple[str, ...]:
+        return self.columns if set(self.columns) == set(self.parent.key) else self.parent.key
+
 
 @dataclass(frozen=True, eq=False)
 class TableSpec:

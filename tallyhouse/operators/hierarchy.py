@@ -21,7 +21,7 @@ def chain_ends(nodes: DataFrame) -> DataFrame:
     """
     known = nodes.select(F.col("id").alias("parent"), F.lit(True).alias("_known"))
     ended = F.isnull("_known")
-    latest = materialize(
+    state = materialize(
         nodes.join(known, "parent", "left").select(
             "id",
             F.when(ended, F.col("id")).otherwise(F.col("parent")).alias("top"),
@@ -30,19 +30,18 @@ def chain_ends(nodes: DataFrame) -> DataFrame:
             ended.alias("ended"),
         )
     )
-    finished = []
+    ended_before = 0
     while True:
-        finished.append(latest.where("ended"))
-        climbing = latest.where(~F.col("ended"))
-        newly_ended, total = latest.agg(F.count_if("ended"), F.count("*")).first()
+        finished, climbing = state.where("ended"), state.where(~F.col("ended"))
+        ended_now, total = state.agg(F.count_if("ended"), F.count("*")).first()
         # Depths have no gaps, so after a pass that ends no chain only endless ones remain.
-        if newly_ended in (0, total):
-            return union_all(finished).drop("ended").unionByName(climbing.select("id"), allowMissingColumns=True)
-        ahead = union_all([*finished, climbing]).select(F.col("id").alias("top"), F.struct("*").alias("next"))
-        depth = F.col("depth") + F.col("next.depth")
-        latest = materialize(
-            climbing.join(ahead, "top").select("id", "next.top", "next.top_parent", depth.alias("depth"), "next.ended")
-        )
+        if ended_now in (ended_before, total):
+            return finished.drop("ended").unionByName(climbing.select("id"), allowMissingColumns=True)
+        ended_before = ended_now
+        ahead = state.select(F.col("id").alias("top"), F.struct("*").alias("next"))
+        depth = (F.col("depth") + F.col("next.depth")).alias("depth")
+        climbed = climbing.join(ahead, "top").select("id", "next.top", "next.top_parent", depth, "next.ended")
+        state = materialize(finished.unionByName(climbed))
 
 
 def subtree_totals(nodes: DataFrame, weights: Sequence[str]) -> DataFrame:

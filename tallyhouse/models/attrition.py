@@ -1,9 +1,8 @@
 """Which traits go with leaving the company: a logistic regression on title, service, pay type and leave."""
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import HashingTF, VarianceThresholdSelector, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +11,8 @@ from tallyhouse.sources.extracts import Extracts
 from tallyhouse.storage.scratch import new_location
 
 HOLD_OUT_ONE_IN = 5
-TITLE_WORD_BUCKETS = 4096
-REGULARISATION = 0.002
+TITLE_WORD_BUCKETS = 512
+REGULARISATION = 0.01
 
 # Traits are scaled to about 1, and held within this limit so that one wild value can't bend the model.
 _TRAIT_LIMIT = 10.0
@@ -34,16 +33,19 @@ def train(labelled: DataFrame) -> PipelineModel:
     rows = _with_features(examples.unionByName(blanks, allowMissingColumns=True))
     stages = [
         HashingTF(inputCol="title_words", outputCol="title", numFeatures=TITLE_WORD_BUCKETS, binary=True),
-        VectorAssembler(inputCols=[*_numeric_features(), "title"], outputCol="features"),
-        LogisticRegression(regParam=REGULARISATION, standardization=False, tol=1e-5),
+        VectorAssembler(inputCols=[*_numeric_features(), "title"], outputCol="all_features"),
+        # Unused buckets would make the solver's equations singular.
+        VarianceThresholdSelector(featuresCol="all_features", outputCol="features"),
+        # This solver takes a handful of passes, and lands on the same model however the rows are split.
+        GeneralizedLinearRegression(family="binomial", regParam=REGULARISATION, tol=1e-4),
     ]
     return Pipeline(stages=stages).fit(rows.withColumn("label", F.col("has_left").cast("double")))
 
 
 def score(model: PipelineModel, labelled: DataFrame) -> DataFrame:
     """Every employee's `leave_probability`, also for unknown traits and unseen titles."""
-    # Tasks add up gradients in no fixed order, so the last digits aren't repeatable.
-    probability = F.round(vector_to_array(F.col("probability"))[1], 6)
+    # Tasks' sums are added in no fixed order, so the last digits aren't repeatable.
+    probability = F.round("prediction", 6)
     return model.transform(_with_features(labelled)).select(
         F.col("business_entity_id").alias("employee_id"), "held_out", "has_left", probability.alias("leave_probability")
     )

@@ -3,12 +3,18 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.storage.scratch import materialize
+
+ROWS_PER_SALT = 10_000
 FAN_OUT_ROWS_PER_BLOCK = 250
 REPEATS_PER_BLOCK = 10_000
 
+# A split key is a grid, with the left side's blocks as its rows and the right side's as its columns.
+_AXES = ("_row", "_column")
+
 
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """All rows of all frames, by column name. With `fill_missing`, a column that a frame lacks is null."""
@@ -46,9 +52,19 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     Adaptive execution sizes tasks by their input, so it would give a few rows with a large output
     to one task. A stated number of partitions prevents that.
     """
-    spark = rows.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(partitions, *columns)
+    return rows.repartition(_parallelism(rows), *columns)
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, on: str, row_id: str, block: int = ROWS_PER_SALT) -> DataFrame:
+    """An inner join of two large tables that splits every key with `block` or more of the `rows`.
+
+    This costs a count of the keys. It pays where rows get much wider in the join, because adaptive
+    execution goes by the size of the input and would leave such a key to one task for too long.
+    """
+    salts = _block_count(rows, F.count("*"), block)
+    hot = materialize(rows.groupBy(on).agg(salts.alias("_row"), F.lit(1).alias("_column")).where(F.col("_row") > 1))
+    salted = _place(rows, hot, on, row_id, "_row", "_column").hint("merge")
+    return salted.join(_place(lookup, hot, on, on, "_column", "_row"), [on, *_AXES]).drop(*_AXES)
 
 
 def fan_out_join(
@@ -59,24 +75,12 @@ def fan_out_join(
     A large key's rows are hashed by their ids into blocks on each side, and each pair of blocks is
     joined on its own. So the output is spread evenly, and only the rows of large keys are copied.
     """
-    sides = union_all([left.select(on, F.lit(True).alias("_left")), right.select(on, F.lit(False).alias("_left"))])
-    large = (
-        sides.groupBy(on)
-        .agg(F.ceil(F.count_if("_left") / block), F.ceil(F.count_if(~F.col("_left")) / block))
-        .toDF(on, "_row", "_column")
-        .where(F.col("_row") * F.col("_column") > 1)
-    )
-
-    def place(rows: DataFrame, row_id: str, own_axis: str, other_axis: str) -> DataFrame:
-        own_block = F.pmod(F.xxhash64(row_id), F.coalesce(own_axis, F.lit(1)))
-        other_blocks = F.sequence(F.lit(0), F.coalesce(other_axis, F.lit(1)) - 1)
-        sized = skewed_join(rows, large, on, "left")
-        return sized.select(*rows.columns, own_block.alias(own_axis), F.explode(other_blocks).alias(other_axis))
-
-    cell = [on, "_row", "_column"]
+    sides = union_all(side.select(on, F.lit(axis).alias("_axis")) for side, axis in zip((left, right), _AXES))
+    blocks = [_block_count(left, F.count_if(F.col("_axis") == axis), block).alias(axis) for axis in _AXES]
+    large = materialize(sides.groupBy(on).agg(*blocks).where(F.col("_row") * F.col("_column") > 1))
     # The hint keeps the pairing in the spread tasks even if the left side is small enough to broadcast.
-    left_blocks = spread(place(left, left_id, "_row", "_column"), *cell).hint("merge")
-    return left_blocks.join(place(right, right_id, "_column", "_row"), cell).drop("_row", "_column")
+    left_blocks = spread(_place(left, large, on, left_id, "_row", "_column"), on, *_AXES).hint("merge")
+    return left_blocks.join(_place(right, large, on, right_id, "_column", "_row"), [on, *_AXES]).drop(*_AXES)
 
 
 def repeat_rows(rows: DataFrame, times: str, index: str, block: int = REPEATS_PER_BLOCK) -> DataFrame:
@@ -85,3 +89,21 @@ def repeat_rows(rows: DataFrame, times: str, index: str, block: int = REPEATS_PE
     blocks = rows.where(count > 0).withColumn("_first", F.explode(F.sequence(F.lit(1), count, F.lit(block))))
     numbers = F.sequence("_first", F.least(F.col("_first") + (block - 1), count))
     return spread(blocks, *blocks.columns).withColumn(index, F.explode(numbers)).drop("_first", times)
+
+
+def _parallelism(rows: DataFrame) -> int:
+    spark = rows.sparkSession
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _block_count(rows: DataFrame, size: Column, block: int) -> Column:
+    """Into how many blocks to cut a key. More than a few per task would only copy the other side more often."""
+    return F.least(F.floor(size / block) + 1, F.lit(8 * _parallelism(rows)))
+
+
+def _place(rows: DataFrame, grids: DataFrame, on: str, row_id: str, own_axis: str, other_axis: str) -> DataFrame:
+    """Put each row in one block along its own axis of its key's grid, and in all blocks along the other."""
+    own_block = F.pmod(F.xxhash64(row_id), F.coalesce(own_axis, F.lit(1)))
+    other_blocks = F.sequence(F.lit(0), F.coalesce(other_axis, F.lit(1)) - 1)
+    sized = rows.join(grids, on, "left")
+    return sized.select(*rows.columns, own_block.alias(own_axis), F.explode(other_blocks).alias(other_axis))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import DateRange, day_name, day_of, week_of_year
 from tallyhouse.functions.text import full_name, is_buyer, is_manager, numbered_label, text_key
 from tallyhouse.operators.constraints import fold, mark_repeats
-from tallyhouse.operators.joins import repeat_rows, skewed_join
+from tallyhouse.operators.joins import repeat_rows, salted_join, skewed_join
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.storage.spec import COPIES
@@ -150,6 +150,5 @@ def dim_customer(extracts: Extracts) -> DataFrame:
     addresses = fold(extracts["business_entity_address"], owner, "address_id")
     contacts = skewed_join(addresses, extracts["sales_customer"].join(people, "customer_id"), "customer_id")
     contacts = mark_repeats(contacts, F.col(COPIES) * F.col("ways_to_reach"))
-    # Both sides grow with the data. Broadcasting the orders would leave a large customer to one task.
-    orders = extracts["sales_order_header"].drop("sales_person_id").hint("merge")
-    return skewed_join(orders, contacts, "customer_id")
+    orders = extracts["sales_order_header"].drop("sales_person_id")
+    return salted_join(orders, contacts, "customer_id", row_id="sales_order_id")

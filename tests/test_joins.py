@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import fan_out_join, flag_matches, null_safe_join, repeat_rows, skewed_join
+from tallyhouse.operators.joins import fan_out_join, flag_matches, null_safe_join, repeat_rows, salted_join, skewed_join
 from tallyhouse.session import allow_skew_splits
 from tests.comparison import assert_rows, final_plan
 
@@ -26,6 +26,15 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark, settings):
         assert "skew=true" in final_plan(joined.groupBy("key").agg(F.max("value"), F.max("count")))
 
 
+def test_salted_join_equals_a_plain_join_and_spreads_a_hot_key(spark, settings):
+    rows = spark.range(3000).withColumn("key", F.expr("if(id % 2 = 0, 0, nullif(id % 101, 7))"))
+    lookup = spark.range(120).select((F.col("id") % 90).alias("key"), F.col("id").alias("detail"))
+    with settings({"spark.sql.adaptive.enabled": "false"}):
+        joined = salted_join(rows, lookup, "key", "id", block=20)
+        assert_rows(joined, rows.join(lookup, "key").collect())
+        assert largest_share(joined) < 0.25
+
+
 def test_fan_out_join_equals_a_plain_join_and_spreads_a_hot_key(spark):
     left = spark.createDataFrame([(n, 0 if n < 200 else n % 7) for n in range(230)] + [(999, None)], "a int, key int")
     right = spark.createDataFrame([(n, 0 if n < 90 else n % 9) for n in range(110)] + [(999, None)], "b int, key int")

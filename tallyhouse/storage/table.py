@@ -21,6 +21,7 @@ from tallyhouse.storage.files import NewFolder, list_names
 from tallyhouse.storage.journal import Journal
 from tallyhouse.storage.spec import COPIES, REASONS, TableSpec
 
+_VERSIONS = "_versions"
 _STORED = "outcome=stored"
 _REJECTED = "outcome=rejected"
 
@@ -49,7 +50,7 @@ class StoredTable:
         self.spark = spark
         self.spec = spec
         self.path = f"{target_dir}/{spec.name}"
-        self._journal = Journal(spark, f"{self.path}/_versions")
+        self._journal = Journal(spark, f"{self.path}/{_VERSIONS}")
         self._written: list[NewFolder] = []
 
     def exists(self) -> bool:
@@ -111,7 +112,7 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Writes that the current version doesn't use, for a retention policy to clear."""
-        used = {folder.partition("/")[0] for folder in self._latest().folders} | {"_versions"}
+        used = {folder.partition("/")[0] for folder in self._latest().folders} | {_VERSIONS}
         return [f"{self.path}/{name}" for name in list_names(self.spark, self.path) if name not in used]
 
     def _latest(self) -> _Version:
@@ -177,3 +178,11 @@ def save(rows: DataFrame, target_dir: str, name: str) -> DataFrame:
     table = StoredTable(rows.sparkSession, target_dir, TableSpec.from_schema(name, rows.schema))
     table.replace(rows)
     return table.read()
+
+
+def read_table(spark: SparkSession, target_dir: str, name: str) -> DataFrame:
+    """Read any stored table by its name, with the schema that it was last written with."""
+    schema = (Journal(spark, f"{target_dir}/{name}/{_VERSIONS}").latest() or {}).get("schema")
+    if schema is None:
+        raise MissingTable(f"{target_dir}/{name}")
+    return StoredTable(spark, target_dir, TableSpec.from_schema(name, StructType.fromDDL(schema))).read()

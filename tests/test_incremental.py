@@ -6,8 +6,8 @@ import pytest
 from tallyhouse.catalog import sql_definition
 from tallyhouse.incremental import appends, sales
 from tallyhouse.incremental.internet_sales import MONTHLY_INTERNET_SALES, refresh_internet_sales
-from tallyhouse.plans.schema import DIM_DATE, DIM_TRAINING
-from tallyhouse.plans.warehouse import new_warehouse
+from tallyhouse.plans.schema import DIM_DATE, DIM_SALES, DIM_TRAINING
+from tallyhouse.plans.warehouse import Warehouse, new_warehouse
 from tallyhouse.sources.extracts import SCHEMAS, Extracts
 from tallyhouse.storage.table import StoredTable
 from tests.comparison import assert_matches_sql, assert_rows, data_files
@@ -74,6 +74,18 @@ def test_a_merge_that_fails_midway_is_completed_by_redelivery(spark, messy_dir,
     assert data_files(target) == files
 
 
+def test_merging_starts_over_after_a_rebuild(spark, messy_dir, target):
+    extracts = Extracts(spark, messy_dir)
+    sales.merge_dim_sales(extracts.recorded(before=date(2013, 6, 1)), target, 1)
+    Warehouse(extracts, target).load(DIM_SALES)
+
+    first, second = extracts.increments(CUTOFF)
+    with pytest.raises(ValueError, match="expects batch 1"):
+        sales.merge_dim_sales(second, target, 2)
+    sales.merge_dim_sales(first, target, 1)
+    assert_matches_sql(sales.merge_dim_sales(second, target, 2), messy_dir, sql_definition("dim_sales"))
+
+
 def test_a_refresh_rewrites_only_the_months_that_it_touches(spark, tmp_path, target):
     def order(order_id, month, recorded):
         return order_id, 102, None, True, Decimal(1), datetime(2012, month, 5), None, None, None, recorded

@@ -14,8 +14,9 @@ from tallyhouse.plans import schema
 from tallyhouse.plans.build import REFUSALS_TABLE, broken_rules, build_warehouse, table_counts
 from tallyhouse.plans.loads import change_calendar
 from tallyhouse.plans.warehouse import ConstraintViolation, Warehouse, new_warehouse, preview
-from tallyhouse.quality.warehouse_checks import foreign_key_summary
+from tallyhouse.quality.warehouse_checks import MISSING_KEYS_TABLE, foreign_key_summary
 from tallyhouse.reports.listings import listing
+from tallyhouse.storage.table import read_table
 from tests.comparison import assert_matches_sql, assert_rows, data_files
 from tests.samples import small_company, write_extracts
 
@@ -95,6 +96,13 @@ def test_no_stored_fact_row_lacks_a_parent(supplied):
     assert_rows(foreign_key_summary(supplied).select("orphan_rows"), [(0,)] * 16)
 
 
+def test_a_missing_parent_is_counted_and_its_key_is_kept(spark, small):
+    roles = small.read(schema.DIM_JOB_ROLE).where("job_role_id != 6")
+    summary = foreign_key_summary(small, {schema.DIM_JOB_ROLE: roles})
+    assert_rows(summary.where("orphan_rows > 0"), [("fact_man_power", "dim_job_role", 8, 1, 1)])
+    assert_rows(read_table(spark, small.target_dir, MISSING_KEYS_TABLE), [("fact_man_power", "dim_job_role", "6", 1)])
+
+
 def test_customer_files_are_in_customer_order(supplied):
     for file in supplied.read(schema.DIM_CUSTOMER).inputFiles():
         ids = pq.ParquetFile(urlparse(file).path).read(["customer_id"]).column(0).to_pylist()
@@ -114,7 +122,7 @@ def test_a_strict_build_refuses_whole_loads_and_goes_on(spark, tmp_path, target)
         ("fact_manager_sales", "repeated_key", "4|2012-01-01", 2),
         ("fact_manager_sales", "repeated_key", "4|2012-04-01", 2),
     ]
-    assert_rows(spark.read.parquet(*map(str, data_files(f"{target}/{REFUSALS_TABLE}"))), refusals)
+    assert_rows(read_table(spark, target, REFUSALS_TABLE), refusals)
 
 
 def test_a_rerun_replaces_the_tables_and_names_what_it_rejects(spark, small_dir, tmp_path, target):

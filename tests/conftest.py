@@ -15,7 +15,6 @@ def spark():
         "spark.sql.session.timeZone": "Pacific/Apia",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.buffer.pageSize": "2m",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

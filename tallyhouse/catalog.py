@@ -12,17 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 Job = Callable[[SparkSession, str], DataFrame]
 
 _PACKAGE_DIR = Path(__file__).parent
+_JOB_PACKAGES = ("analytics", "incremental", "models", "plans", "quality", "reports", "sources", "streaming")
 _JOB_PREFIX = "run_"
 _NEEDS = re.compile(r"^-- needs: (.+)$", re.MULTILINE)
 
 
 def jobs() -> dict[str, Job]:
-    """Every function `run_<name>(spark, source_dir)` of the package, by name."""
-    found = {}
-    for listed in pkgutil.walk_packages([str(_PACKAGE_DIR)], f"{__package__}."):
-        members = vars(importlib.import_module(listed.name))
-        found |= {name.removeprefix(_JOB_PREFIX): job for name, job in members.items() if name.startswith(_JOB_PREFIX)}
-    return dict(sorted(found.items()))
+    """Every function `run_<name>(spark, source_dir)` of the warehouse, by name."""
+    modules = [
+        importlib.import_module(f"{__package__}.{package}.{listed.name}")
+        for package in _JOB_PACKAGES
+        for listed in pkgutil.iter_modules([str(_PACKAGE_DIR / package)])
+    ]
+    found = {name: job for module in modules for name, job in vars(module).items() if name.startswith(_JOB_PREFIX)}
+    return {name.removeprefix(_JOB_PREFIX): found[name] for name in sorted(found)}
 
 
 @cache

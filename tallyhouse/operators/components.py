@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import skewed_join
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import Workspace
 
 
 def linked_groups(links: DataFrame, member: str, shared: str) -> DataFrame:
@@ -20,11 +20,21 @@ def linked_groups(links: DataFrame, member: str, shared: str) -> DataFrame:
     # Tying each member to the smallest that shares the value connects them all without pairing them.
     smallest = links.groupBy(shared).agg(F.min(member).alias("low"), F.max(member).alias("_largest"))
     tied = skewed_join(links, smallest.where(F.col("low") < F.col("_largest")), shared)
-    edges = materialize(tied.select(F.col(member).alias("high"), "low").where(F.col("high") > F.col("low")).distinct())
-    while True:
-        edges = materialize(_small_star(_large_star(edges)))
-        if edges.where("moved").isEmpty():
-            return edges.select(F.col("high").alias(member), F.col("low").alias("root"))
+    return connected_components(tied, member, "low").withColumnRenamed("node", member)
+
+
+def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
+    """Give each `node` the `root` of its component, which is the smallest node. Roots get no row.
+
+    Nodes may be of any type that can be ordered. Links have no direction and may repeat.
+    """
+    ends = links.select(F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low"))
+    with Workspace(links.sparkSession) as work:
+        edges = work.store(ends.where(F.col("high") > F.col("low")).distinct().withColumn("moved", F.lit(True)))
+        while not edges.where("moved").isEmpty():
+            previous, edges = edges, work.store(_small_star(_large_star(edges)))
+            work.release(previous)
+        return work.keep(edges).select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -33,23 +33,28 @@ def number_rows(rows: DataFrame, name: str, order_by: Sequence[str], first: int
     return placed.withColumn(name, start + F.col("_position")).drop("_range", "_position")
 
 
-def value_positions(rows: DataFrame, group_by: Sequence[str], value: str) -> DataFrame:
-    """One row per group and distinct value, with how many of the group's rows are `equal` and `below`."""
-    counts = rows.groupBy(*group_by, value).agg(F.count("*").alias("equal"))
-    ranged = materialize(counts.repartitionByRange(*group_by, value).withColumn("_range", F.spark_partition_id()))
+def sum_before(rows: DataFrame, name: str, amount: str, group_by: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Add the column `name`: the sum of `amount` over the earlier rows of the group, nulls first, or else 0."""
+    ranged = materialize(rows.repartitionByRange(*group_by, *order_by).withColumn("_range", F.spark_partition_id()))
 
-    earlier_ranges = Window.partitionBy(*group_by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         ranged.groupBy("_range", *group_by)
-        .agg(F.sum("equal").alias("equal"))
-        .select("_range", *group_by, F.sum("equal").over(earlier_ranges).alias("_carried"))
+        .agg(F.sum(amount).alias("_carried"))
+        .withColumn("_carried", F.sum("_carried").over(earlier.partitionBy(*group_by).orderBy("_range")))
         .where(F.isnotnull("_carried"))
     )
-    earlier_values = Window.partitionBy("_range", *group_by).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    below = F.coalesce("_carried", F.lit(0)) + F.coalesce(F.sum("equal").over(earlier_values), F.lit(0))
+    within_range = F.sum(amount).over(earlier.partitionBy("_range", *group_by).orderBy(*order_by))
     # Only a range's first group can have begun earlier, so `carried` has at most one row per partition.
     joined = null_safe_join(ranged, F.broadcast(carried), ["_range", *group_by], "left")
-    return joined.select(*group_by, value, "equal", below.alias("below"))
+    total = F.coalesce("_carried", F.lit(0)) + F.coalesce(within_range, F.lit(0))
+    return joined.select(*rows.columns, total.alias(name))
+
+
+def value_positions(rows: DataFrame, group_by: Sequence[str], value: str) -> DataFrame:
+    """One row per group and distinct value, with how many of the group's rows are `equal` and `below`."""
+    counts = rows.groupBy(*group_by, value).agg(F.count("*").alias("equal"))
+    return sum_before(counts, "below", "equal", group_by, [value])
 
 
 def rank_descending(rows: DataFrame, value: str, scopes: Mapping[str, Sequence[str]]) -> DataFrame:

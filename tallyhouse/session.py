@@ -1,7 +1,8 @@
 """Spark session settings that the jobs rely on."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,7 +11,24 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_FORCE_SKEW_SPLITS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
+def set_default(spark: SparkSession, name: str, value: str) -> bool:
+    """Change a setting unless the user has chosen a value for it, and tell whether it was changed."""
+    unset = spark.conf.get(name, None) is None
+    if unset:
+        spark.conf.set(name, value)
+    return unset
+
+
+@contextmanager
+def temporary_default(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Like `set_default`, for one block."""
+    changed = set_default(spark, name, value)
+    try:
+        yield
+    finally:
+        if changed:
+            spark.conf.unset(name)
 
 
 def allow_skew_splits(spark: SparkSession) -> None:
@@ -19,8 +37,7 @@ def allow_skew_splits(spark: SparkSession) -> None:
     By default Spark leaves the key in one task whenever the next step groups or joins on the same
     column. Results don't depend on the setting, and a value chosen by the user is left alone.
     """
-    if spark.conf.get(_FORCE_SKEW_SPLITS, None) is None:
-        spark.conf.set(_FORCE_SKEW_SPLITS, "true")
+    set_default(spark, "spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import temporary_default
 from tallyhouse.storage.files import NewFolder
 
 
@@ -47,3 +48,41 @@ def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         yield spark.read.schema(rows.schema).parquet(folder.path)
     finally:
         folder.remove()
+
+
+class Workspace:
+    """The intermediate tables of a job with many steps. They go when its `with` block ends, or earlier.
+
+    A step's shuffle files go as soon as its table is written. So the job needs disk for its
+    largest step, not for all of them together.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[DataFrame, NewFolder] = {}
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once and read them back."""
+        folder = NewFolder(self._spark, _shared_folder(self._spark))
+        with temporary_default(self._spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+            rows.write.parquet(folder.path)
+        table = self._spark.read.schema(rows.schema).parquet(folder.path)
+        self._folders[table] = folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove stored tables that nothing will read again."""
+        for table in tables:
+            self._folders.pop(table).remove()
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Let a result outlive the block, until the application ends. It is stored first unless it has been."""
+        table = rows if rows in self._folders else self.store(rows)
+        self._folders.pop(table).remove_on_exit()
+        return table

@@ -105,7 +105,7 @@ def standard_rules() -> dict[str, Column]:
     # Vocabulary grows roughly with the square root of a text's length.
     richness = F.try_divide("n_distinct_words", F.sqrt("n_words"))
     return {
-        "length": vote(bad=F.col("n_words") < 2 * MIN_WORDS),
+        "length": vote(bad=F.col("n_words") < MIN_WORDS),
         "word_length": vote(good=word_length.between(4, 7), bad=~word_length.between(3, 10)),
         "symbols": vote(good=symbols < 0.02, bad=symbols > 0.1),
         "duplicate_lines": vote(bad=F.try_divide("n_dup_lines", "n_lines") > 0.3),

@@ -91,13 +91,14 @@ def test_clusters_passages_and_odd_rows(spark):
 
 
 def test_stripping_keeps_the_layout_and_the_columns(spark):
-    paragraph = corpus.prose(random.Random(8), 55)
+    rng = random.Random(8)
+    paragraph, opening = corpus.prose(rng, 55), corpus.prose(rng, 20)
     before_and_after = [
         (paragraph, paragraph),
         (f"Top\n{paragraph}\nEnd", "Top\nEnd"),
         (f"{paragraph}\nFoot", "Foot"),
         (f"Head\n{paragraph}", "Head"),
-        (f"{'in ' * 20}{paragraph} between\nEnd", f"{'in ' * 20}between\nEnd"),
+        (f"{opening} {paragraph} between\nEnd", f"{opening} between\nEnd"),
         ("", ""),
     ]
     rows = [(doc_id, text, len(text)) for doc_id, (text, _) in enumerate(before_and_after)]

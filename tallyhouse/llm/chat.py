@@ -61,12 +61,16 @@ class ChatTemplate:
         a further turn. A null role or text is empty, and the rows without `conv_id` are one
         conversation. Other columns are ignored.
         """
-        order = ["unnumbered", "turn", "role", "text"]
-        texts = turns.select("conv_id", "turn", *(unicode_text(name).alias(name) for name in ("role", "text")))
-        encoded = {f"{name}_ids": per_text(self._encode, "array<int>", escape(F.col(name))) for name in ("role", "text")}
-        size = F.size("role_ids") + F.size("text_ids") + len(CONTROLS)
+        fields = ["role", "text"]
+        segments = (
+            turns.select("conv_id", "turn", *(unicode_text(name).alias(name) for name in fields))
+            .withColumns({f"{name}_ids": per_text(self._encode, "array<int>", escape(F.col(name))) for name in fields})
+            .withColumn("size", F.size("role_ids") + F.size("text_ids") + len(CONTROLS))
+            # Numbering the rows lets the sort divide even a flood of equal ones.
+            .withColumns({"unnumbered": F.isnull("turn"), "copy": F.monotonically_increasing_id()})
+        )
         with Workspace(turns.sparkSession) as work:
-            segments = texts.withColumns(encoded).withColumns({"size": size, "unnumbered": F.isnull("turn")})
+            order = ["unnumbered", "turn", *fields, "copy"]
             placed = sum_before(work.store(segments), "start", "size", ["conv_id"], order)
 
         turn = F.struct("start", "role_ids", "text_ids", F.col("role").isin(*self.trained_roles).alias("trained"))

@@ -14,9 +14,6 @@ HOLD_OUT_ONE_IN = 5
 TITLE_WORD_BUCKETS = 512
 REGULARISATION = 0.01
 
-# Traits are scaled to about 1, and held within this limit so that one wild value can't bend the model.
-_TRAIT_LIMIT = 10.0
-
 
 def label_employees(employee: DataFrame) -> DataFrame:
     """Add `has_left`, and `held_out` for the fifth of employees that is kept for evaluation."""
@@ -60,7 +57,8 @@ def _numeric_features() -> dict[str, Column]:
     }
     features = {}
     for name, value in traits.items():
-        features[name] = F.greatest(F.least(F.coalesce(value, F.lit(0.0)), F.lit(_TRAIT_LIMIT)), F.lit(-_TRAIT_LIMIT))
+        # The logarithm keeps one wild value from bending the model, and still tells all values apart.
+        features[name] = F.coalesce(F.signum(value) * F.log1p(F.abs(value)), F.lit(0.0))
         features[f"{name}_unknown"] = value.isNull().cast("double")
     return features
 

@@ -1,9 +1,8 @@
 """Each seller's sales in the coming quarter: a linear model of their recent sales and quotas.
 
-The model learns from the same quarter of earlier years, so the season is part of its coefficients.
+The model learns from the same quarter of every earlier year, so the season is part of its coefficients.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -19,7 +18,7 @@ from tallyhouse.sources.extracts import Extracts
 from tallyhouse.storage.scratch import materialize, new_location
 
 FORECAST_QUARTER = date(2014, 10, 1)
-TRAINING_YEARS = 3
+# How many quarters before its target an example's usual sales and usual quota are averaged over.
 SALES_QUARTERS = 8
 QUOTA_QUARTERS = 4
 
@@ -46,8 +45,10 @@ def quarterly_history(extracts: Extracts) -> DataFrame:
     )
 
 
-def examples(history: DataFrame, quarters: Sequence[date]) -> DataFrame:
-    """Per seller and target quarter, its `actual_sales` and features made from earlier quarters only."""
+def examples(history: DataFrame, season: date) -> DataFrame:
+    """Per seller and `target`, that season's quarter of any year: its `actual_sales`, and features from before it."""
+    months_to_season = F.pmod(season.month - F.month("quarter"), 12)
+    targets = [F.add_months("quarter", months_to_season + 12 * years) for years in range(SALES_QUARTERS // 4 + 1)]
     age = months_apart("quarter", "target") / 3
     sales = F.col("sales")
     # A seller with neither an order nor a quota in the last quarter has probably left.
@@ -56,7 +57,7 @@ def examples(history: DataFrame, quarters: Sequence[date]) -> DataFrame:
     usual_sales = total(F.when(age >= 1, sales)).cast("double") / F.greatest(F.max(age), F.lit(1))
     usual_quota = F.coalesce(F.avg(F.when(age.between(1, QUOTA_QUARTERS), F.col("quota"))).cast("double"), usual_sales)
     return (
-        history.withColumn("target", F.explode(F.lit(list(quarters))))
+        history.withColumn("target", F.explode(F.array(*targets)))
         .where(age.between(0, SALES_QUARTERS))
         .groupBy("sales_person_id", "target")
         .agg(
@@ -71,9 +72,9 @@ def examples(history: DataFrame, quarters: Sequence[date]) -> DataFrame:
 
 def train(history: DataFrame, quarter: date = FORECAST_QUARTER) -> PipelineModel:
     """Fit the model for a quarter. Nothing from that quarter or later affects it."""
-    same_season = [quarter.replace(year=quarter.year - back) for back in range(1, TRAINING_YEARS + 1)]
+    earlier = examples(history, quarter).where(F.col("target") < quarter)
     size = F.abs("usual_sales") + F.abs("usual_quota") + _SMALLEST_SIZE
-    rows = examples(history, same_season).select(*_FEATURES, F.col("actual_sales").cast("double"), 1 / size)
+    rows = earlier.select(*_FEATURES, F.col("actual_sales").cast("double"), 1 / size)
     # One faint example per feature, which together say "take their mean", decides where history can't.
     count = len(_FEATURES)
     units = [(F.col("id") == index).cast("double") for index in range(count)]
@@ -87,7 +88,7 @@ def train(history: DataFrame, quarter: date = FORECAST_QUARTER) -> PipelineModel
 
 def forecast(model: PipelineModel, history: DataFrame, known_sellers: DataFrame, quarter: date) -> DataFrame:
     """Every seller's forecast for the quarter, beside their sales in it and in the quarter before."""
-    predictions = model.transform(examples(history, [quarter]))
+    predictions = model.transform(examples(history, quarter).where(F.col("target") == quarter))
     return known_sellers.join(predictions, "sales_person_id", "left").select(
         "sales_person_id",
         or_zero("previous_sales").alias("previous_sales"),

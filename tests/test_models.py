@@ -1,6 +1,6 @@
 """Held-out quality, freedom from leaks, saving and loading, and input too thin to learn from."""
 
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 
 import numpy as np
@@ -102,3 +102,10 @@ def test_idle_days_count_from_the_last_order_of_anyone(spark, tmp_path):
 @pytest.mark.parametrize("job", [attrition.run_predict_attrition, segments.run_segment_customers])
 def test_empty_extracts_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()
+
+
+def test_the_forecast_learns_from_years_long_past(spark):
+    sales = {date(1990, 7, 1): 10**6, date(1990, 10, 1): 3 * 10**6}
+    rows = [(seller, quarter, Decimal(amount), None) for seller in range(3) for quarter, amount in sales.items()]
+    history = spark.createDataFrame(rows, "sales_person_id long, quarter date, sales decimal(38,4), quota double")
+    assert sum(forecast.train(history).stages[-1].coefficients) == pytest.approx(3, rel=1e-3)

@@ -32,8 +32,7 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     with Workspace(links.sparkSession) as work:
         edges = work.store(ends.where(F.col("high") > F.col("low")).distinct().withColumn("moved", F.lit(True)))
         while not edges.where("moved").isEmpty():
-            previous, edges = edges, work.store(_small_star(_large_star(edges)))
-            work.release(previous)
+            edges = work.store(_small_star(_large_star(edges)), replacing=edges)
         return work.keep(edges).select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

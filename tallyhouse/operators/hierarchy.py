@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import skewed_join, union_all
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import Workspace
 
 
 def chain_ends(nodes: DataFrame) -> DataFrame:
@@ -21,27 +21,27 @@ def chain_ends(nodes: DataFrame) -> DataFrame:
     """
     known = nodes.select(F.col("id").alias("parent"), F.lit(True).alias("_known"))
     ended = F.isnull("_known")
-    state = materialize(
-        nodes.join(known, "parent", "left").select(
-            "id",
-            F.when(ended, F.col("id")).otherwise(F.col("parent")).alias("top"),
-            F.col("parent").alias("top_parent"),
-            (~ended).cast("long").alias("depth"),
-            ended.alias("ended"),
-        )
+    first_steps = nodes.join(known, "parent", "left").select(
+        "id",
+        F.when(ended, F.col("id")).otherwise(F.col("parent")).alias("top"),
+        F.col("parent").alias("top_parent"),
+        (~ended).cast("long").alias("depth"),
+        ended.alias("ended"),
     )
-    ended_before = 0
-    while True:
-        finished, climbing = state.where("ended"), state.where(~F.col("ended"))
-        ended_now, total = state.agg(F.count_if("ended"), F.count("*")).first()
-        # Depths have no gaps, so after a pass that ends no chain only endless ones remain.
-        if ended_now in (ended_before, total):
-            return finished.drop("ended").unionByName(climbing.select("id"), allowMissingColumns=True)
-        ended_before = ended_now
-        ahead = state.select(F.col("id").alias("top"), F.struct("*").alias("next"))
-        depth = (F.col("depth") + F.col("next.depth")).alias("depth")
-        climbed = climbing.join(ahead, "top").select("id", "next.top", "next.top_parent", depth, "next.ended")
-        state = materialize(finished.unionByName(climbed))
+    with Workspace(nodes.sparkSession) as work:
+        state, ended_before = work.store(first_steps), 0
+        while True:
+            finished, climbing = state.where("ended"), state.where(~F.col("ended"))
+            ended_now, total = state.agg(F.count_if("ended"), F.count("*")).first()
+            # Depths have no gaps, so after a pass that ends no chain only endless ones remain.
+            if ended_now in (ended_before, total):
+                work.keep(state)
+                return finished.drop("ended").unionByName(climbing.select("id"), allowMissingColumns=True)
+            ended_before = ended_now
+            ahead = state.select(F.col("id").alias("top"), F.struct("*").alias("next"))
+            depth = (F.col("depth") + F.col("next.depth")).alias("depth")
+            climbed = climbing.join(ahead, "top").select("id", "next.top", "next.top_parent", depth, "next.ended")
+            state = work.store(finished.unionByName(climbed), replacing=state)
 
 
 def subtree_totals(nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
@@ -49,16 +49,17 @@ def subtree_totals(nodes: DataFrame, weights: Sequence[str]) -> DataFrame:
 
     Every node counts once. A node on a loop is reached by the whole loop and all that leads into it.
     """
-    state = nodes.select("id", F.col("parent").alias("ahead"), F.col("id").alias("lowest"), *weights)
-    reached_before = None
-    while True:
-        state = materialize(_double_reach(state, weights))
-        reached, lowered = state.where("reached").agg(F.count("*"), F.count_if("lowered")).first()
-        if reached == 0:
-            return state.select("id", *weights)
-        if reached == reached_before and lowered == 0:
-            break
-        reached_before = reached
+    start = nodes.select("id", F.col("parent").alias("ahead"), F.col("id").alias("lowest"), *weights)
+    with Workspace(nodes.sparkSession) as work:
+        state, reached_before = work.store(_double_reach(start, weights)), None
+        while True:
+            reached, lowered = state.where("reached").agg(F.count("*"), F.count_if("lowered")).first()
+            if reached == 0 or (reached == reached_before and lowered == 0):
+                break
+            state, reached_before = work.store(_double_reach(state, weights), replacing=state), reached
+        work.keep(state)
+    if reached == 0:
+        return state.select("id", *weights)
 
     # Only nodes on loops are reached from any distance, and `lowest` now names each one's loop.
     on_loops = state.where("reached").select("id", "lowest")

@@ -23,6 +23,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    file_system, path = _resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def read_text(spark: SparkSession, file: str) -> str:
     file_system, path = _resolve(spark, file)
     stream = file_system.open(path)

@@ -67,13 +67,19 @@ class Workspace:
     def __exit__(self, *_) -> None:
         self.release(*self._folders)
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Compute `rows` once and read them back."""
+    def store(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Compute `rows` once and read them back. The stored table that they are `replacing` is then released."""
         folder = NewFolder(self._spark, _shared_folder(self._spark))
-        with temporary_default(self._spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-            rows.write.parquet(folder.path)
+        try:
+            with temporary_default(self._spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+                rows.write.parquet(folder.path)
+        except Exception:
+            folder.remove()
+            raise
         table = self._spark.read.schema(rows.schema).parquet(folder.path)
         self._folders[table] = folder
+        if replacing is not None:
+            self.release(replacing)
         return table
 
     def release(self, *tables: DataFrame) -> None:

@@ -9,19 +9,25 @@ whatever is written later. A table takes one writer at a time.
     <target>/<table>/<write>/outcome=rejected[/part=<value>]/*.parquet
 """
 
-from collections.abc import Collection
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Iterable
+from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
+from tallyhouse.storage import files
 from tallyhouse.storage.files import NewFolder, list_names
 from tallyhouse.storage.journal import Journal
 from tallyhouse.storage.spec import COPIES, REASONS, TableSpec
 
+# Rows that bring this column are partitioned by it.
+PART = "part"
+
 _VERSIONS = "_versions"
+_SIGNALS = "_published"
 _STORED = "outcome=stored"
 _REJECTED = "outcome=rejected"
 
@@ -38,6 +44,34 @@ class _Version:
     notes: dict = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class Draft:
+    """The next version of a table: written and readable from here, but seen by nobody else until it is published."""
+
+    table: "StoredTable"
+    folders: list[str]
+    notes: dict
+
+    def read(self) -> DataFrame:
+        return self.table._scan(self.folders, [_STORED])
+
+    def screened(self) -> DataFrame:
+        return self.table._scan(self.folders, [_STORED, _REJECTED])
+
+    def __add__(self, other: "Draft") -> "Draft":
+        return Draft(self.table, self.folders + other.folders, self.notes | other.notes)
+
+    def noting(self, **notes) -> "Draft":
+        return replace(self, notes=self.notes | notes)
+
+    def all_or_nothing(self) -> "Draft":
+        """The same draft if it rejects no row, and otherwise its rejected rows alone."""
+        return replace(self, folders=_with_outcomes(self.folders, [_REJECTED]) or self.folders)
+
+    def publish(self) -> None:
+        self.table._publish(self.table._latest(), self.folders, self.notes)
+
+
 class StoredTable:
     """One table in a target location, with the side table of the rows that it rejected.
 
@@ -50,6 +84,7 @@ class StoredTable:
         self.spark = spark
         self.spec = spec
         self.path = f"{target_dir}/{spec.name}"
+        self._target_dir = target_dir
         self._journal = Journal(spark, f"{self.path}/{_VERSIONS}")
         self._written: list[NewFolder] = []
 
@@ -61,15 +96,23 @@ class StoredTable:
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The stored rows, of the whole table or of the given partition values."""
-        return self._scan(self.spec.schema, [_STORED], partitions)
+        return self._scan(self._folders(partitions), [_STORED])
 
     def rejected(self) -> DataFrame:
         """The side table: rejected rows with their `copies` and `reasons`."""
-        return self._scan(self._screened_schema(), [_REJECTED], None)
+        return self._scan(self._folders(None), [_REJECTED])
 
     def screened(self, partitions: Collection | None = None) -> DataFrame:
         """Stored and rejected rows together, in the form in which they can be written again."""
-        return self._scan(self._screened_schema(), [_STORED, _REJECTED], partitions)
+        return self._scan(self._folders(partitions), [_STORED, _REJECTED])
+
+    def is_partitioned(self) -> bool:
+        """Whether every row was written to a partition."""
+        return _all_partitioned(self._folders(None))
+
+    def size(self, partitions: Collection | None = None) -> int:
+        """The bytes in the files of the whole table or of the given partition values."""
+        return sum(files.size(self.spark, f"{self.path}/{folder}") for folder in self._folders(partitions))
 
     def create(self) -> "StoredTable":
         """Create the table, empty, unless it exists."""
@@ -89,8 +132,23 @@ class StoredTable:
         version = self._latest()
         self._publish(version, version.folders + self._write(rows), version.notes | notes)
 
+    def draft(self, rows: DataFrame) -> Draft:
+        """Do the writing of `replace`, and leave the publishing to the caller."""
+        return Draft(self, self._write(rows), {})
+
+    def unchanged(self) -> Draft:
+        """The current rows and notes as a draft, to add others to."""
+        version = self._latest()
+        return Draft(self, version.folders, version.notes)
+
+    def discard(self, draft: Draft) -> None:
+        """Remove the files of a draft that won't be published, except those that the table uses."""
+        unused = _writes(draft.folders) - _writes(self._latest().folders)
+        for folder in (folder for folder in self._written if folder.name in unused):
+            folder.remove()
+
     def replace_partitions(self, partitions: Collection, rows: DataFrame, **notes) -> None:
-        """Swap the given partitions for `rows`. The files of the others are left as they are."""
+        """Swap the given partitions for `rows`. The others keep their files, and gain the rows that are theirs."""
         version = self._latest()
         replaced = set(_in_partitions(version.folders, partitions))
         kept = [folder for folder in version.folders if folder not in replaced]
@@ -112,25 +170,28 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Writes that the current version doesn't use, for a retention policy to clear."""
-        used = {folder.partition("/")[0] for folder in self._latest().folders} | {_VERSIONS}
+        used = _writes(self._latest().folders) | {_VERSIONS}
         return [f"{self.path}/{name}" for name in list_names(self.spark, self.path) if name not in used]
 
     def _latest(self) -> _Version:
-        return _Version(**(self._journal.latest() or {}))
+        return _current(self.spark, self._target_dir, self._journal)
 
-    def _publish(self, previous: _Version, folders: list[str], notes: dict) -> None:
+    def _publish(self, previous: _Version, folders: list[str], notes: dict, signal: str | None = None) -> None:
         version = _Version(previous.number + 1, self.spec.schema.simpleString(), folders, notes)
-        self._journal.write(version.number, asdict(version))
-
-    def _screened_schema(self) -> StructType:
-        return self.spec.schema.add(COPIES, LongType()).add(REASONS, ArrayType(StringType()))
+        waiting = {"signal": signal, "until_then": asdict(previous)} if signal else {}
+        self._journal.write(version.number, asdict(version) | waiting)
 
-    def _scan(self, schema: StructType, outcomes: list[str], partitions: Collection | None) -> DataFrame:
+    def _folders(self, partitions: Collection | None) -> list[str]:
         version = self._latest()
         if version.schema is None:
             raise MissingTable(self.path)
-        folders = version.folders if partitions is None else _in_partitions(version.folders, partitions)
-        paths = [f"{self.path}/{folder}" for folder in folders if folder.split("/")[1] in outcomes]
+        return version.folders if partitions is None else _in_partitions(version.folders, partitions)
+
+    def _scan(self, folders: list[str], outcomes: list[str]) -> DataFrame:
+        schema = self.spec.schema
+        if _REJECTED in outcomes:
+            schema = schema.add(COPIES, LongType()).add(REASONS, ArrayType(StringType()))
+        paths = [f"{self.path}/{folder}" for folder in _with_outcomes(folders, outcomes)]
         if not paths:
             # The limit tells the planner that there are no rows, so it drops the joins with them.
             return self.spark.createDataFrame([], schema).limit(0)
@@ -140,17 +201,20 @@ class StoredTable:
         """Write stored and rejected rows in one pass, and return the folders that hold them."""
         folder = NewFolder(self.spark, self.path)
         self._written.append(folder)
+        if self.spec.partition_by:
+            rows = rows.withColumn(PART, F.col(self.spec.partition_by))
+        columns = [*self.spec.columns, *{PART}.intersection(rows.columns)]
         if REASONS in rows.columns:
-            rows = rows.select(*self.spec.columns, COPIES, REASONS)
+            rows = rows.select(*columns, COPIES, REASONS)
             root, levels = folder.name, {"outcome": F.when(F.isnull(REASONS), "stored").otherwise("rejected")}
         else:
-            rows = rows.select(*self.spec.columns)
+            rows = rows.select(*columns)
             root, levels = f"{folder.name}/{_STORED}", {}
-        if self.spec.partition_by:
+        if PART in columns:
             # Without this every task would write a small file into every partition. Unlike
             # repartitioning, rebalancing splits a partition that is too large for one task.
-            rows = rows.hint("rebalance", self.spec.partition_by)
-            levels["part"] = F.col(self.spec.partition_by)
+            rows = rows.hint("rebalance", PART)
+            levels[PART] = F.col(PART)
         if levels or self.spec.sort_by:
             rows = rows.withColumns(levels).sortWithinPartitions(*levels, *self.spec.sort_by)
         rows.write.partitionBy(*levels).parquet(f"{self.path}/{root}")
@@ -166,8 +230,36 @@ class StoredTable:
         return leaves
 
 
+def publish_together(spark: SparkSession, target_dir: str, drafts: Iterable[Draft]) -> None:
+    """Publish drafts of several tables of one target in one step: each waits for a signal, which is given last."""
+    signal = uuid4().hex
+    for draft in drafts:
+        draft.table._publish(draft.table._latest(), draft.folders, draft.notes, signal)
+    files.create_text(spark, f"{target_dir}/{_SIGNALS}/{signal}", "")
+
+
+def _current(spark: SparkSession, target_dir: str, journal: Journal) -> _Version:
+    record = journal.latest() or {}
+    signal, until_then = record.pop("signal", None), record.pop("until_then", None)
+    if signal and not files.exists(spark, f"{target_dir}/{_SIGNALS}/{signal}"):
+        record = until_then | {"number": record["number"]}
+    return _Version(**record)
+
+
+def _writes(folders: list[str]) -> set[str]:
+    return {folder.partition("/")[0] for folder in folders}
+
+
+def _with_outcomes(folders: list[str], outcomes: list[str]) -> list[str]:
+    return [folder for folder in folders if folder.split("/")[1] in outcomes]
+
+
+def _all_partitioned(folders: list[str]) -> bool:
+    return all("/part=" in folder for folder in folders)
+
+
 def _in_partitions(folders: list[str], partitions: Collection) -> list[str]:
-    if not all("/part=" in folder for folder in folders):
+    if not _all_partitioned(folders):
         raise ValueError("the table was last written without partitions")
     wanted = {str(value) for value in partitions}
     return [folder for folder in folders if unquote(folder.rpartition("/part=")[2]) in wanted]
@@ -182,7 +274,7 @@ def save(rows: DataFrame, target_dir: str, name: str) -> DataFrame:
 
 def read_table(spark: SparkSession, target_dir: str, name: str) -> DataFrame:
     """Read any stored table by its name, with the schema that it was last written with."""
-    schema = (Journal(spark, f"{target_dir}/{name}/{_VERSIONS}").latest() or {}).get("schema")
+    schema = _current(spark, target_dir, Journal(spark, f"{target_dir}/{name}/{_VERSIONS}")).schema
     if schema is None:
         raise MissingTable(f"{target_dir}/{name}")
     return StoredTable(spark, target_dir, TableSpec.from_schema(name, StructType.fromDDL(schema))).read()

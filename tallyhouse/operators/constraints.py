@@ -64,6 +64,12 @@ def mark_repeats(rows: DataFrame, candidates_per_key: Column) -> DataFrame:
     return rows.withColumn(KEY_FAULTS, F.when(candidates_per_key > 1, REPEATED_KEY))
 
 
+def mark_faults(rows: DataFrame, spec: TableSpec, faulty: DataFrame) -> DataFrame:
+    """Judge the keys of conformed rows ahead of `screen`, given their `faulty_keys`."""
+    key = _comparable(rows, spec.key)
+    return skewed_join(rows.drop(KEY_FAULTS).withColumns(key), faulty, list(key), "left")
+
+
 def screen(
     candidates: DataFrame, spec: TableSpec, parents: Parents | None = None, stored: DataFrame | None = None
 ) -> DataFrame:
@@ -75,8 +81,7 @@ def screen(
     rows = conform(candidates, spec)
     key = _comparable(rows, spec.key)
     if parents or KEY_FAULTS not in rows.columns:
-        faulty = _faulty_keys(rows, key, parents or {})
-        rows = skewed_join(rows.drop(KEY_FAULTS).withColumns(key), faulty, list(key), "left")
+        rows = mark_faults(rows, spec, faulty_keys(rows, spec, parents or {}))
     is_taken = F.lit(False)
     if stored is not None:
         taken = stored.select(*key.values(), F.lit(True)).toDF(*key, "_taken")
@@ -87,7 +92,7 @@ def screen(
         F.when(_any_null(spec.key), NULL_KEY),
         KEY_FAULTS,
         F.when(is_taken, KEY_ALREADY_STORED),
-        *(F.when(_too_long(column, width), TOO_LONG + column) for column, width in spec.widths.items()),
+        *(F.when(is_too_long(column, width), TOO_LONG + column) for column, width in spec.widths.items()),
     )
     return rows.select(*spec.columns, COPIES, F.split(F.nullif(reasons, F.lit("")), ",").alias(REASONS))
 
@@ -97,6 +102,17 @@ def accepted(screened: DataFrame) -> DataFrame:
     return screened.where(F.isnull(REASONS)).drop(COPIES, REASONS)
 
 
+def is_too_long(text: Column | str, width: int) -> Column:
+    # The size in bytes is known without reading the text, and clears nearly every value.
+    return (F.octet_length(text) > width) & (text_width(text) > width)
+
+
+def fits(rows: DataFrame, spec: TableSpec) -> Column:
+    """Whether all of the table's texts that the rows have so far are within their widths."""
+    too_long = (is_too_long(column, width) for column, width in spec.widths.items() if column in rows.columns)
+    return ~F.coalesce(reduce(or_, too_long), F.lit(False))
+
+
 def overlong_values(candidates: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per column and distinct value that is too wide for it."""
     cells = [
@@ -109,7 +125,7 @@ def overlong_values(candidates: DataFrame, spec: TableSpec) -> DataFrame:
         for column, width in spec.widths.items()
     ]
     return (
-        candidates.where(reduce(or_, (_too_long(column, width) for column, width in spec.widths.items())))
+        candidates.where(reduce(or_, (is_too_long(column, width) for column, width in spec.widths.items())))
         .select(F.inline(F.array(*cells)), _copies(candidates).alias(COPIES))
         .where(F.col("text_length") > F.col("max_length"))
         .groupBy("column_name", "text_value", "text_length", "max_length")
@@ -137,32 +153,40 @@ def missing_parents(child: DataFrame, columns: Sequence[str], parent: DataFrame,
     return used.join(parent.select(*key).toDF(*columns), list(columns), "left_anti")
 
 
-def _faulty_keys(rows: DataFrame, key: dict[str, Column], parents: Parents) -> DataFrame:
-    """The key values that repeat or whose rows lack a parent. Only key columns are shuffled to find them."""
-    orphaned = []
-    for foreign_key, parent_rows in parents.items():
-        parent = foreign_key.parent
-        found = f"_in_{parent.name}"
-        parent_keys = parent_rows.select(*foreign_key.parent_columns, F.lit(True)).toDF(*foreign_key.columns, found)
-        rows = rows.join(parent_keys, list(foreign_key.columns), "left")
-        orphaned.append(F.when(F.bool_or(F.isnull(found) & ~_any_null(foreign_key.columns)), NO_PARENT + parent.name))
+def faulty_keys(rows: DataFrame, spec: TableSpec, parents: Parents) -> DataFrame:
+    """The key values of conformed rows that repeat or lack a parent. Only key columns are shuffled to find them."""
+    key = _comparable(rows, spec.key)
+    rows, lacks = _look_up_parents(rows, parents)
+    orphaned = [F.when(F.bool_or(missing), NO_PARENT + name) for name, missing in lacks.items()]
     faults = F.concat_ws(",", F.when(F.sum(COPIES) > 1, REPEATED_KEY), *orphaned)
     faulty = rows.withColumns(key).groupBy(*key).agg(faults.alias(KEY_FAULTS)).where(F.col(KEY_FAULTS) != "")
     # Rows made from their parents have few faults. Once the planner knows, it needn't shuffle the rows.
     return materialize(faulty) if parents else faulty
 
 
+def orphans(rows: DataFrame, parents: Parents) -> DataFrame:
+    """The rows that lack any of their parents, each once."""
+    joined, lacks = _look_up_parents(rows, parents)
+    return joined.where(reduce(or_, lacks.values())).select(*rows.columns)
+
+
+def _look_up_parents(rows: DataFrame, parents: Parents) -> tuple[DataFrame, dict[str, Column]]:
+    """The rows joined to their parents' keys, and for each parent's name whether a row lacks that parent."""
+    lacks = {}
+    for foreign_key, parent_rows in parents.items():
+        found = f"_in_{foreign_key.parent.name}"
+        parent_keys = parent_rows.select(*foreign_key.parent_columns, F.lit(True)).toDF(*foreign_key.columns, found)
+        rows = rows.join(parent_keys, list(foreign_key.columns), "left")
+        lacks[foreign_key.parent.name] = F.isnull(found) & ~_any_null(foreign_key.columns)
+    return rows, lacks
+
+
 def _comparable(rows: DataFrame, key: Sequence[str]) -> dict[str, Column]:
     """A key as it is compared: text parts ignore case and trailing spaces."""
     types = dict(rows.dtypes)
     return {f"_key_{part}": text_key(part) if types[part] == "string" else F.col(part) for part in key}
 
 
-def _too_long(column: str, width: int) -> Column:
-    # The size in bytes is known without reading the text, and clears nearly every value.
-    return (F.octet_length(column) > width) & (text_width(column) > width)
-
-
 def _copies(candidates: DataFrame) -> Column:
     return F.col(COPIES) if COPIES in candidates.columns else F.lit(1).cast("long")
 

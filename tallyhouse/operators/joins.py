@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.storage.scratch import materialize
 
 ROWS_PER_SALT = 10_000
+MATCHES_PER_BLOCK = 32
 FAN_OUT_ROWS_PER_BLOCK = 250
 REPEATS_PER_BLOCK = 10_000
 
@@ -67,6 +68,22 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: str, row_id: str, block:
     return salted.join(_place(lookup, hot, on, on, "_column", "_row"), [on, *_AXES]).drop(*_AXES)
 
 
+def split_join(
+    rows: DataFrame, matches: DataFrame, on: str, match_id: str, block: int = MATCHES_PER_BLOCK
+) -> DataFrame:
+    """An inner join in which a row has few `matches` as a rule, but may have any number.
+
+    Only the matches are counted. A key with more than `block` has them cut into blocks, and its rows
+    copied to each. So no task makes much more than `block` times what it reads, and adaptive
+    execution, which sizes tasks by their input, can do the rest.
+    """
+    blocks = [F.lit(1).alias("_row"), F.ceil(F.count("*") / block).alias("_column")]
+    large = matches.groupBy(on).agg(*blocks).where(F.col("_column") > 1)
+    if large.isEmpty():
+        return rows.join(matches, on)
+    return _grid_join(rows, matches, materialize(large), on, on, match_id)
+
+
 def fan_out_join(
     left: DataFrame, right: DataFrame, on: str, left_id: str, right_id: str, block: int = FAN_OUT_ROWS_PER_BLOCK
 ) -> DataFrame:
@@ -78,9 +95,7 @@ def fan_out_join(
     sides = union_all(side.select(on, F.lit(axis).alias("_axis")) for side, axis in zip((left, right), _AXES))
     blocks = [_block_count(left, F.count_if(F.col("_axis") == axis), block).alias(axis) for axis in _AXES]
     large = materialize(sides.groupBy(on).agg(*blocks).where(F.col("_row") * F.col("_column") > 1))
-    # The hint keeps the pairing in the spread tasks even if the left side is small enough to broadcast.
-    left_blocks = spread(_place(left, large, on, left_id, "_row", "_column"), on, *_AXES).hint("merge")
-    return left_blocks.join(_place(right, large, on, right_id, "_column", "_row"), [on, *_AXES]).drop(*_AXES)
+    return _grid_join(left, right, large, on, left_id, right_id)
 
 
 def repeat_rows(rows: DataFrame, times: str, index: str, block: int = REPEATS_PER_BLOCK) -> DataFrame:
@@ -101,6 +116,12 @@ def _block_count(rows: DataFrame, size: Column, block: int) -> Column:
     return F.least(F.floor(size / block) + 1, F.lit(8 * _parallelism(rows)))
 
 
+def _grid_join(left: DataFrame, right: DataFrame, grids: DataFrame, on: str, left_id: str, right_id: str) -> DataFrame:
+    # The hint keeps the pairing in the spread tasks even if the left side is small enough to broadcast.
+    left_blocks = spread(_place(left, grids, on, left_id, "_row", "_column"), on, *_AXES).hint("merge")
+    return left_blocks.join(_place(right, grids, on, right_id, "_column", "_row"), [on, *_AXES]).drop(*_AXES)
+
+
 def _place(rows: DataFrame, grids: DataFrame, on: str, row_id: str, own_axis: str, other_axis: str) -> DataFrame:
     """Put each row in one block along its own axis of its key's grid, and in all blocks along the other."""
     own_block = F.pmod(F.xxhash64(row_id), F.coalesce(own_axis, F.lit(1)))

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import DateRange, day_name, day_of, week_of_year
 from tallyhouse.functions.text import full_name, is_buyer, is_manager, numbered_label, text_key
-from tallyhouse.operators.constraints import fold, mark_repeats
+from tallyhouse.operators.constraints import KEY_FAULTS, fold, mark_repeats
 from tallyhouse.operators.joins import repeat_rows, salted_join, skewed_join
 from tallyhouse.operators.ordering import number_rows
+from tallyhouse.plans.contacts import EMAIL, PHONE, people_with_contacts
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.storage.spec import COPIES
 
@@ -118,10 +119,15 @@ def dim_date(spark: SparkSession, calendar: DateRange) -> DataFrame:
 
 
 def product_catalog(extracts: Extracts) -> DataFrame:
-    """The products that have a known subcategory, with their category path."""
+    """The products that have a known subcategory, with their category path.
+
+    From flat tables, a product has one row for each of its `category_names`.
+    """
     path = extracts["product_subcategory"].withColumnsRenamed(
         {"subcategory_name": "product_subcategory", "category_name": "product_category"}
     )
+    if "category_names" not in path.columns:
+        path = path.withColumn("category_names", F.lit(1))
     return extracts["product"].join(path, "product_subcategory_id")
 
 
@@ -131,24 +137,29 @@ def dim_product_sales(extracts: Extracts) -> DataFrame:
     lines = fold(extracts["sales_order_detail"], "sales_order_id", "product_id", "order_qty")
     # Folded, a key has one row per distinct quantity. The window reuses the join's shuffle by order.
     lines_per_key = F.sum(COPIES).over(Window.partitionBy("sales_order_id", "product_id"))
-    checked = mark_repeats(lines.join(channels, "sales_order_id"), lines_per_key)
-    return skewed_join(checked, product_catalog(extracts), "product_id")
-
-
-def dim_customer(extracts: Extracts) -> DataFrame:
-    """Each order once per address, email and phone of its customer. No seller is recorded."""
-    people = (
-        extracts["person"]
-        .withColumn("customer_name", full_name("first_name", "last_name"))
-        .withColumn("ways_to_reach", F.size("email_addresses").cast("long") * F.size("phone_numbers"))
-        .withColumn("customer_email_address", F.explode("email_addresses"))
-        .withColumn("phone_number", F.explode("phone_numbers"))
-        .withColumnRenamed("business_entity_id", "customer_id")
+    counted = lines.join(channels, "sales_order_id").withColumn("lines_per_key", lines_per_key)
+    rows = skewed_join(counted, product_catalog(extracts), "product_id")
+    return mark_repeats(rows, F.col("lines_per_key") * F.col("category_names"))
+
+
+def dim_customer(extracts: Extracts, repeats: bool = True) -> DataFrame:
+    """Each order once per address, email and phone of its customer. No seller is recorded.
+
+    Repeats of an address stay folded, and so do a customer's emails and phones, or each would be
+    multiplied by all of the orders. Without `repeats` such candidates, which are all rejected, are left out.
+    """
+    people = people_with_contacts(extracts).select(
+        F.col("business_entity_id").alias("customer_id"),
+        full_name("first_name", "last_name").alias("customer_name"),
+        F.inline(EMAIL.summary).alias(EMAIL.column, "email_copies"),
+        F.inline(PHONE.summary).alias(PHONE.column, "phone_copies"),
     )
-    # Repeats of an address stay folded, or each would be multiplied by all of the customer's orders.
     owner = F.col("business_entity_id").alias("customer_id")
     addresses = fold(extracts["business_entity_address"], owner, "address_id")
     contacts = skewed_join(addresses, extracts["sales_customer"].join(people, "customer_id"), "customer_id")
-    contacts = mark_repeats(contacts, F.col(COPIES) * F.col("ways_to_reach"))
+    copies = F.col(COPIES) * F.col("email_copies") * F.col("phone_copies")
+    contacts = mark_repeats(contacts.withColumn(COPIES, copies), F.col(COPIES))
+    if not repeats:
+        contacts = contacts.where(F.isnull(KEY_FAULTS))
     orders = extracts["sales_order_header"].drop("sales_person_id")
     return salted_join(orders, contacts, "customer_id", row_id="sales_order_id")

@@ -6,11 +6,12 @@ from pyspark.sql.types import TimestampNTZType
 
 from tallyhouse.functions.text import text_key
 from tallyhouse.operators.constraints import accepted, fold, mark_repeats, screen
-from tallyhouse.operators.joins import fan_out_join, skewed_join
+from tallyhouse.operators.joins import MATCHES_PER_BLOCK, fan_out_join, skewed_join, split_join
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.plans import dimensions
 from tallyhouse.plans.schema import DIM_CUSTOMER
 from tallyhouse.sources.extracts import Extracts
+from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.spec import COPIES
 
 
@@ -36,7 +37,8 @@ def fact_employee_performance(dim_sales: DataFrame, dim_employee: DataFrame, dim
     sellers = dim_employee.select(
         F.col("employee_id").alias("sales_person_id"), "department_id", F.col("first_name").alias("name"), "hire_date"
     )
-    rows = _quotas_in_calendar(dim_sales, dim_date).join(sellers, "sales_person_id")
+    quotas = _quotas_in_calendar(dim_sales, dim_date)
+    rows = split_join(quotas, sellers, "sales_person_id", match_id="department_id")
     return number_rows(rows, "fact_personel_sales_id", ["sales_person_id", "department_id", "quota_date"])
 
 
@@ -46,7 +48,7 @@ def fact_manager_sales(dim_manager: DataFrame, dim_sales: DataFrame, dim_date: D
         {"sales_person_id": "manager_id", "current_total_sales": "total_sales"}
     )
     managers = dim_manager.withColumnsRenamed({"manager_job_title": "job_title", "manager_hire_date": "hire_date"})
-    return quotas.join(managers, "manager_id")
+    return split_join(quotas, managers, "manager_id", match_id="department_id")
 
 
 def fact_employee_training(
@@ -68,13 +70,15 @@ def fact_internet_sales(dim_customer: DataFrame, dim_product_sales: DataFrame) -
     `total_due` is the whole order's and repeats for every product and address: don't sum it.
     """
     orders = dim_customer.select("sales_order_id", "customer_id", "address_id", "total_due")
-    return dim_product_sales.where(F.col("online_order_flag") == 1).join(orders, "sales_order_id")
+    lines = dim_product_sales.where(F.col("online_order_flag") == 1)
+    return split_join(lines, orders, "sales_order_id", match_id="address_id")
 
 
 def addressed_online_orders(extracts: Extracts) -> DataFrame:
     """What the internet sales fact takes from the rows that dim_customer would store, and the `order_date`."""
     online = extracts.replacing(sales_order_header=extracts["sales_order_header"].where("online_order_flag"))
-    rows = accepted(screen(dimensions.dim_customer(online), DIM_CUSTOMER.adding(order_date=TimestampNTZType())))
+    candidates = dimensions.dim_customer(online, repeats=False)
+    rows = accepted(screen(candidates, DIM_CUSTOMER.adding(order_date=TimestampNTZType())))
     return rows.select("sales_order_id", "customer_id", "address_id", "total_due", "order_date")
 
 
@@ -83,11 +87,18 @@ def internet_sales_from_extracts(extracts: Extracts, orders: DataFrame | None =
 
     They also include the lines that dim_product_sales would have rejected. The fact rejects those
     too, since a repeated line repeats its key and its text columns are narrower. `orders` can
-    supply `addressed_online_orders` ready made.
+    supply `addressed_online_orders` ready stored.
     """
-    orders = addressed_online_orders(extracts) if orders is None else orders
-    lines = mark_repeats(fold(extracts["sales_order_detail"], "sales_order_id", "product_id"), F.col(COPIES))
-    return skewed_join(lines.join(orders, "sales_order_id"), dimensions.product_catalog(extracts), "product_id")
+    lines = fold(extracts["sales_order_detail"], "sales_order_id", "product_id")
+    addresses = extracts["business_entity_address"].groupBy("business_entity_id").count()
+    # Splitting reads the orders twice, and the small table of addresses can show that none needs it.
+    if orders is None and addresses.where(F.col("count") > MATCHES_PER_BLOCK).isEmpty():
+        addressed = lines.join(addressed_online_orders(extracts), "sales_order_id")
+    else:
+        orders = materialize(addressed_online_orders(extracts)) if orders is None else orders
+        addressed = split_join(lines, orders, "sales_order_id", match_id="address_id")
+    rows = skewed_join(addressed, dimensions.product_catalog(extracts), "product_id")
+    return mark_repeats(rows, F.col(COPIES) * F.col("category_names"))
 
 
 def _department_managers(dim_manager: DataFrame, dim_department: DataFrame) -> DataFrame:

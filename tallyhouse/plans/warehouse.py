@@ -1,18 +1,20 @@
 """The warehouse's tables in one target location, and the checked load of each."""
 
 from collections.abc import Iterable, Sequence
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import DateRange
-from tallyhouse.operators.constraints import Parents, accepted, screen
+from tallyhouse.operators.constraints import Parents, accepted, faulty_keys, mark_faults, mark_repeats, screen
 from tallyhouse.plans import dimensions, facts, schema
+from tallyhouse.plans.contacts import RIVAL_CONTACTS_TABLE, rival_contacts
 from tallyhouse.session import concurrently
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.storage.scratch import materialized, new_location
 from tallyhouse.storage.spec import REASONS, TableSpec
-from tallyhouse.storage.table import StoredTable
+from tallyhouse.storage.table import Draft, StoredTable, save
 
 _FROM_EXTRACTS = {
     schema.DIM_EMPLOYEE: dimensions.dim_employee,
@@ -32,6 +34,8 @@ _FROM_PARENTS = {
     schema.FACT_EMPLOYEE_TRAINING: facts.fact_employee_training,
     schema.FACT_INTERNET_SALES: facts.fact_internet_sales,
 }
+# These facts have their keys checked on a written draft, so that their joins run once. Numbering stores the others.
+_CHECKED_AS_DRAFTS = (schema.FACT_MANAGER_SALES, schema.FACT_EMPLOYEE_TRAINING, schema.FACT_INTERNET_SALES)
 
 
 class ConstraintViolation(ValueError):
@@ -63,12 +67,38 @@ class Warehouse:
         return _FROM_EXTRACTS[spec](self.extracts)
 
     def screened(self, spec: TableSpec) -> DataFrame:
-        """The candidates in their declared types, each with the rules that it breaks."""
+        """The candidates in their declared types, each with the rules that it breaks, but for those left to `draft`."""
+        if spec in _CHECKED_AS_DRAFTS:
+            return screen(mark_repeats(self.candidates(spec), F.lit(1)), spec)
         return screen(self.candidates(spec), spec, self._parents(spec))
 
-    def load(self, spec: TableSpec, **notes) -> None:
-        """Replace one table with the candidates that break no rule; the rest go to its side table."""
-        self.table(spec).create().replace(self.screened(spec), **notes)
+    def draft(self, spec: TableSpec) -> Draft:
+        """The next version of a table, with every rule checked, for the caller to publish."""
+        table = self.table(spec).create()
+        first = table.draft(self.screened(spec))
+        if spec not in _CHECKED_AS_DRAFTS:
+            return first
+        faulty = faulty_keys(first.screened(), spec, self._parents(spec))
+        if faulty.isEmpty():
+            return first
+        checked = table.draft(screen(mark_faults(first.screened(), spec, faulty), spec))
+        table.discard(first)
+        return checked
+
+    def load(self, spec: TableSpec, strict: bool = False, **notes) -> None:
+        """Replace one table with the candidates that break no rule; the rest go to its side table.
+
+        With `strict`, the table is left empty if there are any such.
+        """
+
+        def store() -> None:
+            draft = self.draft(spec).noting(**notes)
+            (draft.all_or_nothing() if strict else draft).publish()
+
+        def list_rivals() -> None:
+            save(rival_contacts(self.extracts), self.target_dir, RIVAL_CONTACTS_TABLE)
+
+        concurrently(self.spark, call, [store, list_rivals] if spec is schema.DIM_CUSTOMER else [store])
 
     def load_with_parents(self, specs: Iterable[TableSpec]) -> "Warehouse":
         """Load some tables and whatever they point at: the dimensions together, then the facts."""
@@ -100,6 +130,8 @@ def preview(extracts: Extracts, spec: TableSpec) -> DataFrame:
 
     This works for the internet sales fact and for every dimension but the calendar.
     """
+    if spec is schema.DIM_CUSTOMER:
+        return accepted(screen(dimensions.dim_customer(extracts, repeats=False), spec))
     return accepted(screen(_FROM_EXTRACTS[spec](extracts), spec))
 
 

@@ -4,7 +4,7 @@ The jobs rely on little more than the ids of `KEYED`. Rows of the other extracts
 may point at nothing, and text has any length.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import date
 from functools import cache
 from itertools import pairwise
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import midnight
 from tallyhouse.session import allow_skew_splits, concurrently
+from tallyhouse.storage.files import exists
 
 SCHEMAS = {
     "department": "department_id bigint, department_name string, group_name string",
@@ -50,6 +51,16 @@ SCHEMAS = {
         category_name string""",
 }
 
+# Staff records. Analyses read them, but no table of the warehouse does, so a build doesn't need them.
+STAFF_RECORDS = {
+    "performance_review": """
+        review_id bigint, employee_id bigint, review_date date, manager_id bigint, rating int,
+        modified_date timestamp_ntz""",
+    "training_attendance": """
+        employee_id bigint, course string, start_date date, end_date date, result string,
+        modified_date timestamp_ntz""",
+}
+
 # The extracts whose first column is an id that is never null and never repeats.
 KEYED = (
     "department",
@@ -106,12 +117,16 @@ class Extracts:
         """The same extracts, with the named ones taken from elsewhere."""
         return Extracts(self.spark, self.source_dir, lambda name: frames[name] if name in frames else self[name])
 
-    def verify(self) -> None:
+    def present(self) -> list[str]:
+        """The names of the extracts that the folder has, for an increment that may lack some."""
+        return [name for name in SCHEMAS if exists(self.spark, self._path(name))]
+
+    def verify(self, names: Iterable[str] = SCHEMAS) -> None:
         """Raise `SchemaMismatch` unless the files hold every declared column in its declared type.
 
         Without this check a missing column would be read as nulls. Further columns are allowed.
         """
-        problems = [problem for found in concurrently(self.spark, self._mismatches, SCHEMAS) for problem in found]
+        problems = [problem for found in concurrently(self.spark, self._mismatches, names) for problem in found]
         if problems:
             raise SchemaMismatch("; ".join(problems))
 
@@ -124,7 +139,7 @@ class Extracts:
         ]
 
     def _read_files(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        return self.spark.read.schema((SCHEMAS | STAFF_RECORDS)[name]).parquet(self._path(name))
 
     def _path(self, name: str) -> str:
         return f"{self.source_dir}/{name}.parquet"

@@ -1,6 +1,14 @@
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import fan_out_join, flag_matches, null_safe_join, repeat_rows, salted_join, skewed_join
+from tallyhouse.operators.joins import (
+    fan_out_join,
+    flag_matches,
+    null_safe_join,
+    repeat_rows,
+    salted_join,
+    skewed_join,
+    split_join,
+)
 from tallyhouse.session import allow_skew_splits
 from tests.comparison import assert_rows, final_plan
 
@@ -55,3 +63,10 @@ def test_null_matches_null_only_in_a_null_safe_join(spark):
     right = spark.createDataFrame([(1, "a"), (1, "b"), (None, "c")], "key int, value string")
     assert_rows(null_safe_join(left, right, ["key"]), [(1, "a"), (1, "b"), (None, "c")])
     assert_rows(flag_matches(left, right, ["key"], "found"), [(1, True), (2, False), (None, False)])
+
+
+def test_split_join_equals_a_plain_join(spark):
+    rows = spark.range(300).withColumn("key", F.expr("nullif(id % 9, 7)"))
+    matches = spark.range(200).select(F.expr("if(id < 150, 0, nullif(id % 12, 3)) AS key"), F.col("id").alias("match"))
+    for block in (10, 1000):
+        assert_rows(split_join(rows, matches, "key", "match", block), rows.join(matches, "key").collect())

@@ -12,10 +12,14 @@ from tallyhouse.catalog import sql_definition
 from tallyhouse.functions.dates import DateRange
 from tallyhouse.plans import schema
 from tallyhouse.plans.build import REFUSALS_TABLE, broken_rules, build_warehouse, table_counts
+from tallyhouse.plans.contacts import RIVAL_CONTACTS_TABLE
+from tallyhouse.plans.facts import fact_internet_sales
 from tallyhouse.plans.loads import change_calendar
 from tallyhouse.plans.warehouse import ConstraintViolation, Warehouse, new_warehouse, preview
-from tallyhouse.quality.warehouse_checks import MISSING_KEYS_TABLE, foreign_key_summary
+from tallyhouse.quality.warehouse_checks import MISSING_KEYS_TABLE, foreign_key_summary, length_violations
 from tallyhouse.reports.listings import listing
+from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.staging import stage_sources
 from tallyhouse.storage.table import read_table
 from tests.comparison import assert_matches_sql, assert_rows, data_files
 from tests.samples import small_company, write_extracts
@@ -109,6 +113,43 @@ def test_customer_files_are_in_customer_order(supplied):
         assert ids and ids == sorted(ids)
 
 
+def test_staged_tables_build_the_same_warehouse(spark, supplied, tmp_path, target):
+    stage_sources(supplied.extracts, str(tmp_path / "staged"))
+    rebuilt = build_warehouse(spark, str(tmp_path / "staged"), target, staged=True)
+    for spec in schema.TABLES:
+        assert_rows(rebuilt.table(spec).screened(), supplied.table(spec).screened().collect())
+
+
+def test_many_emails_and_phones_are_counted_not_crossed(spark, tmp_path):
+    # The contacts are made up for the test. Three of the emails are too long, two of them equal.
+    emails = [f"{n}@example.com" for n in range(97)] + ["x" * 51, "x" * 51, "y" * 60]
+    tables = small_company() | {
+        "person": [(102, "Ivy", None, emails, [f"555-01{n:02}" for n in range(99)] + [None])],
+        "sales_order_header": [(n, 102, None, True, None, RECORDED, None, None, None, RECORDED) for n in range(1000)],
+    }
+    warehouse = new_warehouse(spark, write_extracts(tmp_path, tables), *schema.DIMENSIONS)
+    rejected = warehouse.table(schema.DIM_CUSTOMER).rejected().groupBy("reasons").agg(F.count("*"), F.sum("copies"))
+    too_long = ["repeated_key", "too_long:customer_email_address"]
+    assert_rows(rejected, [(["repeated_key"], 1000, 9_700_000), (too_long, 1000, 300_000)])
+    assert_rows(length_violations(warehouse).select("text_length", "candidate_rows"), [(51, 200_000), (60, 100_000)])
+    assert read_table(spark, warehouse.target_dir, RIVAL_CONTACTS_TABLE).count() == 199
+
+
+def test_an_order_with_many_lines_and_addresses_is_spread_over_tasks(spark):
+    order = spark.range(1000).withColumn("sales_order_id", F.expr("id div 1000"))
+    addresses = order.selectExpr("sales_order_id", "1 AS customer_id", "id AS address_id", "5 AS total_due")
+    lines = order.selectExpr("sales_order_id", "id AS product_id", "1 AS online_order_flag")
+    fact = fact_internet_sales(addresses, lines)
+    sizes = [size for _, size in fact.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1_000_000 and max(sizes) < 300_000
+
+
+def test_a_preview_splits_such_an_order_too(spark, tmp_path):
+    tables = small_company() | {"business_entity_address": [(101, address) for address in range(100)]}
+    fact = preview(Extracts(spark, write_extracts(tmp_path, tables)), schema.FACT_INTERNET_SALES)
+    assert_rows(fact.select("address_id", "product_id"), [(at, product) for at in range(100) for product in (10, 11)])
+
+
 def test_a_strict_build_refuses_whole_loads_and_goes_on(spark, tmp_path, target):
     tables = small_company()
     tables["sales_order_detail"].append((9001, 10, 3, None, RECORDED))

@@ -12,8 +12,9 @@ ITEMS_PER_BLOCK = 256
 def frequent_pairs(lines: DataFrame, min_baskets: int, block_size: int = ITEMS_PER_BLOCK) -> DataFrame:
     """The pairs `item_a` < `item_b` that share at least `min_baskets` baskets.
 
-    `lines` has a `basket` and an `item`, and may repeat. The result counts `baskets_both`,
-    `baskets_a` and `baskets_b`. Three things bound the work, and none changes the result:
+    `lines` has a `basket` and an `item`, and may repeat. It is read several times, so store it if it
+    is costly. The result counts `baskets_both`, `baskets_a` and `baskets_b`. Three things bound the
+    work, and none changes the result:
 
     - An item with too few lines can't be in such a pair, and is left out.
     - Such a pair occurs outside any `min_baskets - 1` baskets. So that many of the largest produce
@@ -21,10 +22,10 @@ def frequent_pairs(lines: DataFrame, min_baskets: int, block_size: int = ITEMS_P
     - Other large baskets are cut into blocks, and their pairs of blocks are spread over all tasks.
     """
     common = lines.groupBy("item").count().where(F.col("count") >= min_baskets)
-    lines = skewed_join(lines, common, "item", "left_semi")
     large = materialize(_large_baskets(lines, block_size))
     blocks = materialize(
-        lines.join(large, "basket", "left")
+        skewed_join(lines, common, "item", "left_semi")
+        .join(large, "basket", "left")
         .fillna({"blocks": 1})
         .groupBy("basket", "blocks", F.pmod(F.xxhash64("item"), F.col("blocks")).alias("block"))
         .agg(F.sort_array(F.collect_set("item")).alias("items"))
@@ -50,15 +51,8 @@ def frequent_pairs(lines: DataFrame, min_baskets: int, block_size: int = ITEMS_P
 
 
 def _large_baskets(lines: DataFrame, block_size: int) -> DataFrame:
-    """The baskets with more distinct items than fit one block, and how many `blocks` each needs."""
-    # Counting lines is cheap, and leaves few baskets whose distinct items must be counted.
-    long = lines.groupBy("basket").count().where(F.col("count") > block_size)
-    return (
-        skewed_join(lines, long, "basket", "left_semi")
-        .groupBy("basket")
-        .agg(F.ceil(F.count_distinct("item") / block_size).alias("blocks"))
-        .where(F.col("blocks") > 1)
-    )
+    """The baskets with more lines than fit one block, and how many `blocks` each needs."""
+    return lines.groupBy("basket").agg(F.ceil(F.count("*") / block_size).alias("blocks")).where(F.col("blocks") > 1)
 
 
 def _pairs(blocks: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ of its size. So its sales are first reduced to a summary per quarter whose size
 days in a quarter, and the managers' spans of days are measured against that.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.sellers import daily_sales
@@ -13,7 +13,7 @@ from tallyhouse.analytics.workforce import department_versions, version_periods
 from tallyhouse.functions.dates import quarter_of
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.intervals import join_covering_period
-from tallyhouse.operators.joins import skewed_join
+from tallyhouse.operators.joins import fan_out_join, skewed_join
 from tallyhouse.plans.schema import DIM_MANAGER
 from tallyhouse.plans.warehouse import preview
 from tallyhouse.sources.extracts import Extracts
@@ -22,6 +22,8 @@ from tallyhouse.storage.scratch import materialize
 _QUARTER = ["department_id", "quarter_start"]
 _SPAN = [*_QUARTER, "first_day", "last_day"]
 _MANAGER_QUARTER = ["manager_id", *_QUARTER]
+# A set of days of one quarter, as one bit per day in two longs.
+_DAY_SET = ["early_days", "late_days"]
 
 
 def manager_team_sales(dim_manager: DataFrame, versions: DataFrame, orders: DataFrame) -> DataFrame:
@@ -94,17 +96,43 @@ def _span_totals(spans: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def _sellers_over_several_spans(spans: DataFrame, sales: DataFrame) -> DataFrame:
-    """A direct count for managers who left and came back within a quarter, as their spans can share sellers."""
-    days = (
+    """The count for managers who left and came back within a quarter, as their spans can share sellers.
+
+    People with the same set of days are alike here, so only the distinct sets are set against each other.
+    """
+    managers = materialize(
         spans.withColumn("spans", F.count("*").over(Window.partitionBy(*_MANAGER_QUARTER)))
         .where(F.col("spans") > 1)
-        .select(*_MANAGER_QUARTER, F.explode(F.sequence("first_day", "last_day")).alias("day"))
-    )
-    return (
-        sales.join(days, [*_QUARTER, "day"])
+        .withColumn("day", F.explode(F.sequence("first_day", "last_day")))
         .groupBy(*_MANAGER_QUARTER)
-        .agg(F.count_distinct("employee_id").alias("distinct_sellers"))
+        .agg(*_day_set())
     )
+    quarter, days = F.struct(*_QUARTER).alias("quarter"), F.struct(*_DAY_SET)
+    selling = (
+        skewed_join(sales, managers.select(*_QUARTER).distinct(), _QUARTER)
+        .groupBy(*_QUARTER, "employee_id")
+        .agg(*_day_set())
+        .groupBy(quarter, days.alias("sold"))
+        .count()
+    )
+    present = managers.select(quarter, days.alias("present")).distinct()
+    early, late = (F.col("present")[half].bitwiseAND(F.col("sold")[half]) != 0 for half in _DAY_SET)
+    counts = (
+        fan_out_join(present, materialize(selling), "quarter", "present", "sold")
+        .where(early | late)
+        .groupBy("quarter", "present")
+        .agg(F.sum("count").alias("distinct_sellers"))
+        .select("quarter.*", "present.*", "distinct_sellers")
+    )
+    return skewed_join(managers, counts, [*_QUARTER, *_DAY_SET]).drop(*_DAY_SET)
+
+
+def _day_set() -> list[Column]:
+    offset = "datediff(day, quarter_start)"
+    return [
+        F.expr(f"bit_or(if({offset} div 64 = {half}, shiftleft(1L, {offset} % 64), 0L))").alias(name)
+        for half, name in enumerate(_DAY_SET)
+    ]
 
 
 def run_manager_team_sales(spark: SparkSession, source_dir: str) -> DataFrame:

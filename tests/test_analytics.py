@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from unittest.mock import Mock
 
 from tallyhouse.analytics import quotas, revenue, teams, workforce
 from tallyhouse.functions.dates import DateRange
@@ -42,6 +43,20 @@ def test_a_manager_who_comes_back_counts_each_colleague_once(spark, tmp_path):
     )
 
 
+def test_thousands_of_returning_managers_are_not_paired_with_every_seller(spark, monkeypatch):
+    managers = spark.range(4000).selectExpr("id AS manager_id", "1L AS department_id")
+    stays = "stack(2, DATE'2013-01-01', DATE'2013-01-31', DATE'2013-03-20', DATE'2013-03-31') AS (valid_from, valid_to)"
+    versions = spark.range(8000).selectExpr("id AS employee_id", "1L AS department_id", stays)
+    days = "explode(array(TIMESTAMP_NTZ'2013-01-05', TIMESTAMP_NTZ'2013-03-25')) AS order_date"
+    orders = spark.range(4000, 8000).selectExpr("id AS sales_person_id", "1.0000 AS total_due", days)
+    pairing = Mock(wraps=teams.fan_out_join)
+    monkeypatch.setattr(teams, "fan_out_join", pairing)
+
+    credited = teams.manager_team_sales(managers, versions, orders)
+    assert_rows(credited.groupBy("team_sales", "team_sellers").count(), [(8000, 4000, 4000)])
+    assert [side.count() for side in pairing.call_args.args[:2]] == [1, 1]
+
+
 def test_headcount_opens_with_earlier_joiners_and_loses_people_the_day_after(spark, tmp_path):
     stays = [(1, 1, day(1, 15), day(3, 31), RECORDED), (2, 1, day(3, 31), None, RECORDED)]
     extracts = Extracts(spark, company_with(tmp_path, employee_department_history=stays))

@@ -4,8 +4,9 @@ from decimal import Decimal
 import pytest
 
 from tallyhouse.catalog import sql_definition
-from tallyhouse.incremental import appends, sales
+from tallyhouse.incremental import appends, batches, sales
 from tallyhouse.incremental.internet_sales import MONTHLY_INTERNET_SALES, refresh_internet_sales
+from tallyhouse.operators.constraints import conform
 from tallyhouse.plans.schema import DIM_DATE, DIM_SALES, DIM_TRAINING
 from tallyhouse.plans.warehouse import Warehouse, new_warehouse
 from tallyhouse.sources.extracts import SCHEMAS, Extracts
@@ -59,7 +60,7 @@ def test_the_calendar_is_extended_once(spark, small_dir):
 
 def test_a_merge_that_fails_midway_is_completed_by_redelivery(spark, messy_dir, target, monkeypatch):
     first, second, third = Extracts(spark, messy_dir).increments(date(2013, 6, 1), CUTOFF)
-    sales.merge_dim_sales(first, target, 1)
+    sales.start_dim_sales(first, target)
 
     def fail(*arguments):
         raise OSError("connection lost")
@@ -76,16 +77,44 @@ def test_a_merge_that_fails_midway_is_completed_by_redelivery(spark, messy_dir,
 
 def test_merging_starts_over_after_a_rebuild(spark, messy_dir, target):
     extracts = Extracts(spark, messy_dir)
-    sales.merge_dim_sales(extracts.recorded(before=date(2013, 6, 1)), target, 1)
+    sales.start_dim_sales(extracts.recorded(before=date(2013, 6, 1)), target)
     Warehouse(extracts, target).load(DIM_SALES)
 
     first, second = extracts.increments(CUTOFF)
-    with pytest.raises(ValueError, match="expects batch 1"):
-        sales.merge_dim_sales(second, target, 2)
-    sales.merge_dim_sales(first, target, 1)
+    for batch_no in (1, 2):
+        with pytest.raises(ValueError, match="start_dim_sales"):
+            sales.merge_dim_sales(second, target, batch_no)
+    sales.start_dim_sales(first, target)
     assert_matches_sql(sales.merge_dim_sales(second, target, 2), messy_dir, sql_definition("dim_sales"))
 
 
+@pytest.mark.parametrize("adding", [True, False])
+def test_an_upsert_of_one_key_rewrites_one_bucket(spark, target, monkeypatch, adding):
+    table = StoredTable(spark, target, sales.EXACT_TOTALS).create()
+
+    def deliver(batch_no, sellers):
+        rows = conform(spark.range(sellers).selectExpr("id AS sales_person_id", f"{batch_no} AS total_due"), table.spec)
+        if adding:
+            batches.add_to_totals(table, rows.select(*table.spec.columns), batch_no)
+        else:
+            batches.merge(table, rows, table.spec.key, batch_no)
+        return set(table.read().inputFiles())
+
+    deliver(1, 5000)
+    monkeypatch.setattr(batches, "MAX_BUCKET_BYTES", table.size() // 2)
+    before, after = deliver(2, 2), deliver(3, 1)
+    assert len(before) == 8 and len(before - after) == len(after - before) == 1
+    changed = [(0, 6), (1, 3)] if adding else [(0, 3), (1, 2)]
+    assert_rows(table.read(), changed + [(seller, 1) for seller in range(2, 5000)])
+
+
+def test_the_fact_of_a_built_warehouse_is_not_refreshed_alone(spark, small_dir, target):
+    table, extracts = StoredTable(spark, target, MONTHLY_INTERNET_SALES).create(), Extracts(spark, small_dir)
+    table.unchanged().noting(run=1).publish()
+    with pytest.raises(ValueError, match="use refresh_warehouse"):
+        refresh_internet_sales(table, extracts, extracts, 1)
+
+
 def test_a_refresh_rewrites_only_the_months_that_it_touches(spark, tmp_path, target):
     def order(order_id, month, recorded):
         return order_id, 102, None, True, Decimal(1), datetime(2012, month, 5), None, None, None, recorded

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import jobs
 from tallyhouse.functions.dates import DateRange
+from tallyhouse.incremental.refresh import build_refreshable, refresh_warehouse
 from tallyhouse.plans.build import build_warehouse, table_counts
 from tallyhouse.plans.schema import DEFAULT_CALENDAR, FACTS
 from tallyhouse.reports.browsing import named_members
@@ -26,9 +27,23 @@ def _stage(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _build(spark: SparkSession, options: Namespace) -> DataFrame:
     calendar = DateRange(options.first_day, options.last_day)
-    return table_counts(
-        build_warehouse(spark, options.source, options.target, calendar, strict=options.strict, resume=options.resume)
-    )
+    modes = {name: getattr(options, name) for name in ("strict", "resume", "staged")}
+    if not options.refreshable:
+        return table_counts(build_warehouse(spark, options.source, options.target, calendar, **modes))
+    if any(modes.values()):
+        raise SystemExit("--refreshable goes with none of --strict, --resume and --staged")
+    extracts = Extracts(spark, options.source)
+    extracts.verify()
+    return table_counts(build_refreshable(extracts, options.target, calendar))
+
+
+def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
+    extracts = Extracts(spark, options.source)
+    if not (names := extracts.present()):
+        raise SystemExit(f"{options.source} holds no extract")
+    extracts.verify(names)
+    increment = {name: extracts[name] for name in names}
+    return table_counts(refresh_warehouse(spark, options.target, increment, options.batch))
 
 
 def _report(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -49,22 +64,26 @@ def _parser() -> ArgumentParser:
     commands.add_parser("jobs", help="list the jobs")
     stage = commands.add_parser("stage", help="store the extracts as flat tables")
     build = commands.add_parser("build", help="load, check and store the whole warehouse")
+    refresh = commands.add_parser("refresh", help="add a folder of new rows to a refreshable warehouse")
     report = commands.add_parser("report", help="list a fact of a warehouse that is built")
     run = commands.add_parser("run", help="run one job on the extracts")
 
     report.add_argument("fact", choices=_FACTS_BY_NAME)
     run.add_argument("job", choices=jobs(), metavar="job")
-    for command in (stage, build, run):
+    for command in (stage, build, refresh, run):
         command.add_argument("source", help="the folder of the extracts")
-    for command in (stage, build, report):
+    for command in (stage, build, refresh, report):
         command.add_argument("target", help="the folder of the tables")
-    for command, action in {stage: _stage, build: _build, report: _report, run: _run}.items():
+    for command, action in {stage: _stage, build: _build, refresh: _refresh, report: _report, run: _run}.items():
         command.add_argument("--output", help="a new folder for the whole result, as Parquet; only its start is shown")
         command.set_defaults(action=action)
     build.add_argument("--first-day", type=date.fromisoformat, default=DEFAULT_CALENDAR.first, help="of the calendar")
     build.add_argument("--last-day", type=date.fromisoformat, default=DEFAULT_CALENDAR.last, help="of the calendar")
     build.add_argument("--strict", action="store_true", help="refuse a whole load for one bad row")
     build.add_argument("--resume", action="store_true", help="keep the tables that the last build finished")
+    build.add_argument("--staged", action="store_true", help="the source is the target of the command stage")
+    build.add_argument("--refreshable", action="store_true", help="keep the source rows, for the command refresh")
+    refresh.add_argument("--batch", type=int, required=True, help="the number of this delivery, counting from 2")
     report.add_argument("--members", action="store_true", help="give each member's caption and unique name")
     return parser
 

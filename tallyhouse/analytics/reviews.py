@@ -1,44 +1,53 @@
-"""Employees' performance reviews, by department, by reviewing manager and by training.
+"""Employees' performance reviews: by department, by reviewing manager, and before and after training."""
 
-The extracts hold no reviews, so the caller supplies them, with the columns of `REVIEW_SCHEMA`.
-"""
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics.training import enrolments
+from tallyhouse.analytics.courses import passes
 from tallyhouse.analytics.workforce import department_versions, version_periods
 from tallyhouse.functions.text import full_name
 from tallyhouse.operators.intervals import join_covering_period
-from tallyhouse.operators.joins import skewed_join
-from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.operators.joins import skewed_join, union_all
+from tallyhouse.sources.extracts import Extracts
+from tallyhouse.storage.scratch import materialize
+
+# The scale of ratings, then the best that counts as low and the worst that counts as high.
+WORST_RATING, BEST_RATING = 1, 5
+LOW_RATING, HIGH_RATING = 2, 4
+RECENT_TRAINING_MONTHS = 12
+
 
-REVIEW_SCHEMA = "employee_id bigint, review_date date, manager_id bigint, rating int"
+def counted_reviews(reviews: DataFrame) -> DataFrame:
+    """One row per employee and `day` of a review, with its `manager_id` and `rating`.
 
-# Ratings run from 1 to 5; these are the best that counts as low and the worst that counts as high.
-LOW_RATING = 2
-HIGH_RATING = 4
+    A correction replaces what it corrects: the row recorded last stands, then that with the highest
+    id. The review counts if that row's rating is on the scale.
+    """
+    standing = F.max(F.struct("modified_date", "review_id", "manager_id", "rating")).alias("standing")
+    return (
+        reviews.groupBy("employee_id", F.col("review_date").alias("day"))
+        .agg(standing)
+        .select("employee_id", "day", "standing.manager_id", "standing.rating")
+        .where(F.col("rating").between(WORST_RATING, BEST_RATING))
+    )
 
 
-def review_analysis(reviews: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Ratings broken down three times, so that each `breakdown` counts every rated review once.
+def review_analysis(extracts: Extracts) -> DataFrame:
+    """Ratings broken down three times, so that each `breakdown` has every counted review once.
 
     'department' is where the employee worked on the day, and 'manager' who gave the rating; a null
-    `member_id` collects the reviews for which that is unknown. 'training' is 1 if the stored
-    training fact has a course for the employee in that department, and otherwise 0.
+    `member_id` collects the reviews for which that is unknown. 'training' is 1 if the employee passed
+    a course in the twelve months before the day, and otherwise 0.
     """
-    extracts = warehouse.extracts
-    rated = reviews.where(F.isnotnull("rating")).withColumnRenamed("review_date", "day")
-    review_days = rated.select("employee_id", "day").distinct()
-    placements = (
-        join_covering_period(review_days, version_periods(department_versions(extracts)), "employee_id")
-        .join(enrolments(warehouse), ["employee_id", "department_id"], "left")
-        .join(extracts["department"], "department_id")
-    )
+    reviews = counted_reviews(extracts["performance_review"])
+    rated = materialize(_with_last_pass(reviews, extracts["training_attendance"]))
+    placements = join_covering_period(
+        rated.select("employee_id", "day"), version_periods(department_versions(extracts)), "employee_id"
+    ).join(extracts["department"], "department_id")
     names = extracts["person"].select(
         F.col("business_entity_id").alias("manager_id"), full_name("first_name", "last_name").alias("manager_name")
     )
-    trained = F.isnotnull("training_id")
+    trained = F.coalesce(F.col("last_pass") >= F.add_months("day", -RECENT_TRAINING_MONTHS), F.lit(False))
     members = F.array(
         _member("department", F.col("department_id"), F.col("department_name")),
         _member("manager", F.col("manager_id"), F.col("manager_name")),
@@ -59,5 +68,62 @@ def review_analysis(reviews: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _with_last_pass(reviews: DataFrame, attendance: DataFrame) -> DataFrame:
+    """Add the day of the employee's `last_pass` before each review."""
+    pass_days = passes(attendance).select("employee_id", "day", F.col("day").alias("last_pass")).distinct()
+    so_far = Window.partitionBy("employee_id").orderBy("day", "last_pass")
+    timeline = union_all([reviews, pass_days], fill_missing=True)
+    return timeline.withColumn("last_pass", F.max("last_pass").over(so_far)).where(F.isnotnull("rating"))
+
+
 def _member(breakdown: str, member_id: Column, name: Column) -> Column:
     return F.struct(F.lit(breakdown).alias("breakdown"), member_id.alias("member_id"), name.alias("member_name"))
+
+
+def training_effect(reviews: DataFrame, attendance: DataFrame) -> DataFrame:
+    """Per course, the ratings before and after passing it, against those of people who passed no course.
+
+    Two consecutive reviews of an employee are a pair. Its controls are the pairs without any pass that
+    start from the same rating and end in the same year; a pair that has none is left out. A `lift`
+    above 1 means better later ratings than the controls'. It shows an association, not a cause.
+    """
+    in_order = Window.partitionBy("employee_id").orderBy("day")
+    pairs = materialize(
+        counted_reviews(reviews)
+        .withColumns({"stop": F.lead("day").over(in_order), "after": F.lead("rating").over(in_order)})
+        .where(F.isnotnull("stop"))
+        .select("employee_id", F.col("day").alias("start"), "stop", "rating", "after", F.year("stop").alias("year"))
+    )
+    passed = passes(attendance)
+    # Pairs are found for the days alone, so that an employee's window doesn't grow with their courses.
+    trained = materialize(join_covering_period(passed.select("employee_id", "day").distinct(), pairs, "employee_id"))
+    controls = (
+        pairs.join(trained, ["employee_id", "start"], "left_anti")
+        .groupBy("rating", "year")
+        .agg(F.avg("after").alias("expected"))
+    )
+    return (
+        passed.join(trained, ["employee_id", "day"])
+        .drop("day")
+        .distinct()
+        .transform(skewed_join, controls, ["rating", "year"])
+        .groupBy("course_key")
+        .agg(
+            F.count("*").alias("review_pairs"),
+            F.avg("rating").alias("mean_before"),
+            F.avg("after").alias("mean_after"),
+            F.avg("expected").alias("expected_after"),
+        )
+        .withColumn("lift", F.col("mean_after") / F.col("expected_after"))
+    )
+
+
+def run_performance_review_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Break the ratings of performance reviews down by department, by manager and by recent training."""
+    return review_analysis(Extracts(spark, source_dir))
+
+
+def run_training_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show which courses are followed by better reviews than equally rated employees get without any."""
+    extracts = Extracts(spark, source_dir)
+    return training_effect(extracts["performance_review"], extracts["training_attendance"])

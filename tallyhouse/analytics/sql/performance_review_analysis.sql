@@ -1,17 +1,18 @@
--- needs: employee_department_versions, fact_employee_training
--- Also reads a relation `reviews`, which the caller supplies.
+-- needs: counted_reviews, attempts, employee_department_versions
 WITH placed AS (
     SELECT
-        reviews.*, department_id, department_name,
-        (reviews.employee_id, coalesce(department_id, 0), department_id IS NULL)
-            IN (SELECT (employee_id, department_id, false) FROM fact_employee_training) AS trained,
+        review.*, department_id, department_name,
+        EXISTS (
+            FROM attempts
+            WHERE attempts.employee_id = review.employee_id AND passed
+                AND end_date >= review_date - INTERVAL 12 MONTH AND end_date < review_date
+        ) AS trained,
         if(business_entity_id IS NULL, NULL, concat(first_name, ' ', last_name)) AS manager_name
-    FROM reviews
+    FROM counted_reviews AS review
     LEFT JOIN employee_department_versions AS stay
-        ON stay.employee_id = reviews.employee_id AND review_date BETWEEN valid_from AND coalesce(valid_to, review_date)
+        ON stay.employee_id = review.employee_id AND review_date BETWEEN valid_from AND coalesce(valid_to, review_date)
     LEFT JOIN department USING (department_id)
     LEFT JOIN person ON business_entity_id = manager_id
-    WHERE rating IS NOT NULL
 ),
 members (breakdown, member_id, member_name, employee_id, rating) AS (
     SELECT 'department', department_id, department_name, employee_id, rating FROM placed

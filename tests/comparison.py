@@ -7,7 +7,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tallyhouse.sources.extracts import SCHEMAS
+from tallyhouse.sources.extracts import SCHEMAS, STAFF_RECORDS
 
 _SPARK_TYPE_NAMES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
@@ -15,7 +15,7 @@ _SPARK_TYPE_NAMES = {"integer": "int", "varchar": "string", "timestamp": "timest
 def query_extracts(source_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's names for their types, and the rows of a DuckDB query."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in SCHEMAS | STAFF_RECORDS:
             connection.read_parquet(f"{source_dir}/{name}.parquet").create_view(name)
         result = connection.sql(sql)
         types = [str(kind).lower() for kind in result.types]

@@ -11,7 +11,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tallyhouse.sources.extracts import SCHEMAS
+from tallyhouse.sources.extracts import SCHEMAS, STAFF_RECORDS
 
 Tables = dict[str, list[tuple]]
 
@@ -28,9 +28,9 @@ _ARROW_TYPES = {
 
 
 def write_extracts(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
-    """Write all twelve extracts. Those not given are empty, and values missing from a row's end are null."""
+    """Write all extracts. Those not given are empty, and values missing from a row's end are null."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name, declared in SCHEMAS.items():
+    for name, declared in (SCHEMAS | STAFF_RECORDS).items():
         columns = map(str.split, re.split(r",\s", declared))
         schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns])
         rows = [dict(zip_longest(schema.names, row)) for row in tables.get(name, [])]
@@ -142,6 +142,16 @@ def messy_company(seed: int) -> Tables:
         ids = sometimes(order_id, 777, 0.02), pick(products + [777])
         return *ids, pick([-1, 0, 1, 2, 40]), money(), around(recorded)
 
+    def review(review_id: int) -> tuple:
+        held = date(pick([2012, 2013, 2014]), pick([6, 12]), 15)
+        rating, recorded = sometimes(draw.randint(1, 5), pick([None, 0, 9])), datetime(2015, pick([1, 2]), 1)
+        return review_id, pick(staff + [777]), held, sometimes(pick(staff[:9] + [777])), rating, recorded
+
+    def attempt() -> tuple:
+        start = sometimes(day(), date(2013, 6, 15))
+        end = sometimes(start + timedelta(days=pick([-1, 0, 3, 60])))
+        return pick(staff + [777]), text("Safety", " Safety", "Décor"), start, end, text("passed", "failed"), moment()
+
     def with_repeats(rows: list[tuple]) -> list[tuple]:
         return rows + draw.sample(rows, len(rows) // 15)
 
@@ -187,4 +197,6 @@ def messy_company(seed: int) -> Tables:
             for key in products
         ],
         "product_subcategory": [(key, text("Hoses", "Rugs"), key % 3, text("Garden", "Home")) for key in range(7)],
+        "performance_review": [review(review_id) for review_id in range(500)],
+        "training_attendance": with_repeats([attempt() for _ in range(300)]),
     }

@@ -1,21 +1,78 @@
-import random
-from datetime import date, timedelta
-
-from tallyhouse.analytics.reviews import REVIEW_SCHEMA, review_analysis
-from tallyhouse.catalog import sql_definition
-from tallyhouse.plans.schema import FACT_EMPLOYEE_TRAINING
-from tallyhouse.plans.warehouse import new_warehouse
-from tests.comparison import assert_matches_sql
-
-
-def test_review_analysis_matches_its_definition(spark, messy_dir, target):
-    # The ratings are made up for the test.
-    draw = random.Random(4)
-    people = [None, 777, *range(1, 40)]
-    days = [None, *(date(2013, 1, 1) + timedelta(60 * n) for n in range(14))]
-    rows = [tuple(map(draw.choice, (people, days, people, [None, 1, 2, 3, 4, 5]))) for _ in range(600)]
-    spark.createDataFrame(rows + rows[:30], REVIEW_SCHEMA).write.parquet(target)
-
-    analysis = review_analysis(spark.read.parquet(target), new_warehouse(spark, messy_dir, FACT_EMPLOYEE_TRAINING))
-    sql = f"WITH reviews AS (FROM '{target}/*.parquet') FROM ({sql_definition('review_analysis')})"
-    assert_matches_sql(analysis, messy_dir, sql, allow_empty=False)
+"""Reviews and courses, on examples worked out by hand. The ratings and results are made up for the tests."""
+
+from datetime import date, datetime
+from decimal import Decimal
+
+import pytest
+
+from tallyhouse.analytics.courses import run_course_completion
+from tallyhouse.analytics.reviews import run_performance_review_analysis, run_training_effect
+from tallyhouse.analytics.scorecard import run_employee_scorecard
+from tests.comparison import assert_rows
+from tests.samples import small_company, write_extracts
+
+FIRST, SECOND = date(2011, 12, 1), date(2012, 12, 1)
+EARLY, LATE = datetime(2013, 1, 1), datetime(2013, 2, 1)
+
+
+@pytest.fixture(scope="module")
+def source(tmp_path_factory):
+    reviews = [
+        (10, 4, FIRST, 1, 3, EARLY),
+        (11, 4, SECOND, 1, 2, EARLY),
+        (9, 4, SECOND, 1, 5, LATE),
+        (20, 5, FIRST, 4, 3, EARLY),
+        (21, 5, SECOND, 4, 1, EARLY),
+        (22, 5, SECOND, 4, 2, EARLY),
+        (30, 6, FIRST, None, 1, EARLY),
+        (31, 6, date(2012, 6, 1), None, 9, EARLY),
+        (32, 6, SECOND, None, 4, EARLY),
+    ]
+    attendance = [
+        (4, "Safety", date(2011, 11, 1), date(2011, 11, 3), "failed"),
+        (4, "SAFETY ", date(2011, 11, 28), FIRST, "Passed "),
+        (4, "Safety", date(2012, 3, 1), date(2012, 3, 2), "passed"),
+        (5, "Safety", date(2012, 11, 29), SECOND, "passed"),
+        (5, "Safety", date(2012, 11, 29), SECOND, "passed"),
+        (5, None, date(2012, 5, 2), date(2012, 5, 1), "passed"),
+        (6, "Safety", date(2011, 12, 30), date(2012, 1, 2), "passed"),
+        (7, "Safety", date(2011, 2, 1), None, "passed"),
+    ]
+    staff_records = {"performance_review": reviews, "training_attendance": [(*row, EARLY) for row in attendance]}
+    return write_extracts(tmp_path_factory.mktemp("reviews"), small_company() | staff_records)
+
+
+def test_corrections_stand_and_each_breakdown_has_every_counted_review(spark, source):
+    assert_rows(
+        run_performance_review_analysis(spark, source),
+        [
+            ("department", 3, "Sales", 4, 2, 3.25, 1, 1),
+            ("department", 12, "Quality", 2, 1, 2.5, 1, 1),
+            ("manager", 1, "Ada Stone", 2, 1, 4.0, 0, 1),
+            ("manager", 4, "Dee Park", 2, 1, 2.5, 1, 0),
+            ("manager", None, None, 2, 1, 2.5, 1, 1),
+            ("training", 0, "untrained", 4, 3, 2.25, 2, 0),
+            ("training", 1, "trained", 2, 2, 4.5, 0, 2),
+        ],
+    )
+
+
+def test_a_pass_on_the_later_day_leaves_a_control_and_a_pair_without_one_drops_out(spark, source):
+    assert_rows(run_training_effect(spark, source), [("safety", 1, 3.0, 5.0, 2.0, 2.5)])
+
+
+def test_learners_belong_to_the_year_of_their_first_attempt(spark, source):
+    expected = [("safety", 2011, 3, 5, 1, 2, 16.5), ("safety", 2012, 1, 1, 1, 1, 2.0), (None, 2012, 1, 1, 0, 0, None)]
+    assert_rows(run_course_completion(spark, source), expected)
+
+
+def test_a_scorecard_has_every_year_worked(spark, source):
+    assert_rows(
+        run_employee_scorecard(spark, source).where("employee_id = 4"),
+        [
+            (4, 2011, 3, "M", "M", None, 1, 1, 3, 1, None, None),
+            (4, 2012, 3, "M", "M", None, 2, 1, 5, 1, 1000, Decimal("30.008")),
+            (4, 2013, 3, "M", "M", None, 3, 0, None, 0, None, None),
+            (4, 2014, 3, "M", "M", None, 4, 0, None, 0, None, None),
+        ],
+    )

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse.catalog import jobs
 from tallyhouse.plans import schema
@@ -24,16 +25,42 @@ def warehouse(spark, small_dir):
     return new_warehouse(spark, small_dir, *schema.DIMENSIONS)
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of everything that gets written, so of every intermediate table too."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans
+
+
 @pytest.mark.parametrize("spec", schema.TABLES, ids=lambda spec: spec.name)
-def test_no_load_forces_a_broadcast_a_single_task_or_python(warehouse, spec):
-    assert not UNSCALABLE.search(final_plan(warehouse.screened(spec)))
+def test_no_load_forces_a_broadcast_a_single_task_or_python(warehouse, written_plans, spec):
+    warehouse.draft(spec)
+    assert written_plans and not UNSCALABLE.search(final_plan(warehouse.screened(spec)) + "".join(written_plans))
 
 
 @pytest.mark.parametrize(
-    "name", ["monthly_headcount", "quota_miss_streaks", "customer_cohorts", "product_sales_rollup"]
+    "name", ["monthly_headcount", "quota_miss_streaks", "customer_cohorts", "product_sales_rollup", "training_effect"]
 )
-def test_no_windowed_analysis_does_either(spark, messy_dir, name):
-    assert not UNSCALABLE.search(final_plan(jobs()[name](spark, messy_dir)))
+def test_no_windowed_analysis_does_either(spark, messy_dir, written_plans, name):
+    assert not UNSCALABLE.search(final_plan(jobs()[name](spark, messy_dir)) + "".join(written_plans))
+
+
+@pytest.mark.parametrize("name", ["audit_order_line_outcomes", "products_bought_together"])
+def test_the_order_lines_are_scanned_once(spark, small_dir, written_plans, name):
+    plans = final_plan(jobs()[name](spark, small_dir)) + "".join(written_plans)
+    assert len(re.findall("FileScan .*sales_order_detail", plans)) == 1
+
+
+def test_a_strict_load_of_the_largest_fact_joins_and_writes_once(warehouse, written_plans):
+    warehouse.load(schema.FACT_INTERNET_SALES, strict=True)
+    rows, key_check = written_plans
+    assert rows.count("Join") == 1 and "product_name" not in key_check
 
 
 def test_the_online_filter_and_the_column_choice_reach_the_scan(spark, small_dir):

@@ -95,11 +95,12 @@ class ChatTemplate:
         segments = F.transform("decoded.segments", lambda segment: unescape(segment.cast("string")))
         roles = F.filter("segments", lambda _, index: index % len(CONTROLS) == 0)
         texts = F.filter("segments", lambda _, index: index % len(CONTROLS) == 1)
+        turns = F.zip_with(roles, texts, lambda role, text: F.struct(role.alias("role"), text.alias("text")))
         return decoded.withColumn("segments", segments).select(
             "conv_id",
             "first_token",
             F.col("decoded.formatted").cast("string").alias("formatted"),
-            F.zip_with(roles, texts, lambda role, text: F.struct(role.alias("role"), text.alias("text"))).alias("turns"),
+            turns.alias("turns"),
             unescape(F.col("decoded.loss_text").cast("string")).alias("loss_text"),
         )
 

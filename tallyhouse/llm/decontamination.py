@@ -27,7 +27,6 @@ MIN_PERCENT = 5
 
 # The sieve has one bit for each benchmark fingerprint. Its size is fixed, at 8 MB.
 _SIEVE_BITS = 1 << 26
-_SIEVE_PAGE_BITS = 1 << 16
 _PRINT = "hash: long, gram: string, position: long, before: array<string>, after: array<string>"
 _PRINTS = f"struct<n_words: long, prints: array<struct<{_PRINT}>>>"
 
@@ -88,11 +87,9 @@ def _contamination(docs: DataFrame, benchmark: DataFrame, window: int, min_perce
 def _sieve(item_prints: DataFrame) -> np.ndarray:
     """A bitmap that spares the join nearly all fingerprints that no item has. A larger benchmark lets more through."""
     bits = item_prints.select(F.pmod("hash", F.lit(_SIEVE_BITS)).alias("bit"))
-    words = bits.groupBy(F.expr("bit div 64").alias("index")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS word"))
-    pages = words.groupBy(F.expr(f"index * 64 div {_SIEVE_PAGE_BITS}"))
+    words = bits.groupBy(F.expr("bit div 64")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))")).toArrow()
     sieve = np.zeros(_SIEVE_BITS // 64, np.int64)
-    for _, page in pages.agg(F.map_from_entries(F.collect_list(F.struct("index", "word")))).collect():
-        sieve[list(page)] = list(page.values())
+    sieve[words[0].to_numpy()] = words[1].to_numpy()
     return sieve
 
 

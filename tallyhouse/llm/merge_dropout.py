@@ -32,7 +32,7 @@ class Merger:
         self._skip_below = round(dropout * (1 << 32))
 
     def merge(self, symbols: np.ndarray, keys: np.ndarray, run_offsets: np.ndarray) -> np.ndarray:
-        """The piece that starts at each position, or `GONE`. `keys` seed the candidates whose right half starts there."""
+        """The piece that starts at each position, or `GONE`. A candidate's key is that of its right half's start."""
         merged = np.full(len(symbols), GONE, np.int32)
         starts, lengths = run_offsets[:-1], np.diff(run_offsets)
         short = lengths <= _MAX_LOCKSTEP_LENGTH

@@ -74,10 +74,11 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     pairs = skewed_join(pairs.select("node", "other").distinct(), sets, "node")
     pairs = skewed_join(pairs, sets.select(F.col("node").alias("other"), F.col("elements").alias("others")), "other")
     common = F.size(F.array_intersect("elements", "others"))
-    return pairs.where(common >= _least_overlap(F.size("elements"), F.size("others"), threshold)).select("node", "other")
+    similar = common >= _least_overlap(F.size("elements"), F.size("others"), threshold)
+    return pairs.where(similar).select("node", "other")
 
 
-def _least_overlap(size, other_size, threshold: float):
+def _least_overlap(size: Column, other_size: Column, threshold: float) -> Column:
     """How many elements sets of these sizes have in common if they are similar."""
     return (size + other_size) * (threshold / (1 + threshold)) - _SLACK
 
@@ -91,7 +92,8 @@ def _pairs_across_groups(work: Workspace, nodes: DataFrame, threshold: float) ->
     """
     elements = work.store(nodes.select("node", "group", F.explode("elements").alias("element")))
     counted = skewed_join(elements, elements.groupBy("element").count(), "element")
-    ordered = counted.groupBy("node", "group").agg(F.sort_array(F.collect_list(F.struct("count", "element"))).alias("all"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "element")))
+    ordered = counted.groupBy("node", "group").agg(rarest_first.alias("all"))
     size, left = F.col("size"), F.col("left")
     prefixes = work.store(
         ordered.select("node", "group", F.size("all").alias("size"), F.posexplode("all").alias("place", "entry"))

@@ -111,7 +111,7 @@ def _later_copies(
 
 
 def _collisions(work: Workspace, nodes: DataFrame) -> DataFrame:
-    """The `node`, `bucket` and bucket `size` wherever a bucket has several nodes. The large shuffles carry two longs."""
+    """Each `node` of each `bucket` that has several, with its `size`. The large shuffles carry two longs."""
     tagged = nodes.withColumn("tag", F.xxhash64("digest"))
     entries = tagged.select("tag", F.explode("buckets").alias("bucket"))
     shared = work.store(entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1))
@@ -147,7 +147,7 @@ class _Sketcher:
 
         shingles, offsets = self._shingles(words, firsts, ends)
         buckets = self.banding.buckets(shingles, offsets[:-1])
-        digests = [xxhash.xxh3_128_digest(words.hashes[first:end]) for first, end in zip(firsts.tolist(), ends.tolist())]
+        digests = [xxhash.xxh3_128_digest(words.hashes[first:end]) for first, end in zip(firsts, ends)]
         paragraphs = batches.structs(
             first=firsts - words.offsets[owners],
             end=ends - words.offsets[owners],

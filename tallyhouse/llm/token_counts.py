@@ -27,7 +27,9 @@ _SECTION = "name: string, start: long, end: long, n_tokens: double, n_crossing:
 _COUNTS = f"struct<n_tokens: long, n_unattributed: long, sections: array<struct<{_SECTION}>>>"
 
 
-def count_tokens(docs: DataFrame, vocabulary: BytePairVocabulary, sections: Column, rule: str = "majority") -> DataFrame:
+def count_tokens(
+    docs: DataFrame, vocabulary: BytePairVocabulary, sections: Column, rule: str = "majority"
+) -> DataFrame:
     """Add `n_tokens` of `text`, `n_unattributed`, the tokens that touch no section, and `sections`.
 
     The given sections are an array of (`name`, `start`, `end`): characters counted from 0, the end
@@ -42,14 +44,19 @@ def count_tokens(docs: DataFrame, vocabulary: BytePairVocabulary, sections: Colu
 
 
 def count_field_tokens(
-    rows: DataFrame, vocabulary: BytePairVocabulary, fields: Sequence[str], separator: str = "\n", rule: str = "majority"
+    rows: DataFrame,
+    vocabulary: BytePairVocabulary,
+    fields: Sequence[str],
+    separator: str = "\n",
+    rule: str = "majority",
 ) -> DataFrame:
     """Like `count_tokens`, for the text that joins the given columns. Each is a section; a null one is empty."""
     values = [unicode_text(name) for name in fields]
     sections, start = [], F.lit(0)
     for name, value in zip(fields, values):
-        sections.append(F.struct(F.lit(name).alias("name"), start.alias("start"), (start + F.length(value)).alias("end")))
-        start = start + F.length(value) + len(separator)
+        end = start + F.length(value)
+        sections.append(F.struct(F.lit(name).alias("name"), start.alias("start"), end.alias("end")))
+        start = end + len(separator)
     return _counted(rows, vocabulary, F.concat_ws(separator, *values), F.array(*sections), rule)
 
 

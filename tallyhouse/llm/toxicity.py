@@ -119,7 +119,9 @@ class Ftrl:
         state[0, coordinates] = z + gradient - (np.sqrt(grown) - np.sqrt(n)) / self.alpha * weights
         state[1, coordinates] = grown
 
-    def train(self, docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, seed: int = 0) -> ToxicityModel:
+    def train(
+        self, docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, seed: int = 0
+    ) -> ToxicityModel:
         """Fit a model to the texts of at most `max_examples` labels (`doc_id`, `toxic` as 0 or 1).
 
         Labels with a null, or without a document, are ignored, and repeated rows count once. With no

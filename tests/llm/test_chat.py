@@ -43,7 +43,8 @@ def test_odd_and_hostile_turns_come_back_exactly(spark, template):
 
 
 def test_a_long_conversation_comes_in_bounded_parts_that_fit_together(spark, template, settings):
-    turns = corpus.table(spark, [(7, turn, ("user", "assistant")[turn % 2], f"line {turn}") for turn in range(600)], TURNS)
+    rows = [(7, turn, ("user", "assistant")[turn % 2], f"line {turn}") for turn in range(600)]
+    turns = corpus.table(spark, rows, TURNS)
     with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         parts = sorted(template.format(turns, part_tokens=100).collect())
     whole = template.format(turns).first()

@@ -36,8 +36,8 @@ def brute_force(rows, items):
 def planted():
     rng = random.Random(4)
     item = corpus.words(rng, 40)
-    items = [(2, " ".join(item)), (10, " ".join(item[:20])), (10, " ".join(item[:20])), (3, "Short QUIZ item"), (4, "zzz")]
-    items += [(5, None), (6, " ?! "), (None, "an item without an id")]
+    items = [(2, " ".join(item)), (10, " ".join(item[:20])), (10, " ".join(item[:20])), (3, "Short QUIZ item")]
+    items += [(4, "zzz"), (5, None), (6, " ?! "), (None, "an item without an id")]
     texts = [
         " ".join(item[:12]),
         ", ".join(item[5:18]).replace("a", "A"),
@@ -56,7 +56,7 @@ def two_words():
     return list(enumerate(texts[7:])), list(enumerate(texts[:7]))
 
 
-@pytest.mark.parametrize("rows, items", [planted(), two_words(), (planted()[0], [])], ids=["planted", "ties", "no items"])
+@pytest.mark.parametrize("rows, items", [planted(), two_words(), (planted()[0], [])], ids=["planted", "ties", "none"])
 def test_hits_are_those_of_every_window(spark, tmp_path, rows, items):
     corpus.with_clashes(corpus.table(spark, rows)).write.parquet(str(tmp_path / "documents.parquet"))
     corpus.with_clashes(corpus.table(spark, items, ITEMS)).write.parquet(str(tmp_path / "benchmark.parquet"))

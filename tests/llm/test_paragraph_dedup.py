@@ -63,7 +63,8 @@ def test_a_bucket_without_a_hub_loses_no_link(spark):
     members = corpus.table(spark, [(node, 1, len(sets)) for node in firsts], "node long, bucket long, size long")
     elements = corpus.table(spark, enumerate(map(list, sets)), "node long, elements array<long>")
     with Workspace(spark) as work:
-        assert_rows(similar_groups(work, members, elements, 0.8), [item for item in firsts.items() if item[0] != item[1]])
+        roots = similar_groups(work, members, elements, 0.8)
+        assert_rows(roots, [(node, first) for node, first in firsts.items() if node != first])
 
 
 def test_clusters_passages_and_odd_rows(spark):
@@ -77,7 +78,8 @@ def test_clusters_passages_and_odd_rows(spark):
     rng.shuffle(lines)
     rows = [(at, "\n".join(lines[at : at + 3])) for at in range(0, len(lines), 3)] + corpus.odd_documents(rng)
 
-    found = remove_repeated_paragraphs(corpus.with_clashes(corpus.table(spark, rows)).selectExpr("*", "text AS old")).collect()
+    docs = corpus.with_clashes(corpus.table(spark, rows)).selectExpr("*", "text AS old")
+    found = remove_repeated_paragraphs(docs).collect()
     expected = brute_force(rows)
     assert len(found) == len(rows)
     for row in found:

@@ -71,7 +71,7 @@ def test_an_empty_table(spark):
 
 
 def test_the_report_on_sample_documents(spark, data_dir):
-    rows = list(zip(*pq.read_table(data_dir / "sf0.001/documents.parquet", columns=["doc_id", "text"]).to_pydict().values()))
+    rows = [(row["doc_id"], row["text"]) for row in pq.read_table(data_dir / "sf0.001/documents.parquet").to_pylist()]
     expected = [
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for (doc_id, text), (kept, spans) in brute_force(rows, 100).items()

@@ -50,12 +50,14 @@ def test_shares_follow_the_rule(spark, vocabulary, token_spans, rule):
         spans, sections = token_spans(row.text), rows[row.doc_id][2]
         shares, crossing = brute_force(spans, sections, rule)
         assert (row.n_tokens, row.n_unattributed) == (len(spans), shares[None])
-        assert list(map(tuple, row.sections)) == [(*it, pytest.approx(shares[it[0]]), crossing[it[0]]) for it in sections]
+        expected = [(name, *span, pytest.approx(shares[name]), crossing[name]) for name, *span in sections]
+        assert list(map(tuple, row.sections)) == expected
 
 
 def test_odd_sections_are_cut_to_the_text_and_to_each_other(spark, vocabulary):
     sections = [("late", 4, 99), ("open", None, 7), ("backwards", 12, 2)]
-    rows = [(1, "one two three", sections), (2, "one two", None), (3, None, sections[:1]), (4, "one", [("all", -3, None)])]
+    rows = [(1, "one two three", sections), (2, "one two", None), (3, None, sections[:1])]
+    rows += [(4, "one", [("all", -3, None)])]
     counted = count_tokens(corpus.table(spark, rows, SECTIONED), vocabulary, F.col("sections")).collect()
     assert [(row.n_unattributed, [section[:4] for section in row.sections]) for row in sorted(counted)] == [
         (0, [("open", 0, 7, 2), ("late", 7, 13, 1), ("backwards", 13, 13, 0)]),
@@ -86,5 +88,6 @@ def test_lines_share_all_tokens_of_odd_rows(spark, vocabulary, token_spans):
 
 
 def test_a_million_spaces_and_an_empty_table(spark, vocabulary):
-    assert count_line_tokens(corpus.table(spark, [(1, " " * 1_200_000 + "x")]), vocabulary).first().n_tokens == 1_200_000
+    spaces = corpus.table(spark, [(1, " " * 1_200_000 + "x")])
+    assert count_line_tokens(spaces, vocabulary).first().n_tokens == 1_200_000
     assert count_line_tokens(corpus.table(spark, []), vocabulary).collect() == []

@@ -71,7 +71,8 @@ def test_odd_rows_stay_and_an_insult_at_the_end_of_a_long_text_is_seen(spark, mo
 
 def test_without_examples_every_text_scores_a_half(spark):
     blank = Ftrl().train(corpus.table(spark, []), corpus.table(spark, [], LABELS))
-    assert_rows(score_toxicity(corpus.table(spark, [(1, "any"), (2, None)]), blank), [(1, "any", 0.5, 0), (2, None, 0.5, 0)])
+    scored = score_toxicity(corpus.table(spark, [(1, "any"), (2, None)]), blank)
+    assert_rows(scored, [(1, "any", 0.5, 0), (2, None, 0.5, 0)])
     assert score_toxicity(corpus.table(spark, []), blank).collect() == []
 
 

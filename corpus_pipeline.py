@@ -6,7 +6,6 @@ names. An empty table passes through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.llm.decontamination import drop_contaminated
 from tallyhouse.llm.documents import read
@@ -54,10 +53,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is stored in the shared folder until the next is."""
-    docs, stored = read(spark, sf_dir, "documents"), []
+    docs, stored = read(spark, sf_dir, "documents"), None
     with Workspace(spark) as work:
         for _, stage in STAGES:
-            docs = work.store(stage(spark, docs, sf_dir))
-            work.release(*stored)
-            stored = [docs]
+            docs = stored = work.store(stage(spark, docs, sf_dir), replacing=stored)
         return work.keep(docs)

@@ -28,7 +28,7 @@ _TOLERANCE = 1e-9
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with the value computed once; the planner would otherwise copy it into every loop that uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.transform(F.array(value), body)[0]
 
 
 def _windows(words: Column, combine: Callable[..., Column]) -> Column:
@@ -57,11 +57,6 @@ def _repeat_words(words: Column) -> Column:
     return F.when(all_differ, 0).otherwise(_let(_let(F.sort_array(placed), twins), coverage))
 
 
-def _occurrences(text: Column, characters: str) -> Column:
-    """How often any of some ASCII characters occur."""
-    return sum(F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character))) for character in characters)
-
-
 def measures(text: Column) -> Column:
     """The counts that rules can use, as a struct of longs. Words end at ASCII white space, and null is empty."""
 
@@ -73,10 +68,10 @@ def measures(text: Column) -> Column:
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeat_words(words),
             "n_lines": F.size(lines),
-            "n_closed_lines": F.size(F.filter(lines, lambda line: _ends_sentence(F.rtrim(line)))),
+            "n_closed_lines": F.size(F.filter(lines, lambda line: _ends_sentence(F.rtrim(line, F.lit(" \t\r"))))),
             "n_distinct_words": F.size(F.array_distinct(words)),
             "n_capitals": F.regexp_count(text, F.lit("[A-Z]")),
-            "n_exclamations": _occurrences(text, "!"),
+            "n_exclamations": F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!"))),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
 

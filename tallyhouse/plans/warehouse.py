@@ -58,6 +58,13 @@ class Warehouse:
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 
+    def snapshot(self) -> dict[TableSpec, DataFrame]:
+        """All tables as they were at one moment, even if a refresh is published while they are being opened."""
+        previous, versions = None, {}
+        while versions != previous:
+            previous, versions = versions, {spec: table.unchanged() for spec, table in self._tables.items()}
+        return {spec: version.read() for spec, version in versions.items()}
+
     def candidates(self, spec: TableSpec) -> DataFrame:
         """The rows that a load would try to store. A fact's dimensions must be stored already."""
         if spec is schema.DIM_DATE:

@@ -1,13 +1,14 @@
 """The warehouse's tables in one target location, and the checked load of each."""
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import DateRange
-from tallyhouse.operators.constraints import Parents, accepted, faulty_keys, mark_faults, mark_repeats, screen
+from tallyhouse.operators.constraints import KEY_FAULTS, Parents, accepted, faulty_keys, mark_faults, screen
 from tallyhouse.plans import dimensions, facts, schema
 from tallyhouse.plans.contacts import RIVAL_CONTACTS_TABLE, rival_contacts
 from tallyhouse.session import concurrently
@@ -76,7 +77,7 @@ class Warehouse:
     def screened(self, spec: TableSpec) -> DataFrame:
         """The candidates in their declared types, each with the rules that it breaks, but for those left to `draft`."""
         if spec in _CHECKED_AS_DRAFTS:
-            return screen(mark_repeats(self.candidates(spec), F.lit(1)), spec)
+            return screen(self.candidates(spec).withColumn(KEY_FAULTS, F.lit(None).cast("string")), spec)
         return screen(self.candidates(spec), spec, self._parents(spec))
 
     def draft(self, spec: TableSpec) -> Draft:
@@ -97,15 +98,11 @@ class Warehouse:
 
         With `strict`, the table is left empty if there are any such.
         """
-
-        def store() -> None:
-            draft = self.draft(spec).noting(**notes)
-            (draft.all_or_nothing() if strict else draft).publish()
-
-        def list_rivals() -> None:
-            save(rival_contacts(self.extracts), self.target_dir, RIVAL_CONTACTS_TABLE)
-
-        concurrently(self.spark, call, [store, list_rivals] if spec is schema.DIM_CUSTOMER else [store])
+        steps = [partial(self.draft, spec)]
+        if spec is schema.DIM_CUSTOMER:
+            steps.append(lambda: save(rival_contacts(self.extracts), self.target_dir, RIVAL_CONTACTS_TABLE))
+        draft = concurrently(self.spark, call, steps)[0].noting(**notes)
+        (draft.all_or_nothing() if strict else draft).publish()
 
     def load_with_parents(self, specs: Iterable[TableSpec]) -> "Warehouse":
         """Load some tables and whatever they point at: the dimensions together, then the facts."""

@@ -219,6 +219,9 @@ def test_a_new_calendar_drops_and_reloads_only_what_depends_on_it(spark, small_d
     assert old_fact and not old_fact.keys() & new_fact.keys()
     assert new_dimensions == old_dimensions
 
+    (leftover,) = change_calendar(Warehouse(warehouse.extracts, warehouse.target_dir), schema.DEFAULT_CALENDAR)
+    assert data_files(urlparse(leftover).path) == new_fact
+
 
 def test_an_insert_binds_by_position_and_is_all_or_nothing(spark, small_dir):
     fact = schema.FACT_MANAGER_SALES

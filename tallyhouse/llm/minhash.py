@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.hashing import mix, random_values
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.joins import fan_out_join, skewed_join
+from tallyhouse.operators.joins import fan_out_join, flag_matches, skewed_join
 from tallyhouse.storage.scratch import Workspace
 
 # Keeps a similarity of exactly the threshold from being lost to rounding.
 _SLACK = 1e-9
+_PAIRING_BLOCK = 100
 
 
 @dataclass(frozen=True)
@@ -52,30 +53,37 @@ def similar_groups(work: Workspace, members: DataFrame, sets: DataFrame, thresho
     `members` has a row for each `node` in each `bucket` of several, with the bucket's `size`, and
     `sets` has each node's distinct `elements`. Every similar pair in a bucket ends up in one group.
 
-    Members are first compared with their bucket's hub alone, which connects a family of near copies
-    in linear time. Only the buckets that are still divided after that are searched for more links.
+    Members are first compared with their bucket's hub alone, the one that collides most, which
+    connects a family of near copies in linear time. Only the buckets whose members don't all gather
+    around one hub are searched for more links.
     """
     weights = members.groupBy("node").agg(F.sum("size").alias("weight"))
-    hubs = members.join(weights, "node").groupBy("bucket").agg(F.max(F.struct("weight", "node")).node.alias("other"))
-    spokes = skewed_join(members, hubs, "bucket").where(F.col("node") != F.col("other"))
-    groups = connected_components(_verified(spokes, sets, threshold), "node", "other")
+    hubs = members.join(weights, "node").groupBy("bucket").agg(F.max(F.struct("weight", "node")).alias("hub"))
+    spokes = skewed_join(members, hubs, "bucket").select("node", F.col("hub.node").alias("other"), "hub.weight")
+    spokes = work.store(_verified(spokes.where(F.col("node") != F.col("other")), sets, threshold))
 
+    groups = spokes.groupBy("node").agg(F.max(F.struct("weight", "other")).other.alias("group"))
     grouped = members.where(F.col("size") > 2).join(groups, "node", "left")
-    grouped = work.store(grouped.select("bucket", "node", F.coalesce("root", "node").alias("group")))
+    grouped = work.store(grouped.select("bucket", "node", F.coalesce("group", "node").alias("group")))
     divided = grouped.groupBy("bucket").agg((F.min("group") != F.max("group")).alias("divided")).where("divided")
     unsettled = skewed_join(grouped, divided, "bucket").select("node", "group").distinct()
-    links = work.store(_verified(_pairs_across_groups(work, unsettled.join(sets, "node"), threshold), sets, threshold))
-    if links.isEmpty():
-        return groups
-    return connected_components(links.union(groups), "node", "other")
+
+    profiles = work.store(_profiles(work, unsettled.join(sets, "node")))
+    kinds = profiles.groupBy("kind").agg(F.min(F.struct("node", "group", "size", "shared")).alias("first"))
+    kinds = work.store(kinds.select("kind", "first.*"))
+    links = work.store(_verified(_pairs_across_groups(work, kinds, threshold), sets, threshold))
+    links = links.unionByName(spokes.drop("weight"))
+    links = links.unionByName(_links_within_kinds(profiles, kinds, links, threshold))
+    return connected_components(links, "node", "other")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    pairs = skewed_join(pairs.select("node", "other").distinct(), sets, "node")
-    pairs = skewed_join(pairs, sets.select(F.col("node").alias("other"), F.col("elements").alias("others")), "other")
+    """The distinct rows whose `node` and `other` are similar."""
+    others = sets.select(F.col("node").alias("other"), F.col("elements").alias("others"))
+    compared = skewed_join(skewed_join(pairs.distinct(), sets, "node"), others, "other")
     common = F.size(F.array_intersect("elements", "others"))
     similar = common >= _least_overlap(F.size("elements"), F.size("others"), threshold)
-    return pairs.where(similar).select("node", "other")
+    return compared.where(similar).select(*pairs.columns)
 
 
 def _least_overlap(size: Column, other_size: Column, threshold: float) -> Column:
@@ -83,24 +91,44 @@ def _least_overlap(size: Column, other_size: Column, threshold: float) -> Column
     return (size + other_size) * (threshold / (1 + threshold)) - _SLACK
 
 
-def _pairs_across_groups(work: Workspace, nodes: DataFrame, threshold: float) -> DataFrame:
+def _profiles(work: Workspace, nodes: DataFrame) -> DataFrame:
+    """Each node's `size`, the elements that it has `shared` with any other node, rarest first, and its `kind`.
+
+    Nodes of one kind differ only in elements that no other has, so they are equally similar to any third.
+    """
+    elements = work.store(nodes.select("node", "group", F.explode("elements").alias("element")))
+    frequencies = elements.groupBy("element").count().where(F.col("count") > 1)
+    shared = F.sort_array(F.collect_list(F.when(F.isnotnull("count"), F.struct("count", "element")))).element
+    return (
+        skewed_join(elements, frequencies, "element", "left")
+        .groupBy("node", "group")
+        .agg(F.count("*").alias("size"), shared.alias("shared"))
+        .where(F.size("shared") > 0)
+        .withColumn("kind", F.md5(F.concat_ws(" ", "size", F.col("shared").cast("array<string>"))))
+    )
+
+
+def _links_within_kinds(profiles: DataFrame, kinds: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
+    """Tie the nodes of a kind to its first, if they are similar to it or share its links to other nodes."""
+    linked = flag_matches(kinds, links.select(F.explode(F.array("node", "other")).alias("node")), ["node"], "linked")
+    alike = F.size("shared") >= _least_overlap(F.col("size"), F.col("size"), threshold)
+    firsts = linked.where(F.col("linked") | alike).select("kind", F.col("node").alias("other"))
+    return skewed_join(profiles, firsts, "kind").select("node", "other")
+
+
+def _pairs_across_groups(work: Workspace, profiles: DataFrame, threshold: float) -> DataFrame:
     """All pairs from different groups that may be similar, by prefix filtering (Xiao et al., 2008).
 
     With elements ordered rarest first, similar sets must share one so early in both that enough
     are `left` to reach the threshold. What sets a text apart from its near copies is rare, so it
     fills those early places, and copies that are too far apart never meet.
     """
-    elements = work.store(nodes.select("node", "group", F.explode("elements").alias("element")))
-    counted = skewed_join(elements, elements.groupBy("element").count(), "element")
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "element")))
-    ordered = counted.groupBy("node", "group").agg(rarest_first.alias("all"))
     size, left = F.col("size"), F.col("left")
-    prefixes = work.store(
-        ordered.select("node", "group", F.size("all").alias("size"), F.posexplode("all").alias("place", "entry"))
-        .select("node", "group", "size", (size - F.col("place")).alias("left"), "entry.*")
-        .where((F.col("count") > 1) & (left >= size * threshold - _SLACK))
+    prefixes = (
+        profiles.select("*", F.posexplode("shared").alias("place", "element"))
+        .select("node", "group", "size", "element", (F.size("shared") - F.col("place")).alias("left"))
+        .where(left >= size * threshold - _SLACK)
     )
-
     by_group = prefixes.groupBy("element", "group").agg(F.count("*").alias("n"), F.min("size").alias("smallest"))
     by_element = by_group.groupBy("element").agg(
         F.max(F.struct("n", "group")).group.alias("largest_group"), F.min("smallest").alias("smallest")
@@ -113,4 +141,5 @@ def _pairs_across_groups(work: Workspace, nodes: DataFrame, threshold: float) ->
     others = viable.select("element", *renamed).withColumnsRenamed(renamed)
     once = (F.col("group") < F.col("other_group")) | (F.col("other_group") == F.col("largest_group"))
     enough = F.least("left", "other_left") >= _least_overlap(size, F.col("other_size"), threshold)
-    return fan_out_join(outsiders, others, "element", "node", "other").where(once & enough)
+    pairs = fan_out_join(outsiders, others, "element", "node", "other", _PAIRING_BLOCK)
+    return pairs.where(once & enough).select("node", "other")

@@ -80,7 +80,8 @@ def _cut(docs: DataFrame, rule: RepeatRule) -> DataFrame:
         sketch = per_text(sketcher.sketch, _SKETCH, F.col("text")).alias("sketch")
         sketches = work.store(texts.select(*KEY, sketch).select(*KEY, "sketch.*"))
         paragraphs = sketches.select(*KEY, F.inline("paragraphs"))
-        copies = work.store(_later_copies(work, texts, paragraphs, sketcher, rule.threshold))
+        with Workspace(docs.sparkSession) as clustering:
+            copies = work.store(_later_copies(clustering, texts, paragraphs, sketcher, rule.threshold))
         gone = work.store(_by_document(copies).select(*KEY, F.col("spans").alias("gone")))
         pasted = sketcher.passages.repeats(work, texts, sketches.select(*KEY, "anchors"), gone)
         cuts = work.keep(_by_document(copies.unionByName(pasted)))

@@ -52,7 +52,7 @@ class Passages:
 
         place = F.struct(*KEY, "first")
         earliest = windows.groupBy("hash", "anchor").agg(F.min(place).alias("earliest"), F.count("*").alias("copies"))
-        later = skewed_join(windows, earliest.where(F.col("copies") > 1), ["hash", "anchor"])
+        later = skewed_join(windows, work.store(earliest.where(F.col("copies") > 1)), ["hash", "anchor"])
         end = (F.col("first") + self.length).alias("end")
         return later.where(place > F.col("earliest")).select(*KEY, "first", end, F.col("earliest.id").alias("source"))
 

@@ -6,6 +6,7 @@ import pytest
 from tallyhouse.llm.hashing import random_values
 from tallyhouse.llm.minhash import Banding, similar_groups
 from tallyhouse.llm.paragraph_dedup import remove_repeated_paragraphs, strip_repeated_paragraphs
+from tallyhouse.operators.joins import fan_out_join
 from tallyhouse.storage.scratch import Workspace
 from tests.comparison import assert_rows
 from tests.llm import corpus
@@ -54,17 +55,42 @@ def test_tuned_bands_reach_their_recall_and_spare_unlike_sets():
     assert collisions(30) == pytest.approx(banding.collision_probability(0.2), abs=0.005)
 
 
+def groups_of_one_bucket(spark, sets):
+    members = spark.range(len(sets)).selectExpr("id AS node", "1 AS bucket", f"{len(sets)} AS size")
+    with Workspace(spark) as work:
+        elements = corpus.table(spark, enumerate(map(list, sets)), "node long, elements array<long>")
+        return similar_groups(work, members, elements, 0.8)
+
+
+def variant(node, size, edit, origin=0):
+    """The shingles of a text in which one word has become one that no other text has."""
+    private = range(-5 * node - 5, -5 * node)
+    return set(range(origin, origin + size)).difference(range(origin + edit, origin + edit + 5)).union(private)
+
+
 def test_a_bucket_without_a_hub_loses_no_link(spark):
     rng = random.Random(6)
     sets = [set(range(start, start + 45)) for start in (0, 5, 10, 15, 21, 26)]
     sets += [set(rng.sample(range(100, 120), rng.randint(10, 14))) for _ in range(80)]
+    for size in (40, 45, 60, 100):
+        sets += [variant(len(sets) + at, size, rng.choice([0, 1, 9, 20]), origin=size * 100) for at in range(12)]
+    sets += [set(range(40_000, 40_036)), *(variant(500 + at, 41, 36, origin=40_000) for at in range(3))]
     firsts = corpus.components(list(range(len(sets))), lambda one, other: is_similar(sets[one], sets[other]))
     assert [firsts[node] for node in range(6)] == [0, 0, 0, 0, 4, 4]
-    members = corpus.table(spark, [(node, 1, len(sets)) for node in firsts], "node long, bucket long, size long")
-    elements = corpus.table(spark, enumerate(map(list, sets)), "node long, elements array<long>")
-    with Workspace(spark) as work:
-        roots = similar_groups(work, members, elements, 0.8)
-        assert_rows(roots, [(node, first) for node, first in firsts.items() if node != first])
+    assert_rows(groups_of_one_bucket(spark, sets), [(node, first) for node, first in firsts.items() if node != first])
+
+
+def test_a_large_family_without_its_original_is_not_paired_up(spark, monkeypatch):
+    paired = []
+
+    def count_and_join(left, right, *arguments):
+        paired.append(right.select("other").distinct().count())
+        return fan_out_join(left, right, *arguments)
+
+    monkeypatch.setattr("tallyhouse.llm.minhash.fan_out_join", count_and_join)
+    groups = groups_of_one_bucket(spark, [variant(node, 60, node % 8) for node in range(5000)])
+    assert_rows(groups, [(node, 0) for node in range(1, 5000)])
+    assert paired == [8]
 
 
 def test_clusters_passages_and_odd_rows(spark):
@@ -109,3 +135,7 @@ def test_stripping_keeps_the_layout_and_the_columns(spark):
     assert stripped.dtypes == docs.dtypes
     expected = [(doc_id, text, len(text)) for doc_id, (_, text) in enumerate(before_and_after)]
     assert_rows(stripped, [*expected, (8, None, None)])
+
+
+def test_an_empty_table(spark):
+    assert remove_repeated_paragraphs(corpus.table(spark, [])).collect() == []

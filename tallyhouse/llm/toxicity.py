@@ -148,11 +148,12 @@ class Ftrl:
         learned = dealt.sortWithinPartitions("order").mapInArrow(
             partial(self._learn, start), "coordinate int, position float, evidence float"
         )
+        mean = F.sum(F.col("position").cast("double") * F.col("evidence")) / F.sum("evidence")
         mixed = learned.groupBy("coordinate").agg(
-            (F.sum(F.col("position").cast("double") * F.col("evidence")) / F.sum("evidence")).cast("float"),
-            F.sum("evidence").cast("float"),
+            mean.cast("float").alias("position"), F.sum("evidence").cast("float").alias("evidence")
         )
-        coordinates, positions, evidence = (column.to_numpy() for column in mixed.toArrow().columns)
+        with Workspace(examples.sparkSession) as work:
+            coordinates, positions, evidence = (column.to_numpy() for column in work.store(mixed).toArrow().columns)
         start.destroy()
         state[1, coordinates] += evidence
         state[0, coordinates] = positions * (self.beta + np.sqrt(state[1, coordinates]))

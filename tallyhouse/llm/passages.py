@@ -42,9 +42,9 @@ class Passages:
         `anchors` has a row per key and anchor. A window whose words all lie in a document's `gone`
         spans takes no part, so the copy that stays is never one that is being removed anyway.
         """
-        inside = F.exists("gone", lambda span: (span["first"] <= F.col("first")) & (F.col("end") <= span["end"]))
-        standing = skewed_join(anchors, gone, KEY, "left").select(*KEY, "gone", F.inline("anchors"))
-        repeated = repeated_anchors(work, standing.where(~F.coalesce(inside, F.lit(False))).select(slot(), "anchor"))
+        hashes = F.arrow_udf(_standing_anchors, "array<long>").asNondeterministic()("anchors", "gone")
+        standing = skewed_join(anchors, gone, KEY, "left").select(slot(), hashes.alias("hashes"))
+        repeated = repeated_anchors(work, standing.select("slot", F.explode("hashes").alias("anchor")))
 
         wanted = skewed_join(anchors.select(*KEY, slot()).distinct().join(repeated, "slot"), gone, KEY, "left")
         hashed = per_text(self._windows, _WINDOWS, F.col("text"), "anchors", "gone").alias("windows")
@@ -73,3 +73,12 @@ class Passages:
         hashes = gram_hashes(words.hashes, self.length)[firsts].view(np.int64)
         windows = batches.structs(anchor=anchors[stands], hash=hashes, first=firsts - words.offsets[owners])
         return batches.lists_by_owner(owners, len(texts), windows)
+
+
+def _standing_anchors(anchors: pa.Array, gone: pa.Array) -> pa.Array:
+    """The hashes of the anchors whose words aren't all within one of their document's sorted, disjoint spans."""
+    owners, hashes, firsts, ends = batches.unnest(anchors, "anchor", "first", "end")
+    span_owners, span_firsts, span_ends = batches.unnest(gone, "first", "end")
+    spans_begun = np.searchsorted((span_owners << 32) + span_firsts, (owners << 32) + firsts, side="right")
+    stands = (owners << 32) + ends > np.append(0, (span_owners << 32) + span_ends)[spans_begun]
+    return batches.lists_by_owner(owners[stands], len(anchors), hashes[stands])

@@ -131,14 +131,19 @@ class _Windows:
         return batches.lists_by_owner(found.owners, len(texts), found.hashes)
 
     def pieces(self, texts: pa.Array, repeated: pa.Array) -> pa.Array:
+        """Each text's first copy of each piece. A periodic text would otherwise give a piece for nearly every byte."""
         data, offsets = byte_view(texts)
         found = among(self._anchors(data, offsets), repeated)
-        sizes = found.windows + self.length - 1
+        ends = found.firsts + found.windows + self.length - 1
+        content, distinct = data.tobytes(), {}
+        for index, (owner, start, end) in enumerate(zip(found.owners.tolist(), found.firsts.tolist(), ends.tolist())):
+            distinct.setdefault((owner, content[start:end]), index)
+        found = found.where(np.fromiter(distinct.values(), np.int64))
         pieces = batches.structs(
             route=found.hashes,
             start=found.firsts - offsets[found.owners],
             lead=found.positions - found.firsts,
-            piece=batches.binaries(data[batches.ranges(found.firsts, sizes)], batches.offsets_of(sizes)),
+            piece=pa.array([piece for _, piece in distinct], pa.binary()),
         )
         return batches.lists_by_owner(found.owners, len(texts), pieces)
 

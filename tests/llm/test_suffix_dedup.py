@@ -66,6 +66,11 @@ def test_a_two_letter_alphabet_where_most_anchors_repeat(spark, length, max_rout
     assert_as_brute_force(spark, list(enumerate(texts)), length, max_route_pieces=max_route_pieces)
 
 
+def test_megabytes_of_one_letter_and_of_one_word(spark):
+    docs = corpus.table(spark, [(1, "a" * 2_000_000), (2, "word " * 400_000)])
+    assert_rows(remove_repeated_bytes(docs).select("doc_id", "kept"), [(1, b"a"), (2, b"word ")])
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_bytes(corpus.table(spark, [])).collect() == []
 

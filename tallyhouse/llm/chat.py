@@ -17,15 +17,17 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import batches
 from tallyhouse.llm.byte_pairs import BytePairVocabulary
-from tallyhouse.llm.columns import limit_batches, per_text, unicode_text
+from tallyhouse.llm.columns import limit_batches, unicode_text
+from tallyhouse.operators.joins import null_safe_join
 from tallyhouse.operators.ordering import sum_before
-from tallyhouse.storage.scratch import Workspace
+from tallyhouse.storage.scratch import Workspace, materialize
 
 # The control strings, in the order of their ids, which follow the vocabulary and its end-of-text id.
 CONTROLS = ("<turn>", "<text>", "</turn>")
-PART_TOKENS = 32_768
+PART_BYTES = 1 << 17
 
 _TO_ESCAPE = r"\\|<(?=" + "|".join(re.escape(control[1:]) for control in CONTROLS) + ")"
+_ORDER = ["unnumbered", "turn", "role", "text"]
 _READ_BACK = "struct<formatted: binary, segments: array<binary>, loss_text: binary>"
 
 
@@ -38,6 +40,26 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
+def _parts(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """The sorted `turns` of each `part` of each conversation. Only long conversations take more than one shuffle."""
+    texts = turns.select("conv_id", "turn", *(unicode_text(name).alias(name) for name in ("role", "text")))
+    size = F.octet_length("role") + F.octet_length("text") + len(CONTROLS)
+    texts = texts.withColumns({"unnumbered": F.isnull("turn"), "size": size})
+    sizes = texts.groupBy("conv_id").agg(F.sum("size").alias("size"))
+    long = materialize(sizes.where(F.col("size") > part_bytes).select("conv_id"))
+    with Workspace(turns.sparkSession) as work:
+        # Numbering the rows lets the sort divide even a flood of equal ones.
+        copy = F.monotonically_increasing_id()
+        numbered = work.store(null_safe_join(texts, long, ["conv_id"], "left_semi").withColumn("copy", copy))
+        placed = sum_before(numbered, "start", "size", ["conv_id"], [*_ORDER, "copy"])
+    return (
+        null_safe_join(texts, long, ["conv_id"], "left_anti")
+        .unionByName(placed, allowMissingColumns=True)
+        .groupBy("conv_id", F.expr(f"coalesce(start div {part_bytes}, 0) AS part"), F.isnull("start").alias("is_whole"))
+        .agg(F.sort_array(F.collect_list(F.struct(*_ORDER))).alias("turns"))
+    )
+
+
 @dataclass
 class ChatTemplate:
     """The mask covers the content of the `trained_roles` and, with `train_on_end`, the id that ends their turns."""
@@ -50,39 +72,29 @@ class ChatTemplate:
     def reserved_ids(self) -> range:
         return range(self.vocabulary.size + 1, self.vocabulary.size + 1 + len(CONTROLS))
 
-    def format(self, turns: DataFrame, part_tokens: int = PART_TOKENS) -> DataFrame:
+    def format(self, turns: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
         """Assemble rows of `conv_id`, `turn`, `role` and `text` into `token_ids` and a `loss_mask` of equal length.
 
-        A conversation is one row unless it is long: the turns that start within the same `part_tokens`
-        make a row, whose `first_token` is its place in the conversation. So no row or task holds an
-        endless conversation, and no turn is cut.
+        A conversation of up to `part_bytes` is one row that `is_whole`. In a longer one, the turns that
+        start within the same `part_bytes` make a row, and `part` gives the rows' order. So no row or
+        task holds an endless conversation, and no turn is cut.
 
         Turns go by number, then by role and text, and those without a number come last. A repeated row is
         a further turn. A null role or text is empty, and the rows without `conv_id` are one
         conversation. Other columns are ignored.
         """
-        fields = ["role", "text"]
-        segments = (
-            turns.select("conv_id", "turn", *(unicode_text(name).alias(name) for name in fields))
-            .withColumns({f"{name}_ids": per_text(self._encode, "array<int>", escape(F.col(name))) for name in fields})
-            .withColumn("size", F.size("role_ids") + F.size("text_ids") + len(CONTROLS))
-            # Numbering the rows lets the sort divide even a flood of equal ones.
-            .withColumns({"unnumbered": F.isnull("turn"), "copy": F.monotonically_increasing_id()})
-        )
-        with Workspace(turns.sparkSession) as work:
-            order = ["unnumbered", "turn", *fields, "copy"]
-            placed = sum_before(work.store(segments), "start", "size", ["conv_id"], order)
 
-        turn = F.struct("start", "role_ids", "text_ids", F.col("role").isin(*self.trained_roles).alias("trained"))
-        parts = placed.groupBy("conv_id", F.expr(f"start div {part_tokens}")).agg(
-            F.min("start").alias("first_token"), F.sort_array(F.collect_list(turn)).alias("turns")
-        )
+        def segments(turn: Column) -> Column:
+            trained = turn.role.isin(*self.trained_roles)
+            return F.struct(escape(turn.role).alias("role"), escape(turn.text).alias("text"), trained.alias("trained"))
 
-        def assemble(rows: pa.Array) -> pa.Array:
-            return self._assemble(rows)
+        def assemble(parts: pa.Array) -> pa.Array:
+            return self._assemble(parts)
 
-        sequence = F.arrow_udf(assemble, "struct<token_ids: array<int>, loss_mask: array<boolean>>")("turns")
-        return parts.withColumn("sequence", sequence).select("conv_id", "first_token", "sequence.*")
+        limit_batches(turns.sparkSession)
+        sequence = F.arrow_udf(assemble, "struct<token_ids: array<int>, loss_mask: array<boolean>>")
+        assembled = _parts(turns, part_bytes).withColumn("sequence", sequence(F.transform("turns", segments)))
+        return assembled.select("conv_id", "part", "is_whole", "sequence.*")
 
     def read_back(self, sequences: DataFrame) -> DataFrame:
         """Decode formatted rows into the `formatted` text, the `turns` (role, text) and the masked `loss_text`."""
@@ -98,7 +110,8 @@ class ChatTemplate:
         turns = F.zip_with(roles, texts, lambda role, text: F.struct(role.alias("role"), text.alias("text")))
         return decoded.withColumn("segments", segments).select(
             "conv_id",
-            "first_token",
+            "part",
+            "is_whole",
             F.col("decoded.formatted").cast("string").alias("formatted"),
             turns.alias("turns"),
             unescape(F.col("decoded.loss_text").cast("string")).alias("loss_text"),
@@ -108,21 +121,18 @@ class ChatTemplate:
     def _tokens(self) -> pa.BinaryArray:
         return pa.concat_arrays([self.vocabulary.tokens, pa.array(["", *CONTROLS], pa.binary())])
 
-    def _encode(self, texts: pa.Array) -> pa.Array:
-        ids, offsets = self.vocabulary.encode(texts)
-        return batches.lists(offsets, ids)
-
     def _assemble(self, parts: pa.ListArray) -> pa.Array:
         turns = parts.flatten()
-        roles, texts = turns.field("role_ids"), turns.field("text_ids")
-        role_sizes, text_sizes = roles.value_lengths().to_numpy(), texts.value_lengths().to_numpy()
+        role_ids, role_offsets = self.vocabulary.encode(turns.field("role"))
+        text_ids, text_offsets = self.vocabulary.encode(turns.field("text"))
+        role_sizes, text_sizes = np.diff(role_offsets), np.diff(text_offsets)
         edges = batches.offsets_of(role_sizes + text_sizes + len(CONTROLS))
         starts, text_starts, ends = edges[:-1], edges[:-1] + role_sizes + 2, edges[1:] - 1
 
         ids = np.empty(edges[-1], np.int32)
         ids[starts], ids[text_starts - 1], ids[ends] = self.reserved_ids
-        ids[batches.ranges(starts + 1, role_sizes)] = roles.flatten().to_numpy()
-        ids[batches.ranges(text_starts, text_sizes)] = texts.flatten().to_numpy()
+        ids[batches.ranges(starts + 1, role_sizes)] = role_ids
+        ids[batches.ranges(text_starts, text_sizes)] = text_ids
 
         # The mask is the running sum of a step up where trained content starts and a step down where it ends.
         trained = turns.field("trained").to_numpy(zero_copy_only=False)

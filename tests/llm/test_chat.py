@@ -25,7 +25,7 @@ def test_segments_are_spliced_between_reserved_ids(spark, template, train_on_end
         ids += [*head, *body, 50259]
         mask += [False] * len(head) + [role == "assistant"] * len(body) + [role == "assistant" and train_on_end]
     formatted = ChatTemplate(template.vocabulary, train_on_end=train_on_end).format(corpus.table(spark, turns, TURNS))
-    assert list(map(tuple, formatted.collect())) == [(1, 0, ids, mask)]
+    assert list(map(tuple, formatted.collect())) == [(1, 0, True, ids, mask)]
 
 
 def test_odd_and_hostile_turns_come_back_exactly(spark, template):
@@ -46,11 +46,12 @@ def test_a_long_conversation_comes_in_bounded_parts_that_fit_together(spark, tem
     rows = [(7, turn, ("user", "assistant")[turn % 2], f"line {turn}") for turn in range(600)]
     turns = corpus.table(spark, rows, TURNS)
     with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        parts = sorted(template.format(turns, part_tokens=100).collect())
+        parts = sorted(template.format(turns, part_bytes=200).collect())
     whole = template.format(turns).first()
     assert max(len(part.token_ids) for part in parts) < 110
     assert [token for part in parts for token in part.token_ids] == whole.token_ids
-    assert all(part.loss_mask == whole.loss_mask[part.first_token :][: len(part.loss_mask)] for part in parts)
+    assert [flag for part in parts for flag in part.loss_mask] == whole.loss_mask
+    assert whole.is_whole and not any(part.is_whole for part in parts)
 
 
 def test_an_empty_table(spark, template):

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import importance, sentence_pieces, toxicity
+from tallyhouse.llm import importance, toxicity
 from tallyhouse.llm.byte_pairs import BytePairVocabulary
 from tallyhouse.llm.decontamination import find_contamination
 from tallyhouse.llm.documents import read
 from tallyhouse.llm.paragraph_dedup import remove_repeated_paragraphs
 from tallyhouse.llm.quality_rules import judge_quality
+from tallyhouse.llm.sentence_pieces import PieceVocabulary, round_trip
 from tallyhouse.llm.simhash import near_duplicate_groups
 from tallyhouse.llm.suffix_dedup import remove_repeated_bytes
 from tallyhouse.llm.token_counts import count_line_tokens
@@ -67,16 +68,9 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return judge_quality(read(spark, source_dir, "documents")).select("doc_id", *base, "kept", "quality", "votes")
 
 
-def round_trip(docs: DataFrame, vocabulary: sentence_pieces.PieceVocabulary) -> DataFrame:
-    """Add `token_ids`, `n_tokens` and whether decoding them is `lossless`."""
-    lossless = sentence_pieces.decode("token_ids", vocabulary).eqNullSafe(F.col("text"))
-    n_tokens = F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long")
-    return sentence_pieces.encode(docs, vocabulary).withColumns({"n_tokens": n_tokens, "lossless": lossless})
-
-
 def sentence_piece_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Encode every document with merge dropout, and check that it decodes to the same text."""
-    encoded = round_trip(read(spark, source_dir, "documents"), sentence_pieces.PieceVocabulary(spark))
+    encoded = round_trip(read(spark, source_dir, "documents"), PieceVocabulary(spark))
     return encoded.select("doc_id", "n_tokens", "lossless", "token_ids")
 
 

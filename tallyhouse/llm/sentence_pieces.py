@@ -1,5 +1,6 @@
 """SentencePiece encoding with seeded merge dropout, and decoding that restores the exact text."""
 
+from collections.abc import Callable
 from functools import cached_property
 
 import numpy as np
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import batches
 from tallyhouse.llm.byte_pairs import tokenizer_file
-from tallyhouse.llm.columns import limit_batches, per_text, unicode_text
+from tallyhouse.llm.columns import limit_batches, per_text, unicode_text, utf8
+from tallyhouse.llm.documents import unpack
 from tallyhouse.llm.merge_dropout import GONE, Merger, pair_code
 
 DEFAULT_FILE = "piece_bpe_32k.model"
@@ -79,31 +81,55 @@ def encode(docs: DataFrame, vocabulary: PieceVocabulary, dropout: float = DROPOU
     A null text has null ids and an empty one none; malformed UTF-8 becomes U+FFFD. A null `doc_id`
     is an id like any other. The result replaces a column of the same name.
     """
-    if not 0 <= dropout <= 1:
-        raise ValueError("dropout must be between 0 and 1")
-    key = F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"), "text")
-    ids = per_text(_Encoder(vocabulary, dropout), "array<int>", unicode_text(), key, slice_bytes=_SLICE_BYTES)
+    ids = _per_document(_Encoder(vocabulary, dropout), "array<int>", seed)
     return docs.withColumn("token_ids", F.when(F.isnotnull("text"), ids))
 
 
+def round_trip(docs: DataFrame, vocabulary: PieceVocabulary, dropout: float = DROPOUT, seed: int = 0) -> DataFrame:
+    """Like `encode`, also adding `n_tokens` and whether decoding the ids is `lossless`, in one call of Python."""
+    encoder = _Encoder(vocabulary, dropout)
+
+    def there_and_back(texts: pa.Array, keys: pa.Array) -> pa.Array:
+        ids = encoder(texts, keys)
+        return batches.structs(ids=ids, decoded=_spell(vocabulary, ids))
+
+    result = _per_document(there_and_back, "struct<ids: array<int>, decoded: binary>", seed)
+    rows, text = docs.select(F.struct("*").alias("row"), result.alias("result")), F.col("row.text")
+    results = {
+        "token_ids": F.when(F.isnotnull(text), F.col("result.ids")),
+        "n_tokens": F.size("result.ids").cast("long"),
+        "lossless": F.col("result.decoded") == utf8("row.text"),
+    }
+    return unpack(rows, results)
+
+
 def decode(token_ids: Column | str, vocabulary: PieceVocabulary) -> Column:
     """The text of any segmentation; null for null. Control ids, null ids and ids of no piece spell nothing."""
 
     def spell(ids: pa.Array) -> pa.Array:
-        text = batches.spell(vocabulary["spellings"], ids)
-        if vocabulary.prefix:
-            unprefixed = pc.binary_replace_slice(text, 0, len(vocabulary.prefix), b"")
-            text = pc.if_else(pc.starts_with(text, vocabulary.prefix), unprefixed, text)
-        return text
+        return _spell(vocabulary, ids)
 
     limit_batches(SparkSession.active())
     return F.arrow_udf(spell, "binary")(token_ids).cast("string")
 
 
+def _per_document(compute: Callable[[pa.Array, pa.Array], pa.Array], returns: str, seed: int) -> Column:
+    key = F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"), "text")
+    return per_text(compute, returns, unicode_text(), key, slice_bytes=_SLICE_BYTES)
+
+
+def _spell(vocabulary: PieceVocabulary, ids: pa.Array) -> pa.Array:
+    text = batches.spell(vocabulary["spellings"], ids)
+    unprefixed = pc.binary_replace_slice(text, 0, len(vocabulary.prefix), b"")
+    return pc.if_else(pc.starts_with(text, vocabulary.prefix), unprefixed, text)
+
+
 class _Encoder:
     """Encodes slices of texts, with lookup tables that are built once per task."""
 
     def __init__(self, vocabulary: PieceVocabulary, dropout: float):
+        if not 0 <= dropout <= 1:
+            raise ValueError("dropout must be between 0 and 1")
         self._vocabulary = vocabulary
         self._dropout = dropout
         self._unknown = vocabulary.size

@@ -3,8 +3,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.byte_pairs import BytePairVocabulary
 from tallyhouse.llm.documents import KEY, keyed_rows, unpack
-from tallyhouse.llm.queries import round_trip
-from tallyhouse.llm.sentence_pieces import PieceVocabulary
+from tallyhouse.llm.sentence_pieces import PieceVocabulary, round_trip
 from tallyhouse.llm.token_counts import count_line_tokens
 from tallyhouse.llm.toxicity import Ftrl, score_toxicity
 from tests.comparison import assert_rows, final_plan
@@ -24,8 +23,8 @@ def test_a_result_takes_the_place_of_a_column_of_its_name_in_any_case(spark):
     assert_rows(result, [(1, "new", "a", 0)])
 
 
-@pytest.mark.parametrize("result, calls", [("n_tokens", 1), ("token_ids", 2), ("score", 1)])
-def test_row_by_row_operators_replace_their_column_run_once_and_take_malformed_text(spark, result, calls):
+@pytest.mark.parametrize("result", ["n_tokens", "token_ids", "score"])
+def test_row_by_row_operators_replace_their_column_run_once_and_take_malformed_text(spark, result):
     no_labels = corpus.table(spark, [], "doc_id long, toxic int")
     operators = {
         "n_tokens": lambda docs: count_line_tokens(docs, BytePairVocabulary(spark)),
@@ -36,5 +35,5 @@ def test_row_by_row_operators_replace_their_column_run_once_and_take_malformed_t
     docs = spark.range(1).selectExpr("id AS doc_id", "string(unhex('6F6B20FF')) AS text", f"'old' AS {result}")
     done = operators[result](docs).where(F.isnotnull(result))
     plan = final_plan(done)
-    assert plan.count("ArrowEvalPython") == calls and "Exchange" not in plan
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
     assert done.columns.count(result) == 1 and done.first()[result] != "old"

@@ -10,7 +10,8 @@ from tallyhouse.llm.batches import offsets_of
 from tallyhouse.llm.byte_pairs import tokenizer_file
 from tallyhouse.llm.hashing import mix
 from tallyhouse.llm.merge_dropout import GONE, Merger, pair_code
-from tallyhouse.llm.sentence_pieces import DEFAULT_FILE, PieceVocabulary, decode, encode
+from tallyhouse.llm.sentence_pieces import DEFAULT_FILE, PieceVocabulary, decode, encode, round_trip
+from tests.comparison import assert_rows
 from tests.llm import corpus
 
 PIECES = ["a", "b", "ab", "aa", "aab", "ba", "abab", "bb", "aaaa", "aba"]
@@ -88,3 +89,9 @@ def test_ids_without_text_and_an_empty_table(spark, vocabulary):
     ids = corpus.table(spark, [([1, None, 272, -1, 99_999, 2],)], "ids array<int>")
     assert ids.select(decode("ids", vocabulary)).first()[0] == "the"
     assert encode(corpus.table(spark, []), vocabulary).collect() == []
+
+
+def test_a_round_trip_gives_the_ids_of_encoding_alone(spark, vocabulary, rows):
+    docs = corpus.table(spark, rows)
+    expected = [(*row, len(row.token_ids or []), True) for row in encode(docs, vocabulary).collect()]
+    assert_rows(round_trip(docs, vocabulary), expected)

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.llm.decontamination import drop_contaminated
 from tallyhouse.llm.documents import read
 from tallyhouse.llm.paragraph_dedup import strip_repeated_paragraphs
-from tallyhouse.llm.queries import round_trip, toxicity_model
-from tallyhouse.llm.sentence_pieces import PieceVocabulary
+from tallyhouse.llm.queries import toxicity_model
+from tallyhouse.llm.sentence_pieces import PieceVocabulary, round_trip
 from tallyhouse.llm.simhash import drop_near_duplicates
 from tallyhouse.llm.toxicity import drop_toxic
 from tallyhouse.storage.scratch import Workspace

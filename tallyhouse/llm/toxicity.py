@@ -12,48 +12,33 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import batches
-from tallyhouse.llm.columns import limit_batches, per_text, unicode_text
+from tallyhouse.llm.columns import per_text, unicode_text
 from tallyhouse.llm.documents import label_sample
-from tallyhouse.llm.hashing import ALPHANUMERIC, Words, mix
+from tallyhouse.llm.word_features import Vocabulary, telling_features
 from tallyhouse.storage.scratch import Workspace
 
 THRESHOLD = 0.7
 MAX_EXAMPLES = 40_000
 
-# The number of coordinates bounds what is collected and broadcast: 16 MB in training, far less after it.
-_FEATURE_BITS = 21
-_BIAS = 1 << _FEATURE_BITS
-_SKIPPED_WORDS = (1, 2)
-_STEM_BYTES = (4, 5)
+# A feature's value is its count up to this. A share of the words would let a long text drown an insult.
+_SATURATION = 3
+_VECTOR = "array<struct<coordinate: int, value: float>>"
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct features of each text, as the sorted numbers of the texts and the coordinates.
+def _vectors(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
+    owners, coordinates, counts = vocabulary.counts(texts)
+    entries = batches.structs(coordinate=coordinates, value=np.minimum(counts, _SATURATION).astype(np.float32))
+    return batches.lists_by_owner(owners, len(texts), entries)
 
-    They are its words, their stems, which carry over to unseen inflections, and its pairs of
-    words, adjacent or with a gap. Presence counts, so a long text doesn't dilute an insult.
-    """
-    words = Words(pc.utf8_lower(texts), ALPHANUMERIC)
-    found = [words.grams(1), words.grams(2)]
-    for skipped in _SKIPPED_WORDS:
-        firsts = np.flatnonzero(words.remaining > skipped + 1)
-        found.append((firsts, mix(words.hashes[firsts] * np.uint64(3) + words.hashes[firsts + skipped + 1])))
-    for length in _STEM_BYTES:
-        firsts = np.flatnonzero(words.ends - words.starts >= length)
-        starts, stems = words.starts[firsts], np.zeros(len(firsts), np.uint64)
-        for offset in range(length):
-            stems = stems << 8 | words.data[starts + offset]
-        found.append((firsts, mix(stems)))
-    firsts, hashes = map(np.concatenate, zip(*found))
-    keys = np.sort(words.owners[firsts] << _FEATURE_BITS | (hashes >> 64 - _FEATURE_BITS).view(np.int64))
-    keys = keys[batches.run_starts(keys)]
-    return keys >> _FEATURE_BITS, keys & _BIAS - 1
+
+def _scores(vocabulary: Vocabulary, weights: Broadcast, texts: pa.Array) -> pa.Array:
+    owners, coordinates, values = batches.unnest(_vectors(vocabulary, texts), "coordinate", "value")
+    return pa.array(_sigmoid(np.bincount(owners, weights.value[coordinates] * values, len(texts))))
 
 
 def _sigmoid(margin):
@@ -62,15 +47,16 @@ def _sigmoid(margin):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The coordinates whose weight isn't zero, and those weights."""
+    """The sorted hashes of the features whose weight isn't zero, and those weights."""
 
     coordinates: np.ndarray
     weights: np.ndarray
 
     def score(self, text: str = "text") -> Column:
-        """The probability that a whole text is toxic. A null or blank one gets that of the bias alone."""
-        sparse = SparkSession.active().sparkContext.broadcast((self.coordinates, self.weights))
-        return per_text(_Scorer(sparse), "double", unicode_text(text))
+        """The probability that a whole text is toxic. A null or blank one gets that of the first bias alone."""
+        spark = SparkSession.active()
+        scores = partial(_scores, Vocabulary(spark, self.coordinates), spark.sparkContext.broadcast(self.weights))
+        return per_text(scores, "double", unicode_text(text))
 
     def save(self, spark: SparkSession, path: str) -> None:
         spark.createDataFrame(pa.table({"coordinate": self.coordinates, "weight": self.weights})).write.parquet(path)
@@ -81,40 +67,33 @@ class ToxicityModel:
         return cls(stored["coordinate"].to_numpy(), stored["weight"].to_numpy())
 
 
-class _Scorer:
-    """Spreads the sparse weights out once per task."""
-
-    def __init__(self, sparse: Broadcast):
-        self._sparse = sparse
-        self._weights = None
-
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        if self._weights is None:
-            self._weights = np.zeros(_BIAS + 1, np.float32)
-            self._weights.put(*self._sparse.value)
-        owners, coordinates = _features(texts)
-        return pa.array(_sigmoid(np.bincount(owners, self._weights[coordinates], len(texts)) + self._weights[_BIAS]))
-
-
 @dataclass(frozen=True)
 class Ftrl:
-    """The learner's settings, named as in the paper. Its state is two sums per coordinate, `z` and `n`."""
+    """The learner's settings, the first four named as in the paper. Its state is two sums per coordinate, `z` and `n`.
+
+    Only `telling_features` get a coordinate; given few labels, the learner would otherwise explain
+    each example by its own rare words. `max_features` bounds all that is collected and broadcast,
+    at 16 bytes a feature.
+    """
 
-    alpha: float = 3.0
+    alpha: float = 4.0
     beta: float = 1.0
-    l1: float = 6.0
+    l1: float = 4.0
     l2: float = 0.0
-    epochs: int = 3
+    epochs: int = 4
     shard_examples: int = 5_000
+    max_features: int = 500_000
+    min_lift: float = 4.0
+    min_evidence: float = 8.0
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
         return (z.clip(-self.l1, self.l1) - z) / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
-    def update(self, state: np.ndarray, coordinates: np.ndarray, label: int) -> None:
-        """Learn from one example, whose features all have the value 1."""
+    def update(self, state: np.ndarray, coordinates: np.ndarray, label: int, values: np.ndarray | float = 1.0) -> None:
+        """Learn from one example, which has the given values at the given coordinates."""
         z, n = state[0, coordinates], state[1, coordinates]
         weights = self.weights(z, n)
-        gradient = _sigmoid(weights.sum()) - label
+        gradient = (_sigmoid((weights * values).sum()) - label) * values
         grown = n + gradient * gradient
         state[0, coordinates] = z + gradient - (np.sqrt(grown) - np.sqrt(n)) / self.alpha * weights
         state[1, coordinates] = grown
@@ -124,22 +103,26 @@ class Ftrl:
     ) -> ToxicityModel:
         """Fit a model to the texts of at most `max_examples` labels (`doc_id`, `toxic` as 0 or 1).
 
-        Labels with a null, or without a document, are ignored, and repeated rows count once. With no
-        examples every text scores 0.5. Shards and their order come from hashes, so the model
-        doesn't depend on how the tables are partitioned.
+        Labels with a null, or without a document, are ignored, and equal texts with equal labels count
+        once. With no examples every text scores 0.5. Shards and their order come from hashes, so
+        the model doesn't depend on how the tables are partitioned.
         """
-        sample = label_sample(labels.select("doc_id", F.col("toxic").cast("int")), max_examples, seed)
+        sample = label_sample(labels.select("doc_id", F.col("toxic").cast("int").alias("label")), max_examples, seed)
         texts = docs.select("doc_id", unicode_text().alias("text"))
-        state = np.zeros((2, _BIAS + 1), np.float32)
-        limit_batches(docs.sparkSession)
         with Workspace(docs.sparkSession) as work:
-            examples = work.store(texts.join(F.broadcast(sample), "doc_id").distinct())
+            labelled = work.store(texts.join(F.broadcast(sample), "doc_id").select("text", "label").distinct())
+            hashes = telling_features(labelled, self.max_features, self.min_lift, self.min_evidence)
+            vector = per_text(partial(_vectors, Vocabulary(docs.sparkSession, hashes)), _VECTOR, F.col("text"))
+            examples = labelled.select(F.xxhash64("text", "label").alias("example"), "label", vector.alias("vector"))
+            examples = work.store(examples, replacing=labelled)
+
+            state = np.zeros((2, len(hashes)), np.float32)
             shards = math.ceil(examples.count() / self.shard_examples)
             for epoch in range(self.epochs if shards else 0):
-                order = F.xxhash64(F.lit(seed), F.lit(epoch), *examples.columns)
+                order = F.xxhash64(F.lit(seed), F.lit(epoch), "example")
                 self._run_epoch(state, examples.withColumn("order", order), shards)
         weights = self.weights(*state)
-        return ToxicityModel(np.flatnonzero(weights), weights[weights != 0])
+        return ToxicityModel(hashes[weights != 0], weights[weights != 0])
 
     def _run_epoch(self, state: np.ndarray, examples: DataFrame, shards: int) -> None:
         """Move each coordinate to the mean of where the shards took it, weighted by the evidence that each saw."""
@@ -161,12 +144,10 @@ class Ftrl:
     def _learn(self, start: Broadcast, shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = start.value.copy()
         for batch in shard:
-            for part in batches.slices(batches.byte_view(batch["text"])[1]):
-                labels = batch["toxic"][part].to_pylist()
-                owners, coordinates = _features(batch["text"][part])
-                examples = np.split(coordinates, np.searchsorted(owners, np.arange(1, len(labels))))
-                for example, label in zip(examples, labels):
-                    self.update(state, np.append(example, _BIAS), label)
+            owners, coordinates, values = batches.unnest(batch["vector"], "coordinate", "value")
+            edges = np.searchsorted(owners, np.arange(len(batch) + 1))
+            for label, first, end in zip(batch["label"].to_pylist(), edges, edges[1:]):
+                self.update(state, coordinates[first:end], label, values[first:end])
         seen = np.flatnonzero(state[1] > start.value[1]).astype(np.int32)
         z, n = state[:, seen]
         position, evidence = z / (self.beta + np.sqrt(n)), n - start.value[1, seen]

@@ -8,6 +8,7 @@ import pytest
 from tallyhouse.llm.documents import read
 from tallyhouse.llm.queries import toxicity_scores
 from tallyhouse.llm.toxicity import Ftrl, ToxicityModel, drop_toxic, score_toxicity
+from tallyhouse.llm.word_features import BIASES
 from tests.comparison import assert_rows
 from tests.llm import corpus
 
@@ -69,6 +70,32 @@ def test_odd_rows_stay_and_an_insult_at_the_end_of_a_long_text_is_seen(spark, mo
     assert_rows(drop_toxic(docs, model), [(*row, *corpus.CLASHING) for row in rows])
 
 
+def test_a_clean_text_with_millions_of_features_collects_no_weight_by_accident(spark, model):
+    book = " ".join(f"w{number}" for number in range(700_000))
+    blank, long = score_toxicity(corpus.table(spark, [(1, ""), (2, book)]), model).select("score").collect()
+    assert long.score == blank.score < 0.5
+
+
+def test_a_word_is_told_from_its_repetition(spark):
+    # Made-up texts, in which "turnip" is harmless once and an insult three times.
+    rng = random.Random(16)
+
+    def text(toxic):
+        return " ".join(rng.sample(corpus.words(rng, 30) + ["turnip"] * (3 if toxic else rng.random() < 0.15), 30))
+
+    docs = corpus.table(spark, [(doc_id, text(doc_id % 2)) for doc_id in range(400)])
+    learned = Ftrl().train(docs, corpus.table(spark, [(doc_id, doc_id % 2) for doc_id in range(400)], LABELS))
+    unseen = corpus.table(spark, [(1, "a turnip"), (2, "turnip a b c turnip d e f turnip")])
+    assert_rows(drop_toxic(unseen, learned), [(1, "a turnip")])
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_examples_of_one_kind_teach_only_the_bias(spark, label):
+    docs = corpus.table(spark, [(doc_id, f"the same words {doc_id}") for doc_id in range(20)])
+    learned = Ftrl().train(docs, corpus.table(spark, [(doc_id, label) for doc_id in range(20)], LABELS))
+    assert learned.coordinates.tolist() == [BIASES[0]] and (learned.weights[0] > 0) == label
+
+
 def test_without_examples_every_text_scores_a_half(spark):
     blank = Ftrl().train(corpus.table(spark, []), corpus.table(spark, [], LABELS))
     scored = score_toxicity(corpus.table(spark, [(1, "any"), (2, None)]), blank)
@@ -82,4 +109,4 @@ def test_held_out_accuracy_on_sample_documents(spark, data_dir):
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
     clean, toxic = (np.array([row.score for row in rows if row.held_out and row.toxic == label]) for label in (0, 1))
     assert (toxic[:, None] > clean).mean() > 0.95
-    assert (toxic >= 0.7).mean() > 0.75 and (clean >= 0.7).mean() < 0.01
+    assert (toxic >= 0.7).mean() > 0.85 and (clean >= 0.7).mean() < 0.01

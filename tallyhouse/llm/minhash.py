@@ -66,9 +66,9 @@ def similar_groups(work: Workspace, members: DataFrame, sets: DataFrame, thresho
     grouped = members.where(F.col("size") > 2).join(groups, "node", "left")
     grouped = work.store(grouped.select("bucket", "node", F.coalesce("group", "node").alias("group")))
     divided = grouped.groupBy("bucket").agg((F.min("group") != F.max("group")).alias("divided")).where("divided")
-    unsettled = skewed_join(grouped, divided, "bucket").select("node", "group").distinct()
+    unsettled = work.store(skewed_join(grouped, divided, "bucket").select("node", "group").distinct())
 
-    profiles = work.store(_profiles(work, unsettled.join(sets, "node")))
+    profiles = work.store(_profiles(work, _with_partners(unsettled, spokes).join(sets, "node")))
     kinds = profiles.groupBy("kind").agg(F.min(F.struct("node", "group", "size", "shared")).alias("first"))
     kinds = work.store(kinds.select("kind", "first.*"))
     links = work.store(_verified(_pairs_across_groups(work, kinds, threshold), sets, threshold))
@@ -91,16 +91,25 @@ def _least_overlap(size: Column, other_size: Column, threshold: float) -> Column
     return (size + other_size) * (threshold / (1 + threshold)) - _SLACK
 
 
+def _with_partners(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """The `nodes` with their `group`, and with a null group all others that are linked to one of them."""
+    ends = links.select("node", "other").union(links.select("other", "node"))
+    partners = skewed_join(ends, nodes, "node").select(F.col("other").alias("node")).distinct()
+    return nodes.join(partners, "node", "full")
+
+
 def _profiles(work: Workspace, nodes: DataFrame) -> DataFrame:
     """Each node's `size`, the elements that it has `shared` with any other node, rarest first, and its `kind`.
 
-    Nodes of one kind differ only in elements that no other has, so they are equally similar to any third.
+    Nodes of one kind differ only in elements that no other of the `nodes` has, so they are equally similar
+    to any third of them. A kind can share its links only if their other ends are among the `nodes` too.
+    Those without a `group` are there just for that: their elements are counted, but they get no profile.
     """
     elements = work.store(nodes.select("node", "group", F.explode("elements").alias("element")))
     frequencies = elements.groupBy("element").count().where(F.col("count") > 1)
     shared = F.sort_array(F.collect_list(F.when(F.isnotnull("count"), F.struct("count", "element")))).element
     return (
-        skewed_join(elements, frequencies, "element", "left")
+        skewed_join(elements.where(F.isnotnull("group")), frequencies, "element", "left")
         .groupBy("node", "group")
         .agg(F.count("*").alias("size"), shared.alias("shared"))
         .where(F.size("shared") > 0)

@@ -93,6 +93,30 @@ def test_a_large_family_without_its_original_is_not_paired_up(spark, monkeypatch
     assert paired == [8]
 
 
+def test_a_link_outside_the_bucket_is_not_lent_to_unlike_members(spark):
+    sets, buckets = {}, []
+    # Three sets share a passage and a bucket, and the first has a near copy in another. Either can be its hub.
+    for first, copy_is_hub in ((0, False), (10, True)):
+        origin, copy = 1000 * first, first + 3
+        for at in range(3):
+            own = origin + 56 + 60 * at
+            sets[first + at] = {*range(origin, origin + 56), *range(own, own + 60)}
+        sets[copy] = variant(copy, 116, 80, origin)
+        buckets += [[first, first + 1, first + 2], [first, copy]]
+        if copy_is_hub:
+            sets[copy + 1] = set(range(origin + 500, origin + 600))
+            buckets += [[copy, copy + 1]] * 2
+    rows = [(node, bucket, len(nodes)) for bucket, nodes in enumerate(buckets) for node in nodes]
+    members = corpus.table(spark, rows, "node long, bucket long, size long")
+    elements = corpus.table(spark, [(node, list(sets[node])) for node in sets], "node long, elements array<long>")
+
+    firsts = corpus.components(sorted(sets), lambda one, other: is_similar(sets[one], sets[other]))
+    expected = [(node, first) for node, first in firsts.items() if node != first]
+    assert expected == [(3, 0), (13, 10)]
+    with Workspace(spark) as work:
+        assert_rows(similar_groups(work, members, elements, 0.8), expected)
+
+
 def test_clusters_passages_and_odd_rows(spark):
     rng = random.Random(7)
     chain, hub, passage = [corpus.prose(rng, 90)], corpus.prose(rng, 70), corpus.prose(rng, 51)

@@ -20,7 +20,8 @@ from tallyhouse.storage.scratch import Workspace
 _PARAGRAPHS = "array<struct<first: long, end: long, digest: binary, buckets: array<long>>>"
 _SKETCH = f"struct<paragraphs: {_PARAGRAPHS}, anchors: {passages.ANCHORS}>"
 _OUTCOME = "struct<text: binary, n_words: long, n_removed_words: long, removed: array<struct<start: long, end: long>>>"
-_PLACE = [*KEY, "first", "end"]
+# Ordered by their ends, a line that repeats within a short text comes before that whole text.
+_PLACE = [*KEY, "end", "first"]
 
 
 @dataclass(frozen=True)
@@ -28,6 +29,8 @@ class RepeatRule:
     """What counts as a repeat. Words end at ASCII white space, and A-Z match a-z.
 
     A paragraph is a line of at least `min_words` words; shorter lines recur for ordinary reasons.
+    A whole text of fewer than `passage_words` words is a paragraph as well, though never a repeat of
+    its own lines. If it has no room for a shingle, it matches only its exact copies.
     Paragraphs are linked if the Jaccard similarity of their shingles reaches `threshold`, and a
     cluster is all that links connect. The bands are tuned to find a link at the very threshold with
     probability `recall`, which makes closer ones all but certain. A run of `passage_words` words that
@@ -92,7 +95,7 @@ def _cut(docs: DataFrame, rule: RepeatRule) -> DataFrame:
 def _later_copies(
     work: Workspace, texts: DataFrame, paragraphs: DataFrame, sketcher: "_Sketcher", threshold: float
 ) -> DataFrame:
-    """The place of every paragraph but the first of its cluster, with the id of that `source`."""
+    """The place of every paragraph that lies wholly after the first of its cluster, with the id of that `source`."""
     # Equal paragraphs become one node, named by its earliest place, so the smallest node of a cluster is what stays.
     nodes = paragraphs.groupBy("digest").agg(
         F.min(F.struct(*_PLACE)).alias("node"), F.count("*").alias("copies"), F.first("buckets").alias("buckets")
@@ -108,7 +111,9 @@ def _later_copies(
 
     clustered = nodes.join(roots, "node", "left").where((F.col("copies") > 1) | F.isnotnull("root"))
     placed = skewed_join(paragraphs, clustered.select("digest", F.coalesce("root", "node").alias("kept")), "digest")
-    return placed.where(F.struct(*_PLACE) != F.col("kept")).select(*_PLACE, F.col("kept.id").alias("source"))
+    elsewhere = (F.col("id") != F.col("kept.id")) | (F.col("variant") != F.col("kept.variant"))
+    later = placed.where(elsewhere | (F.col("first") >= F.col("kept.end")))
+    return later.select(*_PLACE, F.col("kept.id").alias("source"))
 
 
 def _collisions(work: Workspace, nodes: DataFrame) -> DataFrame:
@@ -141,19 +146,18 @@ class _Sketcher:
 
     def sketch(self, texts: pa.Array) -> pa.Array:
         words = Words(texts, NON_SPACE)
-        edges = np.flatnonzero(_opens_line(words))
-        long_enough = np.diff(edges) >= self.min_words
-        firsts, ends = edges[:-1][long_enough], edges[1:][long_enough]
+        firsts, ends = self._paragraphs(words)
         owners = words.owners[firsts]
 
-        shingles, offsets = self._shingles(words, firsts, ends)
+        has_shingles = ends - firsts >= self.shingle_words
+        shingles, offsets = self._shingles(words, firsts[has_shingles], ends[has_shingles])
         buckets = self.banding.buckets(shingles, offsets[:-1])
         digests = [xxhash.xxh3_128_digest(words.hashes[first:end]) for first, end in zip(firsts, ends)]
         paragraphs = batches.structs(
             first=firsts - words.offsets[owners],
             end=ends - words.offsets[owners],
             digest=pa.array(digests, pa.binary()),
-            buckets=batches.lists(np.arange(len(firsts) + 1) * self.banding.bands, buckets.ravel()),
+            buckets=batches.lists(batches.offsets_of(has_shingles) * self.banding.bands, buckets.ravel()),
         )
         return batches.structs(
             paragraphs=batches.lists_by_owner(owners, len(texts), paragraphs), anchors=self.passages.anchors(words)
@@ -166,6 +170,14 @@ class _Sketcher:
         shingles, offsets = self._shingles(words, words.offsets[owners] + firsts, words.offsets[owners] + ends)
         return batches.lists_by_owner(owners, len(texts), batches.lists(offsets, shingles.view(np.int64)))
 
+    def _paragraphs(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The first word and the end of each long line and each short text, in order and once each."""
+        edges, sizes = np.flatnonzero(_opens_line(words)), np.diff(words.offsets)
+        lines = np.column_stack((edges[:-1], edges[1:]))[np.diff(edges) >= self.min_words]
+        texts = np.column_stack((words.offsets[:-1], words.offsets[1:]))[(sizes > 0) & (sizes < self.passages.length)]
+        spans = np.unique(np.concatenate((lines, texts)), axis=0)
+        return spans[:, 0], spans[:, 1]
+
     def _shingles(self, words: Words, firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         counts = ends - firsts - self.shingle_words + 1
         return gram_hashes(words.hashes, self.shingle_words)[batches.ranges(firsts, counts)], batches.offsets_of(counts)

@@ -25,9 +25,12 @@ def brute_force(rows):
             if len(words) >= 20:
                 shingles[row, first, first + len(words)] = {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
             first += len(words)
+        if 0 < first < 50:
+            words = row[1].encode().lower().split()
+            shingles[row, 0, first] = {tuple(words[at : at + 5]) for at in range(max(first - 4, 1))}
     gone = {row: set() for row in documents}
     for place, kept in corpus.components(list(shingles), lambda a, b: is_similar(shingles[a], shingles[b])).items():
-        if place != kept:
+        if place[0] != kept[0] or place[1] >= kept[2]:
             gone[place[0]].update(range(*place[1:]))
 
     seen, kept_words = set(), {}
@@ -161,5 +164,35 @@ def test_stripping_keeps_the_layout_and_the_columns(spark):
     assert_rows(stripped, [*expected, (8, None, None)])
 
 
+def test_a_short_text_is_one_paragraph_and_its_long_lines_still_count(spark):
+    rng = random.Random(9)
+    brief, line, opening, closing, twice, rest = (corpus.prose(rng, size) for size in (9, 25, 30, 30, 24, 15))
+    verses = "\n".join(corpus.prose(rng, 7) for _ in range(7))
+    before_and_after = [
+        (brief, brief),
+        (brief, ""),
+        ("Two words", "Two words"),
+        ("two\nWORDS", ""),
+        ("Two others", "Two others"),
+        (verses, verses),
+        (verses, ""),
+        (f"{verses}x", ""),
+        (f"{line}\n{brief}", f"{line}\n{brief}"),
+        (f"{line}\n{brief}", ""),
+        (f"{rest}\n{line}", rest),
+        # A text is no repeat of its own line, however similar the two are.
+        (f"{opening}\nFoot", f"{opening}\nFoot"),
+        (f"{opening} Foot", ""),
+        (f"Head\n{closing}", f"Head\n{closing}"),
+        (f"Head\n{twice}\n{twice}", f"Head\n{twice}"),
+        (" ", " "),
+        (" ", " "),
+    ]
+    rows = list(enumerate(before for before, _ in before_and_after))
+    expected = list(enumerate(after for _, after in before_and_after))
+    assert list(brute_force(rows).values()) == [text.encode().split() for _, text in expected]
+    assert_rows(remove_repeated_paragraphs(corpus.table(spark, rows)).select("doc_id", "text"), expected)
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_paragraphs(corpus.table(spark, [])).collect() == []

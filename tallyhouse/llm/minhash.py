@@ -58,8 +58,10 @@ def similar_groups(work: Workspace, members: DataFrame, sets: DataFrame, thresho
     around one hub are searched for more links.
     """
     weights = members.groupBy("node").agg(F.sum("size").alias("weight"))
-    hubs = members.join(weights, "node").groupBy("bucket").agg(F.max(F.struct("weight", "node")).alias("hub"))
-    spokes = skewed_join(members, hubs, "bucket").select("node", F.col("hub.node").alias("other"), "hub.weight")
+    # A node recurs in every band, so the members' files are small enough to broadcast long after their rows aren't.
+    shuffled = members.hint("merge")
+    hubs = shuffled.join(weights, "node").groupBy("bucket").agg(F.max(F.struct("weight", "node")).alias("hub"))
+    spokes = skewed_join(shuffled, hubs, "bucket").select("node", F.col("hub.node").alias("other"), "hub.weight")
     spokes = work.store(_verified(spokes.where(F.col("node") != F.col("other")), sets, threshold))
 
     groups = spokes.groupBy("node").agg(F.max(F.struct("weight", "other")).other.alias("group"))

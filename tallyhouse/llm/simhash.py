@@ -114,7 +114,8 @@ def hamming_links(work: Workspace, fingerprints: DataFrame, max_distance: int, m
         probes = _ball(_halve(probes, width), width, max_distance).withColumn("cell", _cell("probe", width))
         crowded = entries.groupBy(*_CELL).count().where(F.col("count") > max(max_cell_size, 2))
         crowded = work.store(crowded.select(*_CELL))
-        matches = skewed_join(probes, skewed_join(entries, crowded, _CELL, "left_anti"), _CELL)
+        # The planner sizes the probes as they were before they multiplied, and would broadcast them without the hint.
+        matches = skewed_join(probes.hint("merge"), skewed_join(entries, crowded, _CELL, "left_anti"), _CELL)
         links.append(work.store(matches.where(distance.between(1, max_distance)).select("fingerprint", "match")))
         if crowded.isEmpty():
             break

@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from tallyhouse.catalog import jobs
 from tallyhouse.plans import schema
@@ -25,19 +24,6 @@ def warehouse(spark, small_dir):
     return new_warehouse(spark, small_dir, *schema.DIMENSIONS)
 
 
-@pytest.fixture
-def written_plans(monkeypatch):
-    """The plan of everything that gets written, so of every intermediate table too."""
-    plans, write = [], DataFrameWriter.parquet
-
-    def record_and_write(writer, *arguments, **options):
-        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
-        write(writer, *arguments, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
-    return plans
-
-
 @pytest.mark.parametrize("spec", schema.TABLES, ids=lambda spec: spec.name)
 def test_no_load_forces_a_broadcast_a_single_task_or_python(warehouse, written_plans, spec):
     warehouse.draft(spec)

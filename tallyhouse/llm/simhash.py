@@ -88,13 +88,15 @@ def _groups(docs: DataFrame, shingle_words: int, max_distance: int, max_cell_siz
         # Copies of any number become one node, which sorts by its first document.
         nodes = work.store(signed.groupBy("fingerprint").agg(F.min(F.struct(*KEY, "fingerprint")).alias("node")))
         links = hamming_links(work, nodes.select("fingerprint"), max_distance, max_cell_size)
-        links = skewed_join(skewed_join(links, nodes, "fingerprint"), nodes.toDF("match", "other"), "match")
+        # There is a node for nearly every document, so these joins must not broadcast either side.
+        links = skewed_join(links.hint("merge"), nodes, "fingerprint")
+        links = skewed_join(links.hint("merge"), nodes.toDF("match", "other"), "match")
         roots = connected_components(links, "node", "other")
 
         firsts = nodes.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("first"))
         is_first = (F.col("first.id") == F.col("id")) & (F.col("first.variant") == F.col("variant"))
         named = {"component_id": doc_id_of(F.col("first.id")), "is_first": is_first}
-        return work.keep(skewed_join(signed, firsts, "fingerprint").withColumns(named).drop("first"))
+        return work.keep(skewed_join(signed.hint("merge"), firsts, "fingerprint").withColumns(named).drop("first"))
 
 
 def hamming_links(work: Workspace, fingerprints: DataFrame, max_distance: int, max_cell_size: int) -> DataFrame:

@@ -63,5 +63,10 @@ def test_no_link_is_missed_however_crowded_the_cells(spark, max_distance, max_ce
     assert {tuple(sorted(end % (1 << 64) for end in link)) for link in links} == expected
 
 
+def test_no_table_of_all_fingerprints_is_broadcast(spark, rows, written_plans):
+    near_duplicate_groups(corpus.table(spark, rows))
+    assert set(re.findall(r"(\w+Join) \[(?:fingerprint|match)#", "".join(written_plans))) == {"SortMergeJoin"}
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(corpus.table(spark, [])).collect() == []

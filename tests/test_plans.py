@@ -7,6 +7,7 @@ import pytest
 from tallyhouse.catalog import jobs
 from tallyhouse.plans import schema
 from tallyhouse.plans.warehouse import new_warehouse, preview
+from tallyhouse.sizing import estimated_bytes
 from tallyhouse.sources.extracts import Extracts
 from tests.comparison import final_plan
 
@@ -57,3 +58,11 @@ def test_the_online_filter_and_the_column_choice_reach_the_scan(spark, small_dir
 
 def test_top_products_are_limited_before_the_shuffle(spark, small_dir):
     assert re.search("WindowGroupLimit .* Partial", final_plan(jobs()["top_products_per_territory"](spark, small_dir)))
+
+
+def test_a_key_check_does_not_broadcast_the_keys_of_a_large_parent(warehouse, settings, written_plans):
+    smaller = min(estimated_bytes(warehouse.read(parent)) for parent in schema.FACT_INTERNET_SALES.parents)
+    limits = {"spark.sql.autoBroadcastJoinThreshold": smaller - 1, "spark.sql.adaptive.autoBroadcastJoinThreshold": -1}
+    with settings(limits):
+        warehouse.load(schema.FACT_INTERNET_SALES, strict=True)
+    assert "Broadcast" not in written_plans[-1]

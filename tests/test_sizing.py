@@ -12,6 +12,7 @@ from tests.comparison import assert_matches_sql
 JOBS_ON_ORDER_LINES = [
     "product_sales_rollup",
     "build_warehouse_strict",
+    "check_primary_key",
 ]
 
 

@@ -14,6 +14,7 @@ JOBS_ON_ORDER_LINES = [
     "build_warehouse_strict",
     "check_primary_key",
     "fact_internet_sales",
+    "build_warehouse",
 ]
 
 

@@ -5,10 +5,12 @@ import re
 import pytest
 
 from tallyhouse.catalog import jobs
+from tallyhouse.operators.constraints import missing_parents
 from tallyhouse.plans import schema
 from tallyhouse.plans.warehouse import new_warehouse, preview
 from tallyhouse.sizing import estimated_bytes
 from tallyhouse.sources.extracts import Extracts
+from tallyhouse.storage.scratch import materialize
 from tests.comparison import final_plan
 
 UNSCALABLE = re.compile("CartesianProduct|Broadcast|Exchange SinglePartition|EvalPython")
@@ -66,3 +68,10 @@ def test_a_key_check_does_not_broadcast_the_keys_of_a_large_parent(warehouse, se
     with settings(limits):
         warehouse.load(schema.FACT_INTERNET_SALES, strict=True)
     assert "Broadcast" not in written_plans[-1]
+
+
+def test_nor_are_a_large_parents_keys_broadcast_to_name_the_missing_ones(warehouse, settings, written_plans):
+    parent, key = warehouse.read(schema.DIM_PRODUCT_SALES), schema.DIM_PRODUCT_SALES.key
+    with settings({"spark.sql.autoBroadcastJoinThreshold": estimated_bytes(parent) - 1}):
+        assert materialize(missing_parents(parent, key, parent, key)).isEmpty()
+    assert "Broadcast" not in written_plans[-1]

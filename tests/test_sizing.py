@@ -15,6 +15,7 @@ JOBS_ON_ORDER_LINES = [
     "check_primary_key",
     "fact_internet_sales",
     "build_warehouse",
+    "check_foreign_key",
 ]
 
 

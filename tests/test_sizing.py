@@ -16,6 +16,7 @@ JOBS_ON_ORDER_LINES = [
     "fact_internet_sales",
     "build_warehouse",
     "check_foreign_key",
+    "rejection_summary",
 ]
 
 

@@ -17,6 +17,7 @@ JOBS_ON_ORDER_LINES = [
     "build_warehouse",
     "check_foreign_key",
     "rejection_summary",
+    "check_length",
 ]
 
 

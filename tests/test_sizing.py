@@ -18,6 +18,7 @@ JOBS_ON_ORDER_LINES = [
     "check_foreign_key",
     "rejection_summary",
     "check_length",
+    "build_from_flat_sources",
 ]
 
 

@@ -75,3 +75,9 @@ def test_nor_are_a_large_parents_keys_broadcast_to_name_the_missing_ones(warehou
     with settings({"spark.sql.autoBroadcastJoinThreshold": estimated_bytes(parent) - 1}):
         assert materialize(missing_parents(parent, key, parent, key)).isEmpty()
     assert "Broadcast" not in written_plans[-1]
+
+
+def test_the_order_lines_are_not_shuffled_to_meet_a_small_catalog(warehouse, settings, written_plans):
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        warehouse.draft(schema.DIM_PRODUCT_SALES)
+    assert "hashpartitioning(product_id" not in written_plans[-1]

@@ -20,6 +20,7 @@ JOBS_ON_ORDER_LINES = [
     "check_length",
     "build_from_flat_sources",
     "dim_product_sales",
+    "allocate_order_totals",
 ]
 
 

@@ -20,7 +20,7 @@ from tallyhouse.llm.columns import per_text, united, utf8
 from tallyhouse.llm.documents import KEY, doc_id_of, keyed_texts, unpack, with_findings
 from tallyhouse.llm.hashing import ALPHANUMERIC, Anchors, Words, window_anchors
 from tallyhouse.operators.joins import skewed_join
-from tallyhouse.storage.scratch import Workspace
+from tallyhouse.storage.scratch import Workspace, materialize
 
 WINDOW_WORDS = 13
 MIN_PERCENT = 5
@@ -53,8 +53,9 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that `find_contamination` doesn't call contaminated, unchanged."""
     found = _contamination(docs, benchmark, window, min_percent)
-    judged = with_findings(docs, found.where("contaminated").select(*KEY, "contaminated").distinct())
-    return unpack(judged.where(F.isnull("contaminated")), {})
+    # Once the planner knows how few these are, it needn't shuffle the texts to drop them.
+    contaminated = materialize(found.where("contaminated").select(*KEY, "contaminated").distinct())
+    return unpack(with_findings(docs, contaminated).where(F.isnull("contaminated")), {})
 
 
 def _contamination(docs: DataFrame, benchmark: DataFrame, window: int, min_percent: int) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from tallyhouse.llm.decontamination import drop_contaminated, find_contamination
 from tallyhouse.llm.queries import benchmark_overlap
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, final_plan
 from tests.llm import corpus
 
 ITEMS = "item_id long, text string"
@@ -71,5 +71,12 @@ def test_only_contaminated_rows_are_dropped(spark):
     assert_rows(kept, clean)
 
 
+def test_the_texts_are_not_shuffled_to_drop_a_few_of_many(spark, settings):
+    docs = corpus.table(spark, [(doc_id, f"text {doc_id}") for doc_id in range(20_000)])
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        kept = drop_contaminated(docs, corpus.table(spark, [(1, "text 7")], ITEMS))
+        assert "Exchange hashpartitioning" not in final_plan(kept) and kept.count() == 19_999
+
+
 def test_an_empty_table(spark):
     assert find_contamination(corpus.table(spark, []), corpus.table(spark, [(1, "a b")], ITEMS)).collect() == []

@@ -7,6 +7,7 @@ import pytest
 from tallyhouse.catalog import jobs
 from tallyhouse.operators.constraints import missing_parents
 from tallyhouse.plans import schema
+from tallyhouse.plans.contacts import rival_contacts
 from tallyhouse.plans.warehouse import new_warehouse, preview
 from tallyhouse.sizing import estimated_bytes
 from tallyhouse.sources.extracts import Extracts
@@ -81,3 +82,9 @@ def test_the_order_lines_are_not_shuffled_to_meet_a_small_catalog(warehouse, set
     with settings({"spark.sql.autoBroadcastJoinThreshold": "100k"}):
         warehouse.draft(schema.DIM_PRODUCT_SALES)
     assert "hashpartitioning(product_id" not in written_plans[-1]
+
+
+def test_rival_contacts_do_not_broadcast_the_ids_of_many_customers(warehouse, settings, written_plans):
+    with settings({"spark.sql.autoBroadcastJoinThreshold": estimated_bytes(warehouse.extracts["sales_customer"]) - 1}):
+        materialize(rival_contacts(warehouse.extracts))
+    assert "Broadcast" not in written_plans[-1]

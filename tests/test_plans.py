@@ -9,6 +9,7 @@ from tallyhouse.operators.constraints import missing_parents
 from tallyhouse.plans import schema
 from tallyhouse.plans.contacts import rival_contacts
 from tallyhouse.plans.warehouse import new_warehouse, preview
+from tallyhouse.quality import warehouse_checks
 from tallyhouse.sizing import estimated_bytes
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.storage.scratch import materialize
@@ -88,3 +89,11 @@ def test_rival_contacts_do_not_broadcast_the_ids_of_many_customers(warehouse, se
     with settings({"spark.sql.autoBroadcastJoinThreshold": estimated_bytes(warehouse.extracts["sales_customer"]) - 1}):
         materialize(rival_contacts(warehouse.extracts))
     assert "Broadcast" not in written_plans[-1]
+
+
+def test_rejections_are_summed_up_without_grouping_them_by_key(spark, messy_dir):
+    loaded = new_warehouse(spark, messy_dir, schema.DIM_PRODUCT_SALES)
+    for spec in schema.TABLES:
+        loaded.table(spec).create()
+    plan = final_plan(warehouse_checks.rejection_summary(loaded))
+    assert plan.count("Exchange") == 1 and "sales_order_id" not in plan

@@ -6,7 +6,7 @@ import pytest
 
 from tallyhouse.catalog import jobs
 from tallyhouse.operators.constraints import missing_parents
-from tallyhouse.plans import schema
+from tallyhouse.plans import facts, schema
 from tallyhouse.plans.contacts import rival_contacts
 from tallyhouse.plans.warehouse import new_warehouse, preview
 from tallyhouse.quality import warehouse_checks
@@ -97,3 +97,17 @@ def test_rejections_are_summed_up_without_grouping_them_by_key(spark, messy_dir)
         loaded.table(spec).create()
     plan = final_plan(warehouse_checks.rejection_summary(loaded))
     assert plan.count("Exchange") == 1 and "sales_order_id" not in plan
+
+
+def test_a_few_job_titles_go_to_the_roles_and_not_the_reverse(spark, settings, written_plans):
+    def titled(count, *columns):
+        return materialize(spark.range(count).selectExpr("concat('Title ', id % 5) AS job_title", *columns))
+
+    roles = titled(20_000, "id AS job_role_id", "id div 5 AS department_id")
+    employees = titled(200_000, "xxhash64(id) AS employee_id")
+    managers = spark.range(1).selectExpr("id AS manager_id", "id AS department_id", "'Ann' AS manager_name")
+    departments = spark.range(1).selectExpr("id AS department_id", "'Sales' AS department_name")
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        fact = facts.fact_man_power(managers, employees, departments, roles)
+    assert set(re.findall(r"BroadcastHashJoin \[title_key.*Build(\w+)", "".join(written_plans))) == {"Right"}
+    assert [row.number_of_employees for row in fact.collect()] == [40_000] * 5

@@ -111,3 +111,8 @@ def test_a_few_job_titles_go_to_the_roles_and_not_the_reverse(spark, settings, w
         fact = facts.fact_man_power(managers, employees, departments, roles)
     assert set(re.findall(r"BroadcastHashJoin \[title_key.*Build(\w+)", "".join(written_plans))) == {"Right"}
     assert [row.number_of_employees for row in fact.collect()] == [40_000] * 5
+
+
+def test_no_task_counts_the_long_values_of_several_tables(warehouse, written_plans):
+    materialize(warehouse_checks.length_violations(warehouse))
+    assert max(plan.count("hashpartitioning(column_name") for plan in written_plans) == 1

@@ -116,3 +116,8 @@ def test_a_few_job_titles_go_to_the_roles_and_not_the_reverse(spark, settings, w
 def test_no_task_counts_the_long_values_of_several_tables(warehouse, written_plans):
     materialize(warehouse_checks.length_violations(warehouse))
     assert max(plan.count("hashpartitioning(column_name") for plan in written_plans) == 1
+
+
+def test_a_refresh_does_not_sort_rows_to_find_those_of_the_touched_orders(spark, messy_dir, written_plans):
+    jobs()["refresh_internet_sales"](spark, messy_dir)
+    assert re.findall(r"(\w+Join) .*Left(?:Semi|Anti)", written_plans[-1]) == ["ShuffledHashJoin"] * 2

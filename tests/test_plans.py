@@ -7,6 +7,7 @@ import pytest
 from tallyhouse.catalog import jobs
 from tallyhouse.operators.constraints import missing_parents
 from tallyhouse.plans import facts, schema
+from tallyhouse.plans.build import build_warehouse, table_counts
 from tallyhouse.plans.contacts import rival_contacts
 from tallyhouse.plans.warehouse import new_warehouse, preview
 from tallyhouse.quality import warehouse_checks
@@ -121,3 +122,24 @@ def test_no_task_counts_the_long_values_of_several_tables(warehouse, written_pla
 def test_a_refresh_does_not_sort_rows_to_find_those_of_the_touched_orders(spark, messy_dir, written_plans):
     jobs()["refresh_internet_sales"](spark, messy_dir)
     assert re.findall(r"(\w+Join) .*Left(?:Semi|Anti)", written_plans[-1]) == ["ShuffledHashJoin"] * 2
+
+
+def test_a_build_does_not_join_the_staff_tables_for_each_dimension(spark, small_dir, target, written_plans):
+    build_warehouse(spark, small_dir, target)
+    assert len(re.findall("FileScan .*employee_department_history", "".join(written_plans))) == 2
+
+
+def test_the_products_of_freshly_loaded_lines_are_listed_from_their_catalog(spark, small_dir, settings, written_plans):
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        new_warehouse(spark, small_dir, schema.FACT_INTERNET_SALES)
+    (codebook,) = (plan for plan in written_plans if "_code#" in plan)
+    assert "dim_product_sales" not in codebook
+
+
+def test_counting_reads_no_stored_row(spark, messy_dir):
+    loaded = new_warehouse(spark, messy_dir, schema.DIM_PRODUCT_SALES, schema.DIM_EMPLOYEE)
+    for spec in schema.TABLES:
+        loaded.table(spec).create()
+    plan = final_plan(table_counts(loaded))
+    assert plan.count("PushedAggregation: [COUNT(*)]") == 2 and not re.search("FileScan .*outcome=stored", plan)
+    assert spark.conf.get("spark.sql.sources.useV1SourceList", None) is None

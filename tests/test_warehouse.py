@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.catalog import sql_definition
 from tallyhouse.functions.dates import DateRange
+from tallyhouse.operators import codebook
 from tallyhouse.plans import schema
 from tallyhouse.plans.build import REFUSALS_TABLE, broken_rules, build_warehouse, table_counts
 from tallyhouse.plans.contacts import RIVAL_CONTACTS_TABLE
@@ -22,7 +23,7 @@ from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.staging import stage_sources
 from tallyhouse.storage.table import read_table
 from tests.comparison import assert_matches_sql, assert_rows, data_files
-from tests.samples import small_company, write_extracts
+from tests.samples import messy_company, small_company, write_extracts
 
 SMALL_COUNTS = {
     "dim_employee": 7,
@@ -120,6 +121,29 @@ def test_staged_tables_build_the_same_warehouse(spark, supplied, tmp_path, targe
         assert_rows(rebuilt.table(spec).screened(), supplied.table(spec).screened().collect())
 
 
+def test_shared_steps_change_no_row_despite_nulls_and_repeated_ids(spark, tmp_path):
+    tables = messy_company(seed=1)
+    for name in ("employee", "person", "department"):
+        tables[name] += tables[name][::3]
+    specs = schema.DIM_EMPLOYEE, schema.DIM_MANAGER, schema.DIM_TRAINING, schema.DIM_DEPARTMENT, schema.DIM_JOB_ROLE
+    warehouse = new_warehouse(spark, write_extracts(tmp_path, tables), *specs)
+    for spec in specs:
+        assert_rows(warehouse.table(spec).screened(), warehouse.screened(spec).collect())
+
+
+def test_a_later_load_keeps_a_product_that_the_catalog_lacks(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(codebook, "broadcast_limit", lambda _: 1)
+    monkeypatch.setattr(codebook, "_EXPANSION", 0)
+    fact = schema.FACT_INTERNET_SALES
+    warehouse = new_warehouse(spark, small_dir, fact)
+    assert_rows(warehouse.read(fact).select("product_id", "product_name"), [(10, "Road Bike"), (11, "Helmet")] * 2)
+
+    columns = ["product_id", "sales_order_id", "online_order_flag"]
+    warehouse.insert(schema.DIM_PRODUCT_SALES, spark.createDataFrame([(99, 9001, 1)]), columns)
+    warehouse.load(fact)
+    assert_rows(warehouse.read(fact).select("product_id"), [(10,), (11,), (99,)] * 2)
+
+
 def test_many_emails_and_phones_are_counted_not_crossed(spark, tmp_path):
     # The contacts are made up for the test. Three of the emails are too long, two of them equal.
     emails = [f"{n}@example.com" for n in range(97)] + ["x" * 51, "x" * 51, "y" * 60]

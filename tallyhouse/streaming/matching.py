@@ -49,25 +49,26 @@ class LineMatcher:
         events = lines.select(*UNMATCHED_LINES.columns, F.lit(True).alias("is_line")).unionByName(
             orders.select("sales_order_id", "modified_date", F.lit(False).alias("is_line")), allowMissingColumns=True
         )
-        return batch_writer(events, self.unmatched, self._apply)
+        return batch_writer(events, self.unmatched, self._apply, self._progress_after)
 
     def close(self) -> None:
         """Report the lines that still wait, once both streams have ended."""
         if not self.unmatched.notes().get("closed"):
             self.unmatched.append(self._waiting.read().where("is_line"), closed=True)
 
-    def _apply(self, batch: DataFrame, batch_no: int) -> None:
+    def _apply(self, batch: DataFrame, batch_no: int, reached: dict[str, str | None]) -> None:
         # The waiting rows are replaced last, so a batch that is repeated starts from the same ones.
         if is_applied(self._waiting, batch_no):
             return
         is_line, recorded = F.col("is_line"), F.col("modified_date")
-        reached = self._progress_after(batch)
         events = self._waiting.read().unionByName(batch)
         orders = events.where(~is_line).select(F.col("sales_order_id").alias("order_id"), recorded.alias("ordered"))
         window = F.expr(MATCH_WINDOW)
         same_order = F.col("sales_order_id") == F.col("order_id")
         in_time = recorded.between(F.col("ordered") - window, F.col("ordered") + window)
-        open_lines = events.where(is_line).join(orders, same_order & in_time, "left_anti")
+        # Spark would run an anti join twice over all orders: for the waiting lines and for the new ones.
+        paired = events.where(is_line).join(orders, same_order & in_time, "left")
+        open_lines = paired.where(F.isnull("order_id")).select(*events.columns)
 
         other_stream = F.when(is_line, _timestamp(reached["orders"])).otherwise(_timestamp(reached["lines"]))
         expired = F.coalesce(recorded + window < other_stream, F.lit(False))
@@ -77,15 +78,15 @@ class LineMatcher:
             waiting = lines.unionByName(events.where(~is_line)).where(~expired)
             self._waiting.replace(waiting, batch_no=batch_no, reached=reached)
 
-    def _progress_after(self, batch: DataFrame) -> dict[str, str | None]:
-        """The latest `modified_date` seen in each stream, as text."""
+    def _progress_after(self) -> list[Column]:
+        """Aggregates of the coming batch: the latest `modified_date` seen by then in each stream, as text."""
         before = self._waiting.notes().get("reached", {})
         streams = {"lines": F.col("is_line"), "orders": ~F.col("is_line")}
         latest = [
             F.greatest(F.max(F.when(chosen, F.col("modified_date"))), _timestamp(before.get(name))).cast("string")
             for name, chosen in streams.items()
         ]
-        return dict(zip(streams, batch.agg(*latest).first()))
+        return [value.alias(name) for name, value in zip(streams, latest)]
 
 
 def _timestamp(text: str | None) -> Column:

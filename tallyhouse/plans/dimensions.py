product_sales_rollup: shuffle the order lines once, not twice

Symptom: Rolling up 0.08 GB of orders and lines wrote and read 129 MB of shuffle.
Evidence: All lines were shuffled to fold equal ones (59 MB), which removed 0.3% of them, and then again to meet their orders (62 MB).
Fix: Where rejected lines aren't stored, lines go straight to a hash join with their orders. Only orders of over 10,000 lines are still folded first, so that none fills a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 409 -> 416 s, shuffle 1.40 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.29 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 454 -> 303 MB; at 6 GB of input CPU 1639 -> 1421 s, shuffle 8.63 -> 4.32 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.74 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 487 -> 336 MB; with hot keys, at 1 GB of input CPU 344 -> 388 s, shuffle 1.18 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.47 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 420 -> 269 MB.

@@ -17,6 +17,7 @@ from tallyhouse.operators.joins import repeat_rows, salted_join, skewed_join
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.plans.contacts import EMAIL, PHONE, people_with_contacts
 from tallyhouse.plans.schema import DIM_EMPLOYEE
+from tallyhouse.sizing import shuffled_unless_small
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.spec import COPIES
@@ -25,6 +26,8 @@ from tallyhouse.storage.spec import COPIES
 COURSE_WORD = "Training"
 LOCATION_WORD = "Location"
 BASE_DURATION = 20
+# An order with more lines than this always has its equal lines folded before they meet in one task.
+LARGE_ORDER_LINES = 10_000
 
 
 def assignments(extracts: Extracts) -> DataFrame:
@@ -146,10 +149,29 @@ def product_catalog(extracts: Extracts) -> DataFrame:
     return extracts["product"].join(path, "product_subcategory_id")
 
 
-def dim_product_sales(extracts: Extracts, shared: DataFrame | None = None) -> DataFrame:
-    """Every line of a known order for a product in the catalog, with the order's channel as 0 or 1."""
-    channels = extracts["sales_order_header"].select("sales_order_id", F.col("online_order_flag").cast("int"))
-    lines = fold(extracts["sales_order_detail"], "sales_order_id", "product_id", "order_qty")
+def _fold_large_orders(lines: DataFrame) -> DataFrame:
+    """The lines with their `copies`. Folding costs a shuffle, so only the lines of very large orders are folded."""
+    large = materialize(fold(lines, "sales_order_id").where(F.col(COPIES) > LARGE_ORDER_LINES))
+    unfolded = lines.withColumn(COPIES, F.lit(1).cast("long"))
+    if large.isEmpty():
+        return unfolded
+    folded = fold(lines.join(large, "sales_order_id", "left_semi"), *lines.columns)
+    return unfolded.join(large, "sales_order_id", "left_anti").unionByName(folded)
+
+
+def dim_product_sales(extracts: Extracts, shared: DataFrame | None = None, fold_all: bool = True) -> DataFrame:
+    """Every line of a known order for a product in the catalog, with the order's channel as 0 or 1.
+
+    Equal lines are rejected, and `fold_all` makes them one row for the side table. A caller that
+    keeps no rejected rows can do without, and the lines are then shuffled only once, by order.
+    """
+    orders = extracts["sales_order_header"]
+    lines = extracts["sales_order_detail"].select("sales_order_id", "product_id", "order_qty")
+    if fold_all:
+        lines = fold(lines, *lines.columns)
+    else:
+        orders, lines = shuffled_unless_small(orders, "shuffle_hash"), _fold_large_orders(lines)
+    channels = orders.select("sales_order_id", F.col("online_order_flag").cast("int"))
     # Folded, a key has one row per distinct quantity. The window reuses the join's shuffle by order.
     lines_per_key = F.sum(COPIES).over(Window.partitionBy("sales_order_id", "product_id"))
     counted = lines.join(channels, "sales_order_id").withColumn("lines_per_key", lines_per_key)

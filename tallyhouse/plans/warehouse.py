@@ -155,6 +155,8 @@ def preview(extracts: Extracts, spec: TableSpec) -> DataFrame:
     """
     if spec is schema.DIM_CUSTOMER:
         return accepted(screen(dimensions.dim_customer(extracts, repeats=False), spec))
+    if spec is schema.DIM_PRODUCT_SALES:
+        return accepted(screen(dimensions.dim_product_sales(extracts, fold_all=False), spec))
     return accepted(screen(_FROM_EXTRACTS[spec](extracts), spec))
 
 

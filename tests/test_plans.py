@@ -143,3 +143,10 @@ def test_counting_reads_no_stored_row(spark, messy_dir):
     plan = final_plan(table_counts(loaded))
     assert plan.count("PushedAggregation: [COUNT(*)]") == 2 and not re.search("FileScan .*outcome=stored", plan)
     assert spark.conf.get("spark.sql.sources.useV1SourceList", None) is None
+
+
+def test_the_rollup_shuffles_the_lines_and_their_orders_once_each(spark, messy_dir, settings):
+    orders = Extracts(spark, messy_dir)["sales_order_header"]
+    with settings({"spark.sql.autoBroadcastJoinThreshold": estimated_bytes(orders) - 1}):
+        plan = final_plan(jobs()["product_sales_rollup"](spark, messy_dir))
+    assert plan.count("Exchange hashpartitioning(sales_order_id") == 2

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.catalog import sql_definition
 from tallyhouse.functions.dates import DateRange
 from tallyhouse.operators import codebook
-from tallyhouse.plans import schema
+from tallyhouse.plans import dimensions, schema
 from tallyhouse.plans.build import REFUSALS_TABLE, broken_rules, build_warehouse, table_counts
 from tallyhouse.plans.contacts import RIVAL_CONTACTS_TABLE
 from tallyhouse.plans.facts import fact_internet_sales
@@ -97,6 +97,21 @@ def test_a_preview_equals_the_stored_fact(supplied):
     assert_rows(preview(supplied.extracts, fact), supplied.read(fact).collect())
 
 
+@pytest.mark.parametrize(("large_order_lines", "copies"), [(4, [(50,)]), (1000, [(1,)] * 50)])
+def test_a_preview_of_the_lines_folds_only_large_orders(spark, tmp_path, monkeypatch, large_order_lines, copies):
+    monkeypatch.setattr(dimensions, "LARGE_ORDER_LINES", large_order_lines)
+    spec, tables = schema.DIM_PRODUCT_SALES, small_company()
+    tables["sales_order_header"] += [(9002, 101, None, True), (None, 101, None, True), (9005, 101)]
+    odd_lines = [(9003, 10, 7), (9001, None, 1), (9005, 10, None)]
+    tables["sales_order_detail"] += odd_lines + [(9001, 10, 1)] * 49 + [(None, 10, 1)] * 9
+    warehouse = new_warehouse(spark, write_extracts(tmp_path, tables), spec)
+
+    assert_rows(warehouse.read(spec).select("sales_order_id", "product_id"), [(9001, 11), (9004, 11), (9005, 10)])
+    assert_rows(preview(warehouse.extracts, spec), warehouse.read(spec).collect())
+    candidates = dimensions.dim_product_sales(warehouse.extracts, fold_all=False)
+    assert_rows(candidates.where("sales_order_id = 9001 AND product_id = 10").select("copies"), copies)
+
+
 def test_no_stored_fact_row_lacks_a_parent(supplied):
     assert_rows(foreign_key_summary(supplied).select("orphan_rows"), [(0,)] * 16)
 
